@@ -216,11 +216,10 @@ def click_rate_report(spark: SparkSession, root: str, start=None, end=None, as_o
         clock = _clock(spark, root, as_of)
         start, end = _window(spark, root, start, end)
     rows = click_report(spark, root, start, end, clock, horizons)
-    run = ss.new_run_path(spark, "click-report")
-    sinks.write_new_parquet(rows, f"{run}/rows")
-    staged = sinks.read_parquet(spark, f"{run}/rows", CLICK_REPORT_SCHEMA)
-    sinks.append_parquet(staged, report_table or ss.shared_path(spark, "reports", "click_rate"))
-    return staged
+    return sinks.stage_and_append(
+        spark, rows, CLICK_REPORT_SCHEMA, ss.new_run_path(spark, "click-report"),
+        report_table or ss.shared_path(spark, "reports", "click_rate"),
+    )
 
 
 def click_rate_backfill(spark: SparkSession, root: str, start=None, end=None, as_of=None,

@@ -30,6 +30,18 @@ def write_new_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()
     writer.parquet(path)
 
 
+def stage_and_append(spark: SparkSession, rows: DataFrame, schema: str, stage: str, table: str) -> DataFrame:
+    """Write report rows once to a new staging folder, append them to the report table, return them.
+
+    Staging computes the rows a single time and cuts their lineage: the
+    append and the caller both read the staged files.
+    """
+    write_new_parquet(rows, stage)
+    staged = read_parquet(spark, stage, schema)
+    append_parquet(staged, table)
+    return staged
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a Parquet table; an explicit schema keeps partition columns at their declared types."""
     reader = spark.read
