@@ -71,13 +71,18 @@ def midnight_after(day: dt.date) -> dt.datetime:
 
 
 def to_utc_datetime(value) -> dt.datetime:
-    """Accept a datetime (naive means UTC), a date, or epoch seconds."""
+    """Accept a datetime (naive means UTC), a date, epoch seconds, or ISO / day text."""
     if isinstance(value, dt.datetime):
         return value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
     if isinstance(value, dt.date):
         return dt.datetime(value.year, value.month, value.day, tzinfo=dt.timezone.utc)
     if isinstance(value, (int, float)):
         return dt.datetime.fromtimestamp(value, tz=dt.timezone.utc)
+    if isinstance(value, str):
+        try:
+            return to_utc_datetime(dt.datetime.fromisoformat(value))
+        except ValueError:
+            return to_utc_datetime(as_day(value))
     raise TypeError(f"cannot read {value!r} as a point in time")
 
 
