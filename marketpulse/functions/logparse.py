@@ -30,8 +30,11 @@ PAYLOAD_PATTERN = r"(\{.*\})"
 # Integer ids as the log writes them, quoted or not.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
-# Top-level payload shape.  Maps and raw element text keep "absent" apart
-# from "null", which a struct schema cannot.
+# Payload shapes.  Maps keep "absent" apart from "null", which a struct
+# schema cannot.  The object schema parses each topic element straight into
+# a map; a payload with an element that is not an object fails it and is
+# re-read with the text schema, whose elements are parsed one by one.
+OBJECT_SCHEMA = "reqForm map<string,string>, respTopics array<map<string,string>>, _malformed string"
 PAYLOAD_SCHEMA = "reqForm map<string,string>, respTopics array<string>, _malformed string"
 PAYLOAD_OPTIONS = {"columnNameOfCorruptRecord": "_malformed"}
 ELEMENT_SCHEMA = "map<string,string>"
@@ -72,6 +75,16 @@ def parse_payload(payload) -> Column:
     return F.from_json(_col(payload), PAYLOAD_SCHEMA, PAYLOAD_OPTIONS)
 
 
+def parse_payload_objects(payload) -> Column:
+    """Struct of ``reqForm`` and ``respTopics`` as maps; ``_malformed`` is set when any element is not an object."""
+    return F.from_json(_col(payload), OBJECT_SCHEMA, PAYLOAD_OPTIONS)
+
+
+def element_objects(elements) -> Column:
+    """Raw element texts to maps; an element that is not an object becomes null."""
+    return F.transform(_col(elements), lambda e: F.from_json(e, ELEMENT_SCHEMA))
+
+
 def _integer_or_null(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("long"))
 
@@ -81,13 +94,31 @@ def map_id(m: Column, key: str) -> Column:
     return F.when(~F.map_contains_key(m, key), F.lit(0).cast("long")).otherwise(_integer_or_null(m[key]))
 
 
+def element_ids(objects) -> Column:
+    """Per element map: its ``tid`` (0 when absent), or null when the element is bad."""
+    return F.transform(_col(objects), lambda m: F.when(m.isNotNull(), map_id(m, "tid")))
+
+
+def first_bad_position(ids) -> Column:
+    """1-based position of the first null id, 0 when there is none."""
+    return F.array_position(F.transform(_col(ids), lambda t: t.isNull()), True)
+
+
+def prefix_before(ids, position) -> Column:
+    """Ids before a 1-based position (all of them when the position is 0)."""
+    ids, position = _col(ids), _col(position)
+    return F.when(position == 0, ids).otherwise(F.slice(ids, F.lit(1), (position - 1).cast("int")))
+
+
+def kept_prefix(ids) -> Column:
+    """Ids up to, not including, the first null (the first bad element)."""
+    return prefix_before(ids, first_bad_position(ids))
+
+
 def topic_ids(elements) -> Column:
-    """Topic ids of ``respTopics`` up to, not including, the first bad element.
+    """Topic ids of raw ``respTopics`` texts up to, not including, the first bad element.
 
     An element is bad when it is not a JSON object or its ``tid`` is present
     but null or not an integer; an absent ``tid`` gives 0.
     """
-    objects = F.transform(_col(elements), lambda e: F.from_json(e, ELEMENT_SCHEMA))
-    ids = F.transform(objects, lambda m: F.when(m.isNotNull(), map_id(m, "tid")))
-    first_bad = F.array_position(F.transform(ids, lambda t: t.isNull()), True)
-    return F.when(first_bad == 0, ids).otherwise(F.slice(ids, F.lit(1), (first_bad - 1).cast("int")))
+    return kept_prefix(element_ids(element_objects(elements)))

@@ -49,7 +49,13 @@ def log_line_fields(lines: DataFrame) -> DataFrame:
 
 
 def _parse_all(lines: DataFrame) -> DataFrame:
-    """Every line with a ``marked`` flag; parsing is only evaluated for marked lines."""
+    """Every line with a ``marked`` flag; parsing is only evaluated for marked lines.
+
+    Each stage is its own projection, so an expensive intermediate (the
+    parsed payload, the id array) is computed once per line and not once
+    per reference.  Payloads whose topic elements are all objects take the
+    single-parse path; only the rare others are parsed element by element.
+    """
     marked = lp.has_marker("value")
     fields = lines.select(
         "value",
@@ -58,28 +64,40 @@ def _parse_all(lines: DataFrame) -> DataFrame:
         F.when(marked, lp.log_time("value")).alias("request_time"),
         F.when(marked, lp.log_payload("value")).alias("payload"),
     )
-    parsed = fields.withColumn("j", lp.parse_payload("payload"))
-    form = F.col("j.reqForm")
-    elements = F.col("j.respTopics")
+    fast = fields.withColumn("j", lp.parse_payload_objects("payload"))
+    fast_ok = F.col("j").isNotNull() & F.col("j._malformed").isNull()
+    slow = fast.withColumn("k", F.when(F.col("payload").isNotNull() & ~fast_ok, lp.parse_payload("payload")))
+    unified = slow.select(
+        "value", "log_day", "marked", "request_time", "payload",
+        F.when(fast_ok, F.col("j.reqForm")).otherwise(F.col("k.reqForm")).alias("form"),
+        F.when(fast_ok, F.col("j.respTopics")).otherwise(lp.element_objects("k.respTopics")).alias("elements"),
+        (F.col("payload").isNotNull() & ~fast_ok & (F.col("k").isNull() | F.col("k._malformed").isNotNull())).alias(
+            "malformed"),
+    )
+    with_ids = unified.select(
+        "value", "log_day", "marked", "request_time", "payload", "form", "malformed",
+        (F.col("elements").isNull()).alias("no_elements"),
+        lp.map_id(F.col("form"), "userId").alias("user_id"),
+        lp.element_ids("elements").alias("ids"),
+    )
+    with_first_bad = with_ids.withColumn("first_bad", lp.first_bad_position("ids"))
+    with_topics = with_first_bad.withColumn("topics", lp.prefix_before("ids", "first_bad")).drop("ids", "first_bad")
+    t = F.col("request_time")
     lo = midnight_seconds("log_day")
     hi = lo + F.lit(SECONDS_PER_DAY)
-    t = F.col("request_time")
-    user = lp.map_id(form, "userId")
-    topics = lp.topic_ids(elements)
     reason = (
         F.when(~F.col("marked"), F.lit(None).cast("string"))
         .when(t.isNull(), "no_time")
         .when(F.col("payload").isNull(), "no_payload")
-        .when(F.col("j").isNull() | F.col("j._malformed").isNotNull(), "bad_json")
-        .when(form.isNull(), "no_form")
-        .when(elements.isNull(), "no_topics")
-        .when(user.isNull(), "bad_user")
+        .when(F.col("malformed"), "bad_json")
+        .when(F.col("form").isNull(), "no_form")
+        .when(F.col("no_elements"), "no_topics")
+        .when(F.col("user_id").isNull(), "bad_user")
         .when(~((t > lo) & (t < hi)), "out_of_day")
-        .when(F.size(topics) == 0, "empty")
+        .when(F.size("topics") == 0, "empty")
     )
-    return parsed.select(
-        "value", "log_day", "marked", "request_time",
-        user.alias("user_id"), topics.alias("topics"), reason.alias("reason"),
+    return with_topics.select(
+        "value", "log_day", "marked", "request_time", "user_id", "topics", reason.alias("reason"),
     )
 
 
@@ -93,9 +111,23 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def exposures_from_parsed(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNull()).select(
-        "log_day", "user_id", F.explode("topics").alias("topic_id"), "request_time"
+    """Explode valid lines into exposures.
+
+    The rows come out of a generator instead of a filter: a predicate on
+    parsed columns would otherwise be pushed below the parsing projections
+    with the whole parse inlined, and every line would be parsed twice.
+    Predicates on the generated columns stay above it; ``log_day`` is
+    passed through, so day ranges still reach the scan.
+    """
+    rows = F.when(
+        F.col("reason").isNull(),
+        F.transform(
+            "topics",
+            lambda t: F.struct(F.col("user_id").alias("user_id"), t.alias("topic_id"),
+                               F.col("request_time").alias("request_time")),
+        ),
     )
+    return parsed.select("log_day", F.inline(rows)).select(*EXPOSURE_COLUMNS)
 
 
 def extract_exposures(lines: DataFrame) -> DataFrame:
@@ -110,9 +142,18 @@ def extract_exposures(lines: DataFrame) -> DataFrame:
     return exposures_from_parsed(parse_lines(lines))
 
 
+def quarantine_from_parsed(parsed: DataFrame) -> DataFrame:
+    """Lines with a failure reason, emitted by a generator for the same reason as the exposures."""
+    rows = F.when(
+        F.col("reason").isNotNull(),
+        F.array(F.struct(F.col("value").alias("value"), F.col("reason").alias("reason"))),
+    )
+    return parsed.select("log_day", F.inline(rows)).select("value", "log_day", "reason")
+
+
 def quarantine(lines: DataFrame) -> DataFrame:
     """Marked lines that yield no exposure, with the first reason each fails."""
-    return parse_lines(lines).where(F.col("reason").isNotNull()).select("value", "log_day", "reason")
+    return quarantine_from_parsed(parse_lines(lines))
 
 
 def daily_exposure_summary(lines: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from marketpulse import session as ss
 from marketpulse.operators import clicks, exposures as ex, views as vw
 from marketpulse.sources import sinks, versioned
-from marketpulse.sources.tables import read_table
+from marketpulse.sources.tables import read_table, spread_small_input
 
 CLICK_REPORT_SCHEMA = "day string, user_create_type string, launcher_click_ratio double, create_time bigint"
 EXPOSURE_SCHEMA = "user_id bigint, topic_id bigint, request_time bigint, log_day date"
@@ -30,6 +30,11 @@ def rank_lines(spark: SparkSession, root: str, start=None, end=None) -> DataFram
     return ex.in_day_range(read_table(spark, root, "rank_log"), ss.as_day(start), ss.as_day(end))
 
 
+def parse_input(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Log lines about to be parsed, spread over the cores when the scan is too narrow."""
+    return spread_small_input(rank_lines(spark, root, start, end))
+
+
 def log_window(spark: SparkSession, root: str) -> tuple[dt.date, dt.date]:
     """First and last folder day of the ranking log."""
     row = read_table(spark, root, "rank_log").agg(F.min("log_day"), F.max("log_day")).first()
@@ -52,7 +57,7 @@ def _clock(spark, root, as_of) -> dt.datetime:
 
 
 def _inputs(spark, root, start, end):
-    lines = rank_lines(spark, root, start, end)
+    lines = parse_input(spark, root, start, end)
     exposures = ex.extract_exposures(lines)
     views = vw.view_events(read_table(spark, root, "app_events"), start, end)
     users = read_table(spark, root, "users").select("user_id", "user_ctime")
@@ -90,7 +95,7 @@ def exposure_extraction(spark: SparkSession, root: str, out: str | None = None)
     """
     ss.use_utc(spark)
     out = out or ss.new_run_path(spark, "exposures")
-    exposures = ex.extract_exposures(read_table(spark, root, "rank_log"))
+    exposures = ex.extract_exposures(parse_input(spark, root))
     sinks.write_new_parquet(exposures, out, partition_by=("log_day",))
     return sinks.read_parquet(spark, out, EXPOSURE_SCHEMA).select(*ex.EXPOSURE_COLUMNS)
 
@@ -104,10 +109,10 @@ def log_quarantine(spark: SparkSession, root: str, out: str | None = None) -> Da
     """
     ss.use_utc(spark)
     out = out or ss.new_run_path(spark, "log-split")
-    parsed = ex.parse_lines(read_table(spark, root, "rank_log")).persist(StorageLevel.DISK_ONLY)
+    parsed = ex.parse_lines(parse_input(spark, root)).persist(StorageLevel.DISK_ONLY)
     try:
         sinks.write_new_parquet(ex.exposures_from_parsed(parsed), f"{out}/exposures", partition_by=("log_day",))
-        bad = parsed.where(F.col("reason").isNotNull()).select("value", "reason", "log_day")
+        bad = ex.quarantine_from_parsed(parsed).select("value", "reason", "log_day")
         sinks.write_new_parquet(bad, f"{out}/quarantine", partition_by=("log_day",))
     finally:
         parsed.unpersist()
@@ -117,20 +122,20 @@ def log_quarantine(spark: SparkSession, root: str, out: str | None = None) -> Da
 def daily_exposure_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per log day: marked lines, exposures, distinct exposed users and topics."""
     ss.use_utc(spark)
-    return ex.daily_exposure_summary(read_table(spark, root, "rank_log"))
+    return ex.daily_exposure_summary(parse_input(spark, root))
 
 
 def approx_daily_reach(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct exposed users and topics per log day (mergeable sketches)."""
     ss.use_utc(spark)
-    return ex.approx_daily_reach(ex.extract_exposures(read_table(spark, root, "rank_log")))
+    return ex.approx_daily_reach(ex.extract_exposures(parse_input(spark, root)))
 
 
 def top_exposed_topics(spark: SparkSession, root: str, start=None, end=None, k: int = 100) -> DataFrame:
     """The k most exposed topics of [start, end] with their distinct exposed users."""
     ss.use_utc(spark)
     start, end = _window(spark, root, start, end)
-    return ex.top_exposed_topics(ex.extract_exposures(rank_lines(spark, root, start, end)), k)
+    return ex.top_exposed_topics(ex.extract_exposures(parse_input(spark, root, start, end)), k)
 
 
 # ----------------------------------------------------------------- views
@@ -185,7 +190,7 @@ def click_stage_audit(spark: SparkSession, root: str, start=None, end=None,
 def topic_click_rates(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """Per day and topic: exposures, clicked exposures and their rounded ratio."""
     ss.use_utc(spark)
-    exposures = ex.extract_exposures(rank_lines(spark, root, start, end))
+    exposures = ex.extract_exposures(parse_input(spark, root, start, end))
     views = vw.view_events(read_table(spark, root, "app_events"), ss.as_day(start), ss.as_day(end))
     return clicks.topic_click_rates(exposures, views)
 
