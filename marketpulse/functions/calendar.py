@@ -153,6 +153,22 @@ def week_label(sunday) -> Column:
     return F.concat(dashed(F.date_sub(sunday, 6)), F.lit("~"), dashed(sunday))
 
 
+def shift_day(day, n: int, layout: str = "yyyy-MM-dd") -> Column:
+    """A text day (compact, dashed or slashed) moved by n days, in ``layout``; null if it does not parse."""
+    return F.date_format(F.date_add(parse_day(day), int(n)), layout)
+
+
+def relative_day(as_of, n: int, layout: str = "yyyy-MM-dd") -> Column:
+    """The UTC date of a timestamp (``current_timestamp()`` by default) moved by n days, in ``layout``."""
+    ts = F.current_timestamp() if as_of is None else _col(as_of)
+    return F.date_format(F.date_add(timestamp_to_date(ts), int(n)), layout)
+
+
+def merge_date_time(date, time) -> Column:
+    """A date text and a time text joined by one space."""
+    return F.concat(_col(date), F.lit(" "), _col(time))
+
+
 def is_sunday(d) -> Column:
     return F.dayofweek(_col(d)) == 1
 
@@ -216,6 +232,14 @@ def access_date(stamp) -> Column:
     return F.when(ok, F.concat(year, F.lit("-"), month, F.lit("-"), day))
 
 
+def access_date_pair(stamp) -> Column:
+    """[date, datetime] of a stamp, or ["", ""] when it cannot be read (the array form some consumers expect)."""
+    datetime = access_datetime(stamp)
+    return F.when(datetime.isNotNull(), F.array(F.substring(datetime, 1, 10), datetime)).otherwise(
+        F.array(F.lit(""), F.lit(""))
+    )
+
+
 def datetime_offset_millis(text) -> Column:
     """'yyyy-MM-dd HH:mm:ss +hhmm' to epoch milliseconds; null if it does not parse."""
     return F.unix_millis(F.try_to_timestamp(_col(text), F.lit("yyyy-MM-dd HH:mm:ss Z")))
