@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpulse.functions.ratios import ratio4
+from marketpulse.operators.keys import with_ordered_index
 
 DEFAULT_GIVERS = 1000
 DEFAULT_MAX_DEGREE = 1000
@@ -91,7 +92,9 @@ def user_groups(orders: DataFrame, max_degree: int = DEFAULT_MAX_DEGREE, k: int
 
     Sellers above ``max_degree`` distinct buyers are left out by definition,
     which bounds the co-buyer pairs of any seller by max_degree squared.
-    The top k per buyer comes from a sort-based window, not an in-memory list.
+    The top k per buyer is a ``row_number() <= k`` window, which Spark
+    plans with a partial group limit before the shuffle: at most k rows per
+    buyer leave each task, however many co-buyers a busy buyer has.
     """
     pairs = (
         orders.where(F.col("user_id").isNotNull() & F.col("topic_user_id").isNotNull())
@@ -116,6 +119,21 @@ def user_groups(orders: DataFrame, max_degree: int = DEFAULT_MAX_DEGREE, k: int
     )
 
 
+def rank_within(df: DataFrame, group: str, order: str, name: str, max_groups: int) -> DataFrame:
+    """1-based rank of each row inside its group by a unique ``order`` column, without a per-group window.
+
+    Rows get a gap-free global index in (group, order) order from a range-
+    partitioned sort, which splits even a group holding a third of the rows
+    over many tasks; a row's rank is its index minus its group's first
+    index.  The first-index table has one row per group and is broadcast
+    when there are at most ``max_groups`` groups.
+    """
+    indexed = with_ordered_index(df, "_idx", [F.asc(group), F.asc(order)], tie_breakers=[group, order])
+    firsts = indexed.groupBy(group).agg(F.min("_idx").alias("_first"))
+    firsts = F.broadcast(firsts) if max_groups <= MAX_BROADCAST_GIVERS else firsts
+    return indexed.join(firsts, group).select(*df.columns, (F.col("_idx") - F.col("_first") + 1).alias(name))
+
+
 def relationship_recommend(
     graph: DataFrame,
     orders: DataFrame,
@@ -142,7 +160,7 @@ def relationship_recommend(
     weights = close.join(givers_b, "g").select("u", "g", (F.col("intimacy") * F.col("quality")).alias("score"))
 
     giver_topics = topics.select(F.col("user_id").alias("g"), "topic_id").join(givers_b, "g", "left_semi")
-    ranked = giver_topics.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy("topic_id")))
+    ranked = rank_within(giver_topics, "g", "topic_id", "r", giver_k)
 
     ordered = (
         orders.where(F.col("user_id").isNotNull() & F.col("topic_id").isNotNull())
