@@ -56,6 +56,18 @@ def _clock(spark, root, as_of) -> dt.datetime:
     return ss.midnight_after(log_window(spark, root)[1])
 
 
+def _window_and_clock(spark, root, start, end, as_of) -> tuple[dt.date, dt.date, dt.datetime]:
+    """Resolve missing days and clock from one look at the log's day range."""
+    start, end = ss.as_day(start), ss.as_day(end)
+    if start is None or end is None or as_of is None:
+        first, last = log_window(spark, root)
+        start, end = start or first, end or last
+        clock = ss.to_utc_datetime(as_of) if as_of is not None else ss.midnight_after(last)
+    else:
+        clock = ss.to_utc_datetime(as_of)
+    return start, end, clock
+
+
 def _inputs(spark, root, start, end):
     lines = parse_input(spark, root, start, end)
     exposures = ex.extract_exposures(lines)
@@ -218,8 +230,7 @@ def click_rate_report(spark: SparkSession, root: str, start=None, end=None, as_o
         clock = ss.to_utc_datetime(as_of)
         start = end = clock.date() - dt.timedelta(days=1)
     else:
-        clock = _clock(spark, root, as_of)
-        start, end = _window(spark, root, start, end)
+        start, end, clock = _window_and_clock(spark, root, start, end, as_of)
     rows = click_report(spark, root, start, end, clock, horizons)
     return sinks.stage_and_append(
         spark, rows, CLICK_REPORT_SCHEMA, ss.new_run_path(spark, "click-report"),
@@ -239,8 +250,7 @@ def click_rate_backfill(spark: SparkSession, root: str, start=None, end=None, as
     table's current rows for the range.
     """
     ss.use_utc(spark)
-    clock = _clock(spark, root, as_of)
-    start, end = _window(spark, root, start, end)
+    start, end, clock = _window_and_clock(spark, root, start, end, as_of)
     table = report_table or ss.new_run_path(spark, "click-report-versions")
     rows = click_report(spark, root, start, end, clock, horizons)
     attempt = versioned.new_attempt()

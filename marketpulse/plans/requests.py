@@ -48,9 +48,16 @@ def numeric_thresholds(spark: SparkSession, root: str) -> DataFrame:
     return rq.numeric_thresholds(_requests(spark, root))
 
 
-def report_run_plan(spark: SparkSession, root: str) -> DataFrame:
-    """Validated run parameters of every request, with defaults applied."""
-    return rq.report_run_plan(_requests(spark, root))
+def report_run_plan(spark: SparkSession, root: str, launch: bool = False) -> DataFrame:
+    """Validated run parameters of every request, with defaults applied.
+
+    With ``launch`` the report of every valid request is run as well
+    (invalid requests are rejected before any report starts).
+    """
+    plan = rq.report_run_plan(_requests(spark, root))
+    if launch:
+        launch_runs(spark, root, plan)
+    return plan
 
 
 def launch_runs(spark: SparkSession, root: str, plan: DataFrame | None = None) -> dict[int, DataFrame]:

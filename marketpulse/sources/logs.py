@@ -14,6 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketpulse.sources.paths import path_exists
+
 # Hadoop codec of lzop-compressed logs shipped with Spark's airlift compression library.
 LZOP_CODEC = "io.airlift.compress.lzo.LzopCodec"
 
@@ -34,7 +36,7 @@ def read_daily_logs(
     folders = day_folders(root, start, end)
     if not folders:
         return spark.createDataFrame([], "value string, log_day date")
-    existing = [f for f in folders if _exists(spark, f)]
+    existing = [f for f in folders if path_exists(spark, f)]
     if not existing:
         return spark.createDataFrame([], "value string, log_day date")
     lines = reader.text(existing)
@@ -50,9 +52,3 @@ def write_daily_logs(lines: DataFrame, root: str, compression: str | None = None
         if compression:
             writer = writer.option("compression", compression)
         writer.text(f"{root.rstrip('/')}/{day.isoformat()}")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

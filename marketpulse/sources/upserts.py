@@ -12,14 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+from marketpulse.sources.paths import path_exists
+from pyspark.sql.types import StructType
 
 
 def merge_new_keys(
@@ -36,7 +31,7 @@ def merge_new_keys(
     which lets the anti-join read only the touched partitions.
     """
     batch = batch.dropDuplicates([key])
-    if _exists(spark, table):
+    if path_exists(spark, table):
         values = [r[0] for r in batch.select(partition_column).distinct().collect()]
         reader = spark.read.schema(schema) if schema is not None else spark.read
         touched = F.col(partition_column).isin([v for v in values if v is not None])

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marketpulse.functions.calendar import day_int_to_date, timestamp_to_date
 from marketpulse.operators import clicks, exposures as ex, views as vw
 from marketpulse.sources import upserts, versioned
+from marketpulse.sources.paths import is_file
 
 EXPOSURE_SCHEMA = "user_id bigint, topic_id bigint, request_time bigint, log_day date"
 VIEW_SCHEMA = "user_id string, topic_id bigint, day date"
@@ -34,10 +35,7 @@ COMPONENT_SCHEMA = (
 
 def stream_path(spark: SparkSession, path: str) -> str:
     """A file stream watches a folder or a glob; a single table file becomes a one-name glob."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+    if is_file(spark, path):
         parent, name = path.rstrip("/").rsplit("/", 1)
         return f"{parent}/{{{name}}}"
     return path
@@ -147,7 +145,9 @@ def click_rate_stream(spark: SparkSession, log_source: str, event_source: str, u
     (a replayed batch commits a newer attempt that replaces its earlier
     one), then recomputes the components of every day the batch touched
     from the stores and commits them as the current rows of those days.
-    Late lines of an old folder day simply touch that day again.
+    Stores and results are partitioned by day, so the recomputation reads
+    only the touched days.  Late lines of an old folder day simply touch
+    that day again.
     """
     stream = _union_inputs(
         file_stream(spark, log_source, max_files_per_trigger), file_stream(spark, event_source, max_files_per_trigger)
@@ -161,8 +161,10 @@ def click_rate_stream(spark: SparkSession, log_source: str, event_source: str, u
             events = batch.where(F.col("kind") == "event").select("distinct_id", "event", "day", "properties")
             attempt = versioned.new_attempt()
             key = F.lit(str(batch_id)).alias("batch")
-            versioned.write_attempt(ex.extract_exposures(lines).select("*", key), exposure_store, attempt)
-            versioned.write_attempt(vw.view_events(events).select("*", key), view_store, attempt)
+            versioned.write_attempt(ex.extract_exposures(lines).select("*", key), exposure_store, attempt,
+                                    partition_by=("log_day",))
+            versioned.write_attempt(vw.view_events(events).select("*", key), view_store, attempt,
+                                    partition_by=("day",))
             versioned.commit(spark, exposure_store, [str(batch_id)], attempt)
             versioned.commit(spark, view_store, [str(batch_id)], attempt)
             touched = sorted(
@@ -179,7 +181,7 @@ def click_rate_stream(spark: SparkSession, log_source: str, event_source: str, u
         comps = clicks.click_components(
             exposures.where(F.col("log_day").isin(touched)), views.where(days), users, touched[0], touched[-1], horizons
         ).where(days)
-        versioned.write_attempt(comps, result, attempt)
+        versioned.write_attempt(comps, result, attempt, partition_by=("day",))
         versioned.commit(spark, result, [d.isoformat() for d in touched], attempt)
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
