@@ -130,6 +130,20 @@ def exposures_from_parsed(parsed: DataFrame) -> DataFrame:
     return parsed.select("log_day", F.inline(rows)).select(*EXPOSURE_COLUMNS)
 
 
+def positioned_exposures(lines: DataFrame) -> DataFrame:
+    """Exposures with ``position``: the 0-based place of the topic in the recommended list."""
+    parsed = parse_lines(lines)
+    rows = F.when(
+        F.col("reason").isNull(),
+        F.transform(
+            "topics",
+            lambda t, i: F.struct(F.col("user_id").alias("user_id"), t.alias("topic_id"),
+                                  F.col("request_time").alias("request_time"), i.alias("position")),
+        ),
+    )
+    return parsed.select("log_day", F.inline(rows))
+
+
 def extract_exposures(lines: DataFrame) -> DataFrame:
     """One row per recommended topic of each valid marked line.
 

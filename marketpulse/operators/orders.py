@@ -243,3 +243,25 @@ def day_epoch_seconds(orders: DataFrame) -> DataFrame:
     days = orders.select("day").distinct()
     s = midnight_seconds(day_int_to_date("day"))
     return days.select("day", s.alias("midnight_s"), (s * 1000).alias("midnight_ms"))
+
+
+# Order states whose amount counts as sold.
+SOLD_STATES = ("paid", "shipped", "finished")
+
+
+def seller_daily_sales(orders: DataFrame) -> DataFrame:
+    """Per seller and day partition: orders, sold orders and their amount, refunded and cancelled orders.
+
+    Copies of an order count once: orders are reduced to one row per
+    ``order_id`` first (a shuffle on a unique key, so no hot spot), then
+    summed per (seller, day) with map-side partial aggregation.
+    """
+    one = orders.where(F.col("topic_user_id").isNotNull()).dropDuplicates(["order_id"])
+    sold = F.col("status").isin(list(SOLD_STATES))
+    return one.groupBy(F.col("topic_user_id").alias("seller_id"), "day").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(sold).alias("sold_orders"),
+        F.coalesce(F.sum(F.when(sold, F.col("amount_cents"))), F.lit(0)).cast("long").alias("sold_cents"),
+        F.count_if(F.col("status") == "refunded").alias("refunded_orders"),
+        F.count_if(F.col("status") == "cancelled").alias("cancelled_orders"),
+    )

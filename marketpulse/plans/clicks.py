@@ -261,3 +261,11 @@ def click_rate_backfill(spark: SparkSession, root: str, start=None, end=None, as
     return current.where(F.col("day").between(start.isoformat(), end.isoformat())).select(
         "day", "user_create_type", "launcher_click_ratio", "create_time"
     )
+
+
+def position_click_rates(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Click rate by place in the recommended list, over the days of [start, end] (all by default)."""
+    ss.use_utc(spark)
+    positioned = ex.positioned_exposures(parse_input(spark, root, start, end))
+    views = vw.view_events(read_table(spark, root, "app_events"), ss.as_day(start), ss.as_day(end))
+    return clicks.position_click_rates(positioned, views)

@@ -157,8 +157,9 @@ def month_period_counts(spark: SparkSession, root: str, month=None, as_of=None)
 
 def declining_kept(spark, root, month=None, threshold=None, as_of=None):
     threshold = parse_threshold(threshold, od.ACTIVITY_THRESHOLD)
-    month_start = _month(spark, root, month, as_of)
+    month_start = parse_month(month) if month is not None and month != "" else None
     clock = _clock(spark, root, as_of)
+    month_start = month_start or clock.date().replace(day=1)
     return threshold, clock, od.declining_users(orders_table(spark, root), month_start, threshold)
 
 
@@ -220,3 +221,9 @@ def day_epoch_seconds(spark: SparkSession, root: str) -> DataFrame:
 def partition_days(spark: SparkSession, root: str) -> DataFrame:
     """Distinct partition days of the orders as dates (helper for incremental loads)."""
     return orders_table(spark, root).select(day_int_to_date("day").alias("day")).distinct()
+
+
+def seller_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, sold amount, refunds and cancellations per seller and day."""
+    ss.use_utc(spark)
+    return od.seller_daily_sales(orders_table(spark, root))
