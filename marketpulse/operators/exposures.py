@@ -93,7 +93,7 @@ def _parse_all(lines: DataFrame) -> DataFrame:
         .when(F.col("form").isNull(), "no_form")
         .when(F.col("no_elements"), "no_topics")
         .when(F.col("user_id").isNull(), "bad_user")
-        .when(~((t > lo) & (t < hi)), "out_of_day")
+        .when(~F.coalesce((t > lo) & (t < hi), F.lit(False)), "out_of_day")
         .when(F.size("topics") == 0, "empty")
     )
     return with_topics.select(

@@ -50,7 +50,7 @@ WITH lines AS (
                 WHEN form_type IS DISTINCT FROM 'OBJECT' THEN 'no_form'
                 WHEN topics_type IS DISTINCT FROM 'ARRAY' THEN 'no_topics'
                 WHEN user_id IS NULL THEN 'bad_user'
-                WHEN NOT (ts > epoch(log_day) AND ts < epoch(log_day) + 86400) THEN 'out_of_day'
+                WHEN NOT coalesce(ts > epoch(log_day) AND ts < epoch(log_day) + 86400, false) THEN 'out_of_day'
                 WHEN coalesce(f.bad_at, f.n, 0) = 0 THEN 'empty'
            END AS reason
     FROM users_of_lines u LEFT JOIN first_bad f ON u.line_id = f.line_id

@@ -119,3 +119,10 @@ def test_log_line_fields(spark):
     got = {r.value: (r.log_time, r.payload) for r in ex.log_line_fields(df).collect()}
     assert got[rows[0][0]] == (1529488800, '{"a":1} tail {"b":2}')
     assert got[rows[1][0]] == (None, None)
+
+
+def test_line_without_folder_day_is_out_of_day(spark):
+    df = spark.createDataFrame([(line("2018-06-20 10:00:00", '{"reqForm":{"userId":1},"respTopics":[{"tid":1}]}'), None)],
+                               "value string, log_day date")
+    assert ex.extract_exposures(df).count() == 0
+    assert [r.reason for r in ex.quarantine(df).collect()] == ["out_of_day"]
