@@ -227,3 +227,22 @@ def seller_daily_sales(spark: SparkSession, root: str) -> DataFrame:
     """Orders, sold amount, refunds and cancellations per seller and day."""
     ss.use_utc(spark)
     return od.seller_daily_sales(orders_table(spark, root))
+
+
+def activity_report_to_database(spark: SparkSession, root: str, url: str, table: str,
+                                properties: dict[str, str] | None = None, month=None, threshold=None,
+                                as_of=None, num_partitions: int | None = None) -> DataFrame:
+    """Append the activity report's rows to a database table from the executors; return the table after.
+
+    Inserts are batched per partition and any failed insert fails the job.
+    Nothing in the table is updated or removed, so running twice adds the
+    rows twice.  ``num_partitions`` caps the concurrent connections.
+    """
+    ss.use_utc(spark)
+    threshold, clock, kept = declining_kept(spark, root, month, threshold, as_of)
+    rows = od.activity_report_rows(kept, threshold, clock)
+    staged_path = ss.new_run_path(spark, "activity-jdbc")
+    sinks.write_new_parquet(rows, staged_path)
+    staged = sinks.read_parquet(spark, staged_path, ACTIVITY_REPORT_SCHEMA)
+    sinks.append_jdbc(staged, url, table, properties, num_partitions=num_partitions)
+    return spark.read.jdbc(url, table, properties=dict(properties or {}))

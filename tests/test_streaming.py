@@ -129,3 +129,64 @@ def test_click_rate_stream_matches_batch(spark, data_dir, tmp_path, parts):
         r[0] for r in evs.select(day_int_to_date("day")).distinct().collect()}
     assert {d for d, _ in got} == present
     assert got == {k: v for k, v in want.items() if k[0] in present}
+
+
+def test_order_stream_failure_after_write_is_replayed_once(spark, data_dir, tmp_path, monkeypatch):
+    src = f"{data_dir}/sf0.01/user_orders.parquet"
+    pieces = split_table(src, tmp_path / "pieces", 3)
+    inbox, table, ck = tmp_path / "inbox", str(tmp_path / "orders"), str(tmp_path / "ck")
+    stage(pieces, inbox)
+    real = upserts.merge_new_keys
+    state = {"failed": False}
+
+    def merge_then_fail(*args, **kwargs):
+        real(*args, **kwargs)
+        if not state["failed"]:
+            state["failed"] = True
+            raise RuntimeError("stopped after writing, before the batch was recorded")
+
+    monkeypatch.setattr(upserts, "merge_new_keys", merge_then_fail)
+    with pytest.raises(Exception):
+        jobs.order_upsert_stream(spark, str(inbox), table, ck, max_files_per_trigger=1)
+    monkeypatch.setattr(upserts, "merge_new_keys", real)
+    jobs.order_upsert_stream(spark, str(inbox), table, ck, max_files_per_trigger=1)
+    rows = spark.read.parquet(table)
+    n = spark.read.parquet(src).select("order_id").distinct().count()
+    assert rows.count() == rows.select("order_id").distinct().count() == n
+
+
+def test_click_stream_failure_before_commit_is_replayed_once(spark, data_dir, tmp_path, monkeypatch):
+    from marketpulse.sources import versioned
+
+    root = f"{data_dir}/sf0.001"
+    logs = split_table(f"{root}/rank_log.parquet", tmp_path / "logs", 2)
+    events = split_table(f"{root}/app_events.parquet", tmp_path / "events", 2)
+    log_in, ev_in = tmp_path / "log_in", tmp_path / "ev_in"
+    stage(logs, log_in)
+    stage(events, ev_in)
+    folder, ck = str(tmp_path / "click"), str(tmp_path / "ck")
+    users = spark.read.parquet(f"{root}/users.parquet").select("user_id", "user_ctime")
+    real = versioned.commit
+    calls = {"n": 0}
+
+    def commit_then_fail(spark_, table, keys, attempt):
+        calls["n"] += 1
+        if calls["n"] == 3:  # the stores are committed, the day results are not
+            raise RuntimeError("stopped before committing the day results")
+        real(spark_, table, keys, attempt)
+
+    monkeypatch.setattr(versioned, "commit", commit_then_fail)
+    with pytest.raises(Exception):
+        jobs.click_rate_stream(spark, str(log_in), str(ev_in), users, folder, ck)
+    monkeypatch.setattr(versioned, "commit", real)
+    jobs.click_rate_stream(spark, str(log_in), str(ev_in), users, folder, ck)
+    got = {(r.day, r.horizon): (r.exp_in, r.view_in, r.exp_out, r.view_out)
+           for r in jobs.click_rate_counts(spark, folder).collect()}
+    lines = spark.read.parquet(f"{root}/rank_log.parquet")
+    evs = spark.read.parquet(f"{root}/app_events.parquet")
+    days = sorted({d for d, _ in got})
+    want = {(r.day, r.horizon): (r.exp_in, r.view_in, r.exp_out, r.view_out)
+            for r in clicks.click_components(ex.extract_exposures(lines), vw.view_events(evs), users,
+                                             days[0], days[-1]).collect()}
+    assert got == {k: v for k, v in want.items() if k in got}
+    assert len(got) == 2 * len(days)
