@@ -100,11 +100,12 @@ def report_run_plan(requests: DataFrame) -> DataFrame:
       otherwise both days must parse and start <= end.
     * ``return_ratio``: threshold defaults to 0.7; missing either day means
       the 60 days before the request date up to the request date;
-      otherwise both must parse.  A day that is given must parse.
+      otherwise both must parse.
     * ``active_ratio``: threshold defaults to 0.2; the month defaults to
       the request date's month and must parse when given.
 
-    A given threshold must be a plain decimal.  An invalid request has all
+    Whatever the job, a given day must parse, a given month must parse and
+    a given threshold must be a plain decimal.  An invalid request has all
     parameter columns null; columns a job does not use are null.
     """
     r = timestamp_to_date("requested_at")
@@ -118,16 +119,17 @@ def report_run_plan(requests: DataFrame) -> DataFrame:
     month_first = parse_month_start("month")
     job = F.col("job")
 
+    # Rules for any given value, whichever job it comes with.
+    given_ok = ~start_bad & ~end_bad & thr_ok & (month_missing | month_first.isNotNull())
     click_default = start_missing & end_missing
     click_valid = click_default | (start.isNotNull() & end.isNotNull() & (start <= end))
     return_default = start_missing | end_missing
-    return_valid = thr_ok & ~start_bad & ~end_bad & (return_default | (start.isNotNull() & end.isNotNull()))
-    active_valid = thr_ok & (month_missing | month_first.isNotNull())
+    return_valid = return_default | (start.isNotNull() & end.isNotNull())
 
-    valid = (
+    valid = given_ok & (
         F.when(job == "click_rate", click_valid)
         .when(job == "return_ratio", return_valid)
-        .when(job == "active_ratio", active_valid)
+        .when(job == "active_ratio", F.lit(True))
         .otherwise(F.lit(False))
     )
     threshold = F.when(thr_missing, F.lit(None).cast("double")).otherwise(F.col("threshold").try_cast("double"))
