@@ -20,6 +20,8 @@ DEFAULT_GROUP_SIZE = 20
 DEFAULT_RECOMMENDATIONS = 50
 # Givers are broadcast to the edges when at most this many are kept.
 MAX_BROADCAST_GIVERS = 100_000
+# Co-buyer pair rows one task of the user-group self-join should produce.
+PAIR_ROWS_PER_TASK = 2_000_000
 
 
 def trade_orders(orders: DataFrame) -> DataFrame:
@@ -102,7 +104,14 @@ def user_groups(orders: DataFrame, max_degree: int = DEFAULT_MAX_DEGREE, k: int
         .distinct()
     )
     degree = pairs.groupBy("seller").agg(F.count(F.lit(1)).alias("degree"))
-    kept = pairs.join(degree.where(F.col("degree") <= max_degree), "seller", "left_semi")
+    small_sellers = degree.where(F.col("degree") <= max_degree)
+    # The self-join turns a seller of degree d into d * (d - 1) rows, far more
+    # than its input; size the join's partitions by that known output so the
+    # expansion is spread over the cluster instead of following the small
+    # input (which adaptive execution would coalesce into few tasks).
+    pair_rows = small_sellers.agg(F.sum(F.col("degree") * F.col("degree"))).first()[0] or 0
+    parts = max(orders.sparkSession.sparkContext.defaultParallelism, int(pair_rows // PAIR_ROWS_PER_TASK) + 1)
+    kept = pairs.join(small_sellers, "seller", "left_semi").repartition(parts, "seller")
     a, b = kept.alias("a"), kept.alias("b")
     co = a.join(b, (F.col("a.seller") == F.col("b.seller")) & (F.col("a.buyer") != F.col("b.buyer"))).select(
         F.col("a.buyer").alias("u"), F.col("b.buyer").alias("v")
