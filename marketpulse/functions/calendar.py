@@ -121,8 +121,6 @@ def timestamp_to_date(ts) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-def lit_date(d: _dt.date) -> Column:
-    return F.lit(d).cast("date")
 
 
 def lit_midnight_seconds(d: _dt.date) -> int:

@@ -20,7 +20,6 @@ from marketpulse.functions.calendar import (
     timestamp_to_date,
 )
 
-JOBS = ("click_rate", "return_ratio", "active_ratio")
 # Defaults of the report parameters when a request leaves them out.
 DEFAULT_THRESHOLDS = {"return_ratio": 0.7, "active_ratio": 0.2}
 RETURN_WINDOW_DAYS = 60

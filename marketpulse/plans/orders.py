@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpulse import session as ss
-from marketpulse.functions.calendar import day_int_to_date, month_int, seconds_to_date
+from marketpulse.functions.calendar import month_int, seconds_to_date
 from marketpulse.operators import orders as od
 from marketpulse.sources import sinks
 from marketpulse.sources.tables import read_table
@@ -218,9 +218,6 @@ def day_epoch_seconds(spark: SparkSession, root: str) -> DataFrame:
     return od.day_epoch_seconds(orders_table(spark, root))
 
 
-def partition_days(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct partition days of the orders as dates (helper for incremental loads)."""
-    return orders_table(spark, root).select(day_int_to_date("day").alias("day")).distinct()
 
 
 def seller_daily_sales(spark: SparkSession, root: str) -> DataFrame:

@@ -41,7 +41,9 @@ def example(spark):
 
 def test_worked_example(example):
     exposures, views, users = example
-    comps = clicks.click_rates(clicks.click_components(exposures, views, users, D20, D22))
+    raw = clicks.click_components(exposures, views, users, D20, D22)
+    assert tuple(raw.columns) == clicks.COMPONENT_COLUMNS
+    comps = clicks.click_rates(raw)
     got = {(r.day, r.horizon): r for r in comps.collect()}
     assert len(got) == 6
     assert (got[(D20, 5)].launcher_in, got[(D20, 5)].launcher_out) == (0.5, 0.75)
@@ -64,6 +66,7 @@ def test_report_rows(example):
 def test_audit_example(example):
     exposures, views, users = example
     got = {(r.day, r.horizon, r.stage): r.n for r in clicks.click_stage_audit(exposures, views, users, D20, D22).collect()}
+    assert {stage for _, _, stage in got} == set(clicks.AUDIT_STAGES)
     assert got[(D20, 5, "views")] == 5
     assert got[(D20, 5, "cohort_users")] == 2
     assert got[(D20, 7, "cohort_users")] == 3

@@ -126,3 +126,14 @@ def test_line_without_folder_day_is_out_of_day(spark):
                                "value string, log_day date")
     assert ex.extract_exposures(df).count() == 0
     assert [r.reason for r in ex.quarantine(df).collect()] == ["out_of_day"]
+
+
+def test_reason_and_element_helpers(spark):
+    from marketpulse.functions import logparse as lp
+
+    rows = [(line(t, p), DAY) for t, p, _ in GOLDEN]
+    df = spark.createDataFrame(rows, "value string, log_day date")
+    reasons = {r.reason for r in ex.quarantine(df).collect()}
+    assert reasons <= set(ex.QUARANTINE_REASONS)
+    texts = spark.createDataFrame([(['{"tid":1}', '{"tid":"2"}', "3", '{"tid":4}'],)], "e array<string>")
+    assert texts.select(lp.topic_ids("e")).first()[0] == [1, 2]

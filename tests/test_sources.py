@@ -65,3 +65,22 @@ def test_versioned_table_replaces_keys(spark, tmp_path):
     versioned.commit(spark, table, ["x"], a3)
     got = sorted(tuple(r) for r in versioned.read_current(spark, table, "k", schema).select("k", "v").collect())
     assert got == [("x", 2), ("x", 3), ("y", 1)]
+
+
+def test_read_table_days_prunes_partition_days(spark, data_dir):
+    from marketpulse.sources.tables import read_table_days
+
+    folder = f"{data_dir}/sf0.01"
+    df = read_table_days(spark, folder, "user_orders", dt.date(2026, 10, 1), dt.date(2026, 10, 31))
+    days = [r[0] for r in df.select("day").distinct().collect()]
+    assert days and min(days) >= 20261001 and max(days) <= 20261031
+    logs = read_table_days(spark, folder, "rank_log", dt.date(2026, 10, 1), dt.date(2026, 10, 1), day_column="log_day")
+    assert {r[0] for r in logs.select("log_day").distinct().collect()} == {dt.date(2026, 10, 1)}
+
+
+def test_month_and_day_integers(spark):
+    df = spark.createDataFrame([(202601,), (202612,)], "m int")
+    assert [r[0] for r in df.select(cal.previous_month_int("m")).collect()] == [202512, 202611]
+    assert [r[0] for r in df.select(cal.next_month_int("m")).collect()] == [202602, 202701]
+    d = spark.createDataFrame([(dt.date(2026, 2, 3),)], "d date")
+    assert d.select(cal.date_to_day_int("d")).first()[0] == 20260203
