@@ -14,12 +14,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings that suit the jobs at any scale: adaptive execution coalesces
-# small shuffles, splits skewed join partitions and re-plans joins on
-# measured sizes.
+# small shuffles, splits skewed join partitions, right-sizes rebalanced
+# writes and re-plans joins on measured sizes.  Shuffle partitions start
+# high and are coalesced to the advisory size, so one setting serves a
+# small day and a large backfill.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
 }
 

@@ -14,9 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+def rebalanced(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Right-size output files: group rows by their output partition, splitting oversized groups.
+
+    Without it every write task would open a file in every partition it
+    holds (tasks x partitions small files).  The ``rebalance`` hint lets
+    adaptive execution shuffle by the partition columns and split or merge
+    the shuffle partitions to a target size.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def append_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Append rows to a Parquet table; a rerun appends again."""
-    writer = df.write.mode("append")
+    writer = rebalanced(df, partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -24,7 +35,7 @@ def append_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
 
 def write_new_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a Parquet table into a folder that must not exist yet."""
-    writer = df.write.mode("errorifexists")
+    writer = rebalanced(df, partition_by).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
