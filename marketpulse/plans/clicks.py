@@ -50,12 +50,6 @@ def _window(spark, root, start, end) -> tuple[dt.date, dt.date]:
     return start, end
 
 
-def _clock(spark, root, as_of) -> dt.datetime:
-    if as_of is not None:
-        return ss.to_utc_datetime(as_of)
-    return ss.midnight_after(log_window(spark, root)[1])
-
-
 def _window_and_clock(spark, root, start, end, as_of) -> tuple[dt.date, dt.date, dt.datetime]:
     """Resolve missing days and clock from one look at the log's day range."""
     start, end = ss.as_day(start), ss.as_day(end)
