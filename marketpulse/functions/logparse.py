@@ -30,11 +30,16 @@ PAYLOAD_PATTERN = r"(\{.*\})"
 # Integer ids as the log writes them, quoted or not.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
-# Payload shapes.  Maps keep "absent" apart from "null", which a struct
-# schema cannot.  The object schema parses each topic element straight into
-# a map; a payload with an element that is not an object fails it and is
-# re-read with the text schema, whose elements are parsed one by one.
+# Payload shapes.  The common shape reads every topic element as a struct
+# holding only ``tid``, so the parser skips the other keys and the ids come
+# out as one native array.  A struct cannot tell an absent ``tid`` from a
+# null one, so a line whose ids are not all present integers is re-read
+# with the text schema, whose elements are parsed one by one into maps
+# (maps keep "absent" apart from "null").
+TID_SCHEMA = "reqForm map<string,string>, respTopics array<struct<tid:string>>, _malformed string"
 OBJECT_SCHEMA = "reqForm map<string,string>, respTopics array<map<string,string>>, _malformed string"
+# A comma-joined id list in which every id is an integer (nulls joined as N).
+INTEGER_LIST_PATTERN = r"^[+-]?[0-9]+(,[+-]?[0-9]+)*$"
 PAYLOAD_SCHEMA = "reqForm map<string,string>, respTopics array<string>, _malformed string"
 PAYLOAD_OPTIONS = {"columnNameOfCorruptRecord": "_malformed"}
 ELEMENT_SCHEMA = "map<string,string>"
@@ -75,6 +80,27 @@ def parse_payload(payload) -> Column:
     return F.from_json(_col(payload), PAYLOAD_SCHEMA, PAYLOAD_OPTIONS)
 
 
+def parse_payload_tids(payload) -> Column:
+    """Struct of ``reqForm`` (map) and ``respTopics`` as structs of the raw ``tid`` text."""
+    return F.from_json(_col(payload), TID_SCHEMA, PAYLOAD_OPTIONS)
+
+
+def clean_ids(tids) -> tuple[Column, Column]:
+    """(ids, all_clean) for an array of tid texts, without per-element functions.
+
+    ``all_clean`` holds when the list is non-empty and every id is present,
+    an integer, and fits a long; then ``ids`` is the whole list as longs.
+    """
+    tids = _col(tids)
+    ids = tids.try_cast("array<bigint>")
+    clean = (
+        (F.size(tids) > 0)
+        & F.array_join(tids, ",", "N").rlike(INTEGER_LIST_PATTERN)
+        & (F.size(F.array_compact(ids)) == F.size(tids))
+    )
+    return ids, F.coalesce(clean, F.lit(False))
+
+
 def parse_payload_objects(payload) -> Column:
     """Struct of ``reqForm`` and ``respTopics`` as maps; ``_malformed`` is set when any element is not an object."""
     return F.from_json(_col(payload), OBJECT_SCHEMA, PAYLOAD_OPTIONS)

@@ -53,8 +53,9 @@ def _parse_all(lines: DataFrame) -> DataFrame:
 
     Each stage is its own projection, so an expensive intermediate (the
     parsed payload, the id array) is computed once per line and not once
-    per reference.  Payloads whose topic elements are all objects take the
-    single-parse path; only the rare others are parsed element by element.
+    per reference.  A clean line (every topic an object with an integer
+    ``tid``) is handled with native array expressions only; the few other
+    lines are re-read element by element to find where their list stops.
     """
     marked = lp.has_marker("value")
     fields = lines.select(
@@ -64,24 +65,37 @@ def _parse_all(lines: DataFrame) -> DataFrame:
         F.when(marked, lp.log_time("value")).alias("request_time"),
         F.when(marked, lp.log_payload("value")).alias("payload"),
     )
-    fast = fields.withColumn("j", lp.parse_payload_objects("payload"))
-    fast_ok = F.col("j").isNotNull() & F.col("j._malformed").isNull()
-    slow = fast.withColumn("k", F.when(F.col("payload").isNotNull() & ~fast_ok, lp.parse_payload("payload")))
+    fast = fields.withColumn("j", lp.parse_payload_tids("payload"))
+    parsed_ok = (
+        F.col("j").isNotNull() & F.col("j._malformed").isNull()
+        & F.col("j.reqForm").isNotNull() & F.col("j.respTopics").isNotNull()
+    )
+    ids, clean = lp.clean_ids(F.col("j.respTopics.tid"))
+    judged = fast.select(
+        "value", "log_day", "marked", "request_time", "payload", "j",
+        (parsed_ok & clean).alias("clean"), ids.alias("clean_ids"),
+    )
+    slow = judged.withColumn(
+        "k", F.when(F.col("payload").isNotNull() & ~F.col("clean"), lp.parse_payload("payload"))
+    )
     unified = slow.select(
-        "value", "log_day", "marked", "request_time", "payload",
-        F.when(fast_ok, F.col("j.reqForm")).otherwise(F.col("k.reqForm")).alias("form"),
-        F.when(fast_ok, F.col("j.respTopics")).otherwise(lp.element_objects("k.respTopics")).alias("elements"),
-        (F.col("payload").isNotNull() & ~fast_ok & (F.col("k").isNull() | F.col("k._malformed").isNotNull())).alias(
+        "value", "log_day", "marked", "request_time", "payload", "clean", "clean_ids",
+        F.when(F.col("clean"), F.col("j.reqForm")).otherwise(F.col("k.reqForm")).alias("form"),
+        (F.col("payload").isNotNull() & ~F.col("clean") & (F.col("k").isNull() | F.col("k._malformed").isNotNull())).alias(
             "malformed"),
+        (~F.col("clean") & F.col("k.respTopics").isNull()).alias("no_elements"),
+        F.when(~F.col("clean"), lp.element_ids(lp.element_objects("k.respTopics"))).alias("slow_ids"),
     )
-    with_ids = unified.select(
-        "value", "log_day", "marked", "request_time", "payload", "form", "malformed",
-        (F.col("elements").isNull()).alias("no_elements"),
+    with_user = unified.select(
+        "value", "log_day", "marked", "request_time", "payload", "clean", "clean_ids", "form", "malformed",
+        "no_elements", "slow_ids",
         lp.map_id(F.col("form"), "userId").alias("user_id"),
-        lp.element_ids("elements").alias("ids"),
+        F.when(~F.col("clean"), lp.first_bad_position("slow_ids")).alias("first_bad"),
+    )
+    with_topics = with_user.withColumn(
+        "topics",
+        F.when(F.col("clean"), F.col("clean_ids")).otherwise(lp.prefix_before("slow_ids", "first_bad")),
     )
-    with_first_bad = with_ids.withColumn("first_bad", lp.first_bad_position("ids"))
-    with_topics = with_first_bad.withColumn("topics", lp.prefix_before("ids", "first_bad")).drop("ids", "first_bad")
     t = F.col("request_time")
     lo = midnight_seconds("log_day")
     hi = lo + F.lit(SECONDS_PER_DAY)
@@ -94,7 +108,7 @@ def _parse_all(lines: DataFrame) -> DataFrame:
         .when(F.col("no_elements"), "no_topics")
         .when(F.col("user_id").isNull(), "bad_user")
         .when(~F.coalesce((t > lo) & (t < hi), F.lit(False)), "out_of_day")
-        .when(F.size("topics") == 0, "empty")
+        .when(F.coalesce(F.size("topics"), F.lit(0)) <= 0, "empty")
     )
     return with_topics.select(
         "value", "log_day", "marked", "request_time", "user_id", "topics", reason.alias("reason"),
@@ -119,12 +133,13 @@ def exposures_from_parsed(parsed: DataFrame) -> DataFrame:
     Predicates on the generated columns stay above it; ``log_day`` is
     passed through, so day ranges still reach the scan.
     """
+    n = F.size("topics")
     rows = F.when(
         F.col("reason").isNull(),
-        F.transform(
-            "topics",
-            lambda t: F.struct(F.col("user_id").alias("user_id"), t.alias("topic_id"),
-                               F.col("request_time").alias("request_time")),
+        F.arrays_zip(
+            F.array_repeat("user_id", n).alias("user_id"),
+            F.col("topics").alias("topic_id"),
+            F.array_repeat("request_time", n).alias("request_time"),
         ),
     )
     return parsed.select("log_day", F.inline(rows)).select(*EXPOSURE_COLUMNS)
