@@ -43,3 +43,26 @@ def test_parse_is_not_repeated_under_filters(spark, data_dir):
     lines = spark.read.parquet(f"{data_dir}/sf0.01/rank_log.parquet")
     p = plan(ex.extract_exposures(lines).where("user_id = 77"))
     assert p.count("from_json(StructField(reqForm") == 2
+
+
+def test_order_reports_scan_once_without_joins(spark, data_dir):
+    orders = spark.read.parquet(f"{data_dir}/sf0.01/user_orders.parquet")
+    for df in (od.repeat_buyer_sellers(orders, 0.5), od.declining_users(orders, dt.date(2026, 11, 1), 0.2)):
+        p = plan(df)
+        assert p.count("FileScan parquet") == 1
+        assert "Join" not in p
+
+
+def test_click_days_and_horizons_do_not_add_scans(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    one = plan(click_jobs.click_rate_components(spark, folder, "2026-10-05", "2026-10-05", horizons=(5,)))
+    many = plan(click_jobs.click_rate_components(spark, folder, "2026-10-01", "2026-11-29", horizons=(1, 3, 5, 7, 14)))
+    assert one.count("FileScan parquet") == many.count("FileScan parquet") == 3
+
+
+def test_reversed_click_range_raises(spark, data_dir):
+    import pytest
+
+    with pytest.raises(ValueError):
+        click_jobs.click_report(spark, f"{data_dir}/sf0.001", dt.date(2026, 10, 6), dt.date(2026, 10, 5),
+                                dt.datetime(2026, 10, 7, tzinfo=dt.timezone.utc))
