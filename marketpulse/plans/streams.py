@@ -91,7 +91,9 @@ def click_rate_stream(spark: SparkSession, root: str, folder: str | None = None,
     """Stream ranking logs and app events and keep per-day click-rate counts current."""
     ss.use_utc(spark)
     folder, checkpoint = _folders(spark, "click-stream", folder, checkpoint)
-    users = read_table(spark, root, "users").select("user_id", "user_ctime")
+    def users():
+        return read_table(spark, root, "users").select("user_id", "user_ctime")
+
     jobs.click_rate_stream(spark, table_path(root, "rank_log"), table_path(root, "app_events"), users, folder,
                            checkpoint, max_files_per_trigger=max_files_per_trigger)
     return jobs.click_rate_counts(spark, folder)

@@ -136,7 +136,7 @@ def _union_inputs(lines: DataFrame, events: DataFrame) -> DataFrame:
     return a.unionByName(b)
 
 
-def click_rate_stream(spark: SparkSession, log_source: str, event_source: str, users: DataFrame, folder: str,
+def click_rate_stream(spark: SparkSession, log_source: str, event_source: str, users, folder: str,
                       checkpoint: str, horizons=clicks.DEFAULT_HORIZONS, max_files_per_trigger: int | None = None,
                       trigger_once: bool = True) -> StreamingQuery:
     """Keep per-day click-rate counts current as log lines and app events arrive.
@@ -147,7 +147,9 @@ def click_rate_stream(spark: SparkSession, log_source: str, event_source: str, u
     from the stores and commits them as the current rows of those days.
     Stores and results are partitioned by day, so the recomputation reads
     only the touched days.  Late lines of an old folder day simply touch
-    that day again.
+    that day again.  ``users`` is a DataFrame or a function returning one;
+    a function is called for every batch, so accounts registered while the
+    stream runs are seen.
     """
     stream = _union_inputs(
         file_stream(spark, log_source, max_files_per_trigger), file_stream(spark, event_source, max_files_per_trigger)
@@ -178,8 +180,10 @@ def click_rate_stream(spark: SparkSession, log_source: str, event_source: str, u
         exposures = versioned.read_current(spark, exposure_store, "batch", EXPOSURE_SCHEMA + ", batch string")
         views = versioned.read_current(spark, view_store, "batch", VIEW_SCHEMA + ", batch string")
         days = F.col("day").isin(touched)
+        accounts = users() if callable(users) else users
         comps = clicks.click_components(
-            exposures.where(F.col("log_day").isin(touched)), views.where(days), users, touched[0], touched[-1], horizons
+            exposures.where(F.col("log_day").isin(touched)), views.where(days), accounts, touched[0], touched[-1],
+            horizons,
         ).where(days)
         versioned.write_attempt(comps, result, attempt, partition_by=("day",))
         versioned.commit(spark, result, [d.isoformat() for d in touched], attempt)
