@@ -84,3 +84,24 @@ def test_month_and_day_integers(spark):
     assert [r[0] for r in df.select(cal.next_month_int("m")).collect()] == [202602, 202701]
     d = spark.createDataFrame([(dt.date(2026, 2, 3),)], "d date")
     assert d.select(cal.date_to_day_int("d")).first()[0] == 20260203
+
+
+def test_jdbc_append_is_batched_from_executors(spark, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    from marketpulse.sources import sinks
+
+    calls = []
+
+    def fake_jdbc(self, url, table, mode=None, properties=None):
+        calls.append((url, table, self._jwrite.toString(), properties))
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", fake_jdbc)
+    df = spark.createDataFrame([("20261201", 1, 0.1, 0.2, 1)], "day string, user_id long, a double, b double, c long")
+    # The address and user name are made up for the test; nothing connects.
+    sinks.append_jdbc(df, "jdbc:example://db/reports", "launcher_active_ratio", {"user": "u"}, num_partitions=4,
+                      batch_size=500)
+    assert len(calls) == 1
+    url, table, _, props = calls[0]
+    assert (url, table) == ("jdbc:example://db/reports", "launcher_active_ratio")
+    assert props == {"user": "u", "batchsize": "500", "numPartitions": "4"}
