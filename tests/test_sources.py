@@ -105,3 +105,15 @@ def test_jdbc_append_is_batched_from_executors(spark, monkeypatch):
     url, table, _, props = calls[0]
     assert (url, table) == ("jdbc:example://db/reports", "launcher_active_ratio")
     assert props == {"user": "u", "batchsize": "500", "numPartitions": "4"}
+
+
+def test_report_sink_keeps_duplicate_rows(spark, tmp_path):
+    from marketpulse.plans.clicks import CLICK_REPORT_SCHEMA
+    from marketpulse.sources import sinks
+
+    rows = [("2018-06-05", "5_in", 0.0, 1), ("2018-06-05", "5_out", 0.0, 1), ("2018-06-05", "5_out", 0.0, 1)]
+    df = spark.createDataFrame(rows, CLICK_REPORT_SCHEMA)
+    table = str(tmp_path / "report")
+    staged = sinks.stage_and_append(spark, df, CLICK_REPORT_SCHEMA, str(tmp_path / "stage"), table)
+    assert sorted(map(tuple, staged.collect())) == sorted(rows)
+    assert sorted(map(tuple, spark.read.schema(CLICK_REPORT_SCHEMA).parquet(table).collect())) == sorted(rows)
