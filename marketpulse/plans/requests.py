@@ -60,13 +60,17 @@ def report_run_plan(spark: SparkSession, root: str, launch: bool = False) -> Dat
     return plan
 
 
-def launch_runs(spark: SparkSession, root: str, plan: DataFrame | None = None) -> dict[int, DataFrame]:
-    """Run the report of every valid request; invalid requests are rejected before any run.
+def launch_runs(spark: SparkSession, root: str, plan: DataFrame | None = None,
+                max_concurrent: int = 4) -> dict[int, DataFrame]:
+    """Run the report of every valid request; invalid requests are rejected before any run starts.
 
     The plan is a small table (one row per request), so it is fetched to
-    the driver to schedule the report jobs; each report is itself a
-    distributed job.
+    the driver to schedule the report jobs.  Each report is a distributed
+    job; up to ``max_concurrent`` of them are submitted at once from driver
+    threads, so small reports share the cluster instead of queueing.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     from marketpulse.plans import clicks, orders
 
     plan = plan if plan is not None else report_run_plan(spark, root)
@@ -74,14 +78,15 @@ def launch_runs(spark: SparkSession, root: str, plan: DataFrame | None = None) -
     rejected = [r.request_id for r in rows if not r.valid]
     if rejected:
         log.warning("rejected requests: %s", rejected)
-    results: dict[int, DataFrame] = {}
-    for r in rows:
-        if not r.valid:
-            continue
+
+    def run(r):
         if r.job == "click_rate":
-            results[r.request_id] = clicks.click_rate_report(spark, root, r.start_day, r.end_day)
-        elif r.job == "return_ratio":
-            results[r.request_id] = orders.repeat_buyer_report(spark, root, r.threshold, r.start_day, r.end_day)
-        elif r.job == "active_ratio":
-            results[r.request_id] = orders.activity_decline_report(spark, root, r.month_start, r.threshold)
-    return results
+            return clicks.click_rate_report(spark, root, r.start_day, r.end_day)
+        if r.job == "return_ratio":
+            return orders.repeat_buyer_report(spark, root, r.threshold, r.start_day, r.end_day)
+        return orders.activity_decline_report(spark, root, r.month_start, r.threshold)
+
+    valid = [r for r in rows if r.valid and r.job in ("click_rate", "return_ratio", "active_ratio")]
+    with ThreadPoolExecutor(max_workers=max(1, max_concurrent)) as pool:
+        futures = {r.request_id: pool.submit(run, r) for r in valid}
+        return {request_id: f.result() for request_id, f in futures.items()}
