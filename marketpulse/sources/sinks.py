@@ -8,6 +8,7 @@ folder that already exists.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,12 +26,20 @@ def rebalanced(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return df.hint("rebalance", *partition_by)
 
 
-def append_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Append rows to a Parquet table; a rerun appends again."""
-    writer = rebalanced(df, partition_by).write.mode("append")
+def append_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+    """Append rows to a Parquet table; a rerun appends again.  Returns the append's id.
+
+    Every append writes into its own ``append=<id>`` folder of the table, so
+    appends running at the same time never share the committer's temporary
+    folder, and each append stays traceable.  Readers of the table get an
+    ``append`` column besides the rows' own columns.
+    """
+    append_id = uuid.uuid4().hex
+    writer = rebalanced(df, partition_by).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(f"{path.rstrip('/')}/append={append_id}")
+    return append_id
 
 
 def write_new_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -44,6 +53,9 @@ def write_new_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()
 def stage_and_append(spark: SparkSession, rows: DataFrame, schema: str, stage: str, table: str) -> DataFrame:
     """Write report rows once to a new staging folder, append them to the report table, return them.
 
+    Reports from concurrent jobs can append to the same table (see
+    :func:`append_parquet`).
+
     Staging computes the rows a single time and cuts their lineage: the
     append and the caller both read the staged files.
     """

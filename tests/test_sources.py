@@ -116,4 +116,19 @@ def test_report_sink_keeps_duplicate_rows(spark, tmp_path):
     table = str(tmp_path / "report")
     staged = sinks.stage_and_append(spark, df, CLICK_REPORT_SCHEMA, str(tmp_path / "stage"), table)
     assert sorted(map(tuple, staged.collect())) == sorted(rows)
-    assert sorted(map(tuple, spark.read.schema(CLICK_REPORT_SCHEMA).parquet(table).collect())) == sorted(rows)
+    back = spark.read.parquet(table).select("day", "user_create_type", "launcher_click_ratio", "create_time")
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
+
+
+def test_concurrent_appends_to_one_table(spark, tmp_path):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from marketpulse.sources import sinks
+
+    table = str(tmp_path / "report")
+    frames = [spark.createDataFrame([(i, j) for j in range(50)], "run long, n long") for i in range(6)]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        ids = list(pool.map(lambda df: sinks.append_parquet(df, table), frames))
+    back = spark.read.parquet(table)
+    assert len(set(ids)) == 6 and back.count() == 300
+    assert back.select("append").distinct().count() == 6
