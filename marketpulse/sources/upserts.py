@@ -5,7 +5,9 @@ the keys the table does not hold yet".  A merge reads only the target
 partitions its batch touches (the batch's partition values are a short
 list), anti-joins on the key, and appends the rest.  Merging the same
 batch again appends nothing, so a replayed streaming batch or a rerun job
-never creates duplicates, and nothing is ever deleted.
+never creates duplicates, and nothing is ever deleted.  Merges into one
+table must run one at a time, as a streaming query runs its batches:
+without a transaction two concurrent merges could both insert a key.
 """
 
 from __future__ import annotations
