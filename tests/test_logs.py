@@ -51,6 +51,7 @@ def test_golden_lines(spark):
 
 
 def test_unmarked_lines_yield_nothing(spark):
+    # Made-up lines whose marker phrase is missing, recased or respaced.
     payload = '{"reqForm":{"userId":1},"respTopics":[{"tid":1}]}'
     rows = [(f"INFO 2018-06-20 10:00:00 [svc] query index recommend topic {payload}", DAY),
             (f"INFO 2018-06-20 10:00:00 [svc] Query Index Recommend Topic Time Detail {payload}", DAY),
@@ -61,6 +62,7 @@ def test_unmarked_lines_yield_nothing(spark):
 
 
 def test_quarantine_reasons(spark):
+    # Deliberately broken lines, made up for the test.
     cases = {
         "no_time": line("-", '{"reqForm":{"userId":3},"respTopics":[{"tid":10}]}'),
         "no_payload": line("2018-06-20 10:00:00", "no json here"),
