@@ -82,11 +82,24 @@ def _parse_all(lines: DataFrame) -> DataFrame:
         "value", "log_day", "marked", "request_time", "payload", "clean", "clean_ids",
         F.when(F.col("clean"), F.col("j.reqForm")).otherwise(F.col("k.reqForm")).alias("form"),
         (F.col("payload").isNotNull() & ~F.col("clean") & (F.col("k").isNull() | F.col("k._malformed").isNotNull())).alias(
-            "malformed"),
+            "schema_failed"),
         (~F.col("clean") & F.col("k.respTopics").isNull()).alias("no_elements"),
         F.when(~F.col("clean"), lp.element_ids(lp.element_objects("k.respTopics"))).alias("slow_ids"),
     )
-    with_user = unified.select(
+    # A payload the schema cannot read is either not JSON at all, or JSON whose
+    # reqForm or respTopics has the wrong type; only the first is bad JSON.
+    shaped = unified.withColumns({
+        "malformed": F.col("schema_failed") & F.try_parse_json("payload").isNull(),
+        "form_text": F.when(F.col("schema_failed"), F.get_json_object("payload", "$.reqForm")),
+        "topics_text": F.when(F.col("schema_failed"), F.get_json_object("payload", "$.respTopics")),
+    })
+    shaped = shaped.withColumns({
+        "form": F.when(F.col("schema_failed") & ~F.coalesce(F.col("form_text").startswith("{"), F.lit(False)),
+                       F.lit(None)).otherwise(F.col("form")),
+        "no_elements": F.col("no_elements") | (
+            F.col("schema_failed") & ~F.coalesce(F.col("topics_text").startswith("["), F.lit(False))),
+    })
+    with_user = shaped.select(
         "value", "log_day", "marked", "request_time", "payload", "clean", "clean_ids", "form", "malformed",
         "no_elements", "slow_ids",
         lp.map_id(F.col("form"), "userId").alias("user_id"),

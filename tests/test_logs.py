@@ -5,6 +5,8 @@ import datetime as dt
 
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from marketpulse.operators import exposures as ex
 from tests.line_parser import parse_line
@@ -139,3 +141,47 @@ def test_reason_and_element_helpers(spark):
     assert reasons <= set(ex.QUARANTINE_REASONS)
     texts = spark.createDataFrame([(['{"tid":1}', '{"tid":"2"}', "3", '{"tid":4}'],)], "e array<string>")
     assert texts.select(lp.topic_ids("e")).first()[0] == [1, 2]
+
+
+# Generated log lines (all made up for the test): ids of every JSON type, missing
+# keys, non-object topics, off-day and impossible times.
+_scalar = st.one_of(
+    st.integers(-5, 10**6), st.integers(10**18, 10**19), st.none(), st.booleans(),
+    st.sampled_from(["12", "x", "007", "-3", " 4", "1e3", "1.5", ""]), st.floats(allow_nan=False, allow_infinity=False, width=32),
+)
+_topic = st.one_of(
+    st.fixed_dictionaries({"tid": _scalar}, optional={"score": st.floats(0, 1), "pos": st.integers(0, 9)}),
+    st.fixed_dictionaries({}, optional={"score": st.floats(0, 1)}),
+    _scalar,
+    st.lists(st.integers(), max_size=2),
+)
+_payload = st.fixed_dictionaries(
+    {},
+    optional={
+        "reqForm": st.one_of(st.fixed_dictionaries({}, optional={"userId": _scalar, "page": st.integers(1, 5)}), _scalar),
+        "respTopics": st.one_of(st.lists(_topic, max_size=6), _scalar),
+        "costMs": st.integers(0, 500),
+    },
+)
+_time = st.sampled_from(["2018-06-20 10:00:00", "2018-06-20 00:00:00", "2018-06-21 00:00:01", "2018-02-30 10:00:00", "-"])
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(_time, _payload), min_size=1, max_size=40))
+def test_generated_lines_match_plain_python(spark, cases):
+    import json
+
+    rows = [(line(t, json.dumps(p, allow_nan=False)), DAY) for t, p in cases]
+    df = spark.createDataFrame(rows, "value string, log_day date")
+    want_exp, want_q = collections.Counter(), collections.Counter()
+    for value, day in rows:
+        reason, exps = parse_line(value, day)
+        if reason:
+            want_q[(value, reason)] += 1
+        for e in exps:
+            want_exp[e] += 1
+    got_exp = collections.Counter(
+        tuple(r) for r in ex.extract_exposures(df).select("log_day", "user_id", "topic_id", "request_time").collect())
+    got_q = collections.Counter((r.value, r.reason) for r in ex.quarantine(df).collect())
+    assert got_exp == want_exp
+    assert got_q == want_q
