@@ -7,7 +7,7 @@ INT = re.compile(r"^[+-]?[0-9]+$")
 def _int(v):
     if v is None: return None
     if isinstance(v, bool): return None
-    if isinstance(v, int): return v
+    if isinstance(v, int): return v if -2**63 <= v < 2**63 else None
     if isinstance(v, float): return None
     if isinstance(v, str) and INT.match(v):
         x = int(v)
