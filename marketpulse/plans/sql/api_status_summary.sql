@@ -25,5 +25,6 @@ WITH s AS (
     FROM r GROUP BY day, status_class
 )
 SELECT day, status_class, requests, bytes, timed_requests, total_ms,
-       CAST(printf('%.4f', total_ms / timed_requests) AS DOUBLE) + 0.0 AS mean_ms
+       CASE WHEN timed_requests = 0 THEN NULL
+            ELSE CAST(printf('%.4f', total_ms / timed_requests) AS DOUBLE) + 0.0 END AS mean_ms
 FROM g
