@@ -117,3 +117,58 @@ def test_generated_gateway_lines(spark, tmp_path):
     spark.createDataFrame(rows, "value string, log_day date").coalesce(1).write.parquet(f"{folder}/access_log.parquet")
     _compare(spark, folder, ["access_log"], ["access_log_times", "hourly_api_traffic", "api_status_summary"],
              ["traffic"])
+
+
+def test_generated_click_inputs(spark, tmp_path):
+    import json
+
+    rnd = random.Random(8)
+    days = [dt.date(2026, 10, 1) + dt.timedelta(days=i) for i in range(6)]
+    marker = "query index recommend topic time detail"
+    users = list(range(1000, 1040)) + [77] * 20 + [123456789]
+    lines = []
+    for _ in range(1500):
+        day = rnd.choice(days)
+        filed = day + dt.timedelta(days=1) if rnd.random() < 0.05 else day
+        t = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc) + dt.timedelta(
+            seconds=rnd.choice([0, rnd.randint(1, 86399)]))
+        uid = rnd.choice(users + [None, "abc", "88"])
+        topics = [{"tid": rnd.randint(1, 15)} for _ in range(rnd.randint(0, 6))]
+        if rnd.random() < 0.1:
+            topics.insert(rnd.randint(0, len(topics)), {"tid": "x"})
+        form = {} if rnd.random() < 0.05 else {"userId": uid}
+        text = f"INFO {t:%Y-%m-%d %H:%M:%S} [s] {marker if rnd.random() < 0.9 else 'other'} "
+        lines.append((text + json.dumps({"reqForm": form, "respTopics": topics}), filed))
+    events = []
+    for _ in range(1500):
+        day = rnd.choice(days)
+        event = rnd.choice(["ViewTopic", "ViewTopic", "commodityDetail", "viewtopic", "Search"])
+        did = rnd.choice([str(u) for u in users] + ["u1234567", "15e69a45f4072312", " 1001"])
+        topic = rnd.choice([None] + list(range(1, 16)))
+        props = (topic, None, "ios", None) if event != "commodityDetail" else (None, topic, "ios", None)
+        ts = dt.datetime(day.year, day.month, day.day, 12, tzinfo=dt.timezone.utc)
+        events.append((did, event, ts, int(day.strftime("%Y%m%d")), props))
+        if rnd.random() < 0.05:
+            events.append(events[-1])
+    accounts = []
+    for u in sorted(set(users) | {2000, 2001}):
+        ctime = rnd.choice([None, int(dt.datetime(2026, 9, 26, tzinfo=dt.timezone.utc).timestamp()),
+                            int(dt.datetime(2026, 9, rnd.randint(1, 30), tzinfo=dt.timezone.utc).timestamp()) + rnd.randint(0, 86400),
+                            int(dt.datetime(2026, 10, 20, tzinfo=dt.timezone.utc).timestamp())])
+        accounts.append((u, ctime, "n", "m", "c", "app"))
+        if rnd.random() < 0.1:
+            accounts.append(accounts[-1])
+    folder = str(tmp_path)
+    spark.createDataFrame(lines, "value string, log_day date").coalesce(1).write.parquet(f"{folder}/rank_log.parquet")
+    spark.createDataFrame(
+        events,
+        "distinct_id string, event string, time timestamp, day int, "
+        "properties struct<topic_id:bigint,commodityid:bigint,platform:string,keyword:string>",
+    ).coalesce(1).write.parquet(f"{folder}/app_events.parquet")
+    spark.createDataFrame(
+        accounts, "user_id long, user_ctime long, nickname string, gender string, city string, register_channel string"
+    ).coalesce(1).write.parquet(f"{folder}/users.parquet")
+    names = ["exposure_extraction", "log_quarantine", "daily_exposure_summary", "top_exposed_topics", "view_events",
+             "new_user_cohorts", "cohort_exposures", "click_rate_components", "click_stage_audit", "topic_click_rates",
+             "position_click_rates", "click_rate_report"]
+    _compare(spark, folder, ["rank_log", "app_events", "users"], names, ["clicks"])
