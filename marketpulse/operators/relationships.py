@@ -105,18 +105,25 @@ def user_groups(orders: DataFrame, max_degree: int = DEFAULT_MAX_DEGREE, k: int
     )
     degree = pairs.groupBy("seller").agg(F.count(F.lit(1)).alias("degree"))
     small_sellers = degree.where(F.col("degree") <= max_degree)
-    # The self-join turns a seller of degree d into d * (d - 1) rows, far more
+    # The self-join turns a seller of degree d into d * (d - 1) / 2 rows, far more
     # than its input; size the join's partitions by that known output so the
     # expansion is spread over the cluster instead of following the small
     # input (which adaptive execution would coalesce into few tasks).
-    pair_rows = small_sellers.agg(F.sum(F.col("degree") * F.col("degree"))).first()[0] or 0
+    pair_rows = small_sellers.agg(F.sum(F.col("degree") * (F.col("degree") - 1) / 2)).first()[0] or 0
     parts = max(orders.sparkSession.sparkContext.defaultParallelism, int(pair_rows // PAIR_ROWS_PER_TASK) + 1)
     kept = pairs.join(small_sellers, "seller", "left_semi").repartition(parts, "seller")
     a, b = kept.alias("a"), kept.alias("b")
-    co = a.join(b, (F.col("a.seller") == F.col("b.seller")) & (F.col("a.buyer") != F.col("b.buyer"))).select(
+    # group_num is symmetric: count each unordered pair once, then mirror it.
+    co = a.join(b, (F.col("a.seller") == F.col("b.seller")) & (F.col("a.buyer") < F.col("b.buyer"))).select(
         F.col("a.buyer").alias("u"), F.col("b.buyer").alias("v")
     )
-    counts = co.groupBy("u", "v").agg(F.count(F.lit(1)).cast("int").alias("group_num"))
+    half = co.groupBy("u", "v").agg(F.count(F.lit(1)).cast("int").alias("group_num"))
+    counts = half.select(
+        F.explode(F.array(
+            F.struct(F.col("u").alias("u"), F.col("v").alias("v"), F.col("group_num").alias("group_num")),
+            F.struct(F.col("v").alias("u"), F.col("u").alias("v"), F.col("group_num").alias("group_num")),
+        )).alias("p")
+    ).select("p.*")
     w = Window.partitionBy("u").orderBy(F.desc("group_num"), F.asc("v"))
     top = counts.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= k)
     lists = top.groupBy("u").agg(F.sort_array(F.collect_list(F.struct("rn", "v", "group_num"))).alias("l"))
