@@ -1,6 +1,6 @@
 -- Events filed under a partition day other than their UTC day.
 WITH r AS (
-    SELECT day, date_diff('day', CAST(time AT TIME ZONE 'UTC' AS DATE),
+    SELECT day, date_diff('day', CAST(CAST(time AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS DATE),
                           try_strptime(CAST(day AS VARCHAR), '%Y%m%d')::DATE) AS lag
     FROM app_events
 )

@@ -1,7 +1,7 @@
 -- Validated run parameters of each request with the defaults applied.
 WITH p AS (
     SELECT request_id, job,
-           CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS r,
+           CAST(CAST(requested_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS DATE) AS r,
            startday IS NULL OR startday = '' AS s_missing,
            endday IS NULL OR endday = '' AS e_missing,
            threshold IS NULL OR threshold = '' AS t_missing,

@@ -172,3 +172,50 @@ def test_generated_click_inputs(spark, tmp_path):
              "new_user_cohorts", "cohort_exposures", "click_rate_components", "click_stage_audit", "topic_click_rates",
              "position_click_rates", "click_rate_report"]
     _compare(spark, folder, ["rank_log", "app_events", "users"], names, ["clicks"])
+
+
+def test_generated_actions_and_events(spark, tmp_path):
+    rnd = random.Random(5)
+    folder = str(tmp_path)
+    types = ["view", "like", "collect", "comment", "share", "chat", "order", "View"]
+    actions = []
+    for aid in range(1, 3001):
+        day = dt.date(2026, 11, 20) + dt.timedelta(days=rnd.randint(0, 10))
+        ts = dt.datetime(day.year, day.month, day.day, rnd.randint(0, 23), tzinfo=dt.timezone.utc)
+        part = day + dt.timedelta(days=1) if rnd.random() < 0.05 else day
+        row = (aid, rnd.choice([77, 77, 77] + list(range(1, 40))), rnd.choice([None] + list(range(500, 530))),
+               rnd.choice(types), ts, int(part.strftime("%Y%m%d")))
+        actions.append(row)
+        if rnd.random() < 0.05:
+            actions.append(row)
+    spark.createDataFrame(actions, "action_id long, user_id long, topic_id long, action_type string, "
+                                   "action_time timestamp, day int").coalesce(1).write.parquet(f"{folder}/topic_actions.parquet")
+    words = ["  Pet Food ", "vinyl", "VINYL", "élégant dress", "猫粮", "", "lamp\t", "camera bag", None]
+    topics = [(500 + i, 1, "t", rnd.sample(words[:-1], rnd.randint(0, 3)) if rnd.random() < 0.9 else None, 1, 1, "s")
+              for i in range(30)]
+    spark.createDataFrame(topics, TOPIC_SCHEMA).coalesce(1).write.parquet(f"{folder}/topics.parquet")
+    dictionary = [("pets", ["pet", "猫粮"]), ("music", ["vinyl", "Vinyl"]), ("fashion", ["Dress ", "ÉLÉGANT"]),
+                  ("home", ["lamp", ""]), ("electronics", ["camera"])]
+    spark.createDataFrame(dictionary, "category string, keywords array<string>").coalesce(1).write.parquet(
+        f"{folder}/tag_categories.parquet")
+    keywords = ["  sofa  ", "Sofa", "vintage  lamp", "耳钉", "ÉCHARPE", "　camera　", "", None]
+    events = []
+    for _ in range(2000):
+        day = dt.date(2026, 11, 20) + dt.timedelta(days=rnd.randint(0, 10))
+        ts = dt.datetime(day.year, day.month, day.day, rnd.randint(0, 23), rnd.randint(0, 59), rnd.randint(0, 59),
+                         rnd.randint(0, 999999), tzinfo=dt.timezone.utc)
+        part = day + dt.timedelta(days=rnd.choice([0, 0, 0, 1, 2]))
+        event = rnd.choice(["ViewTopic", "commodityDetail", "Search", "viewtopic", "Login"])
+        props = (rnd.choice([None, 501]), rnd.choice([None, 502]), "ios", rnd.choice(keywords) if event == "Search" else None)
+        events.append((rnd.choice(["1001", "77", "u1234567", "15e69a45f4072312"]), event, ts, int(part.strftime("%Y%m%d")), props))
+    spark.createDataFrame(
+        events,
+        "distinct_id string, event string, time timestamp, day int, "
+        "properties struct<topic_id:bigint,commodityid:bigint,platform:string,keyword:string>",
+    ).coalesce(1).write.parquet(f"{folder}/app_events.parquet")
+    names = ["user_behavior_counts", "topic_behavior_counts", "offline_behavior_stats", "fused_ratings",
+             "topic_categories", "category_behavior_counts", "topic_funnel"]
+    _compare(spark, folder, ["topic_actions", "topics", "tag_categories"], names, ["behavior"])
+    _compare(spark, folder, ["topic_actions"], ["action_count_stream"], ["streams"])
+    _compare(spark, folder, ["app_events"], ["view_events", "late_arrivals", "event_time_labels",
+                                             "search_keyword_counts"], ["clicks", "traffic"])
