@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from marketpulse import session as ss
 from marketpulse.operators import clicks, exposures as ex, views as vw
 from marketpulse.sources import sinks, versioned
+from marketpulse.sources.logs import read_daily_logs
 from marketpulse.sources.tables import read_table, spread_small_input
 
 CLICK_REPORT_SCHEMA = "day string, user_create_type string, launcher_click_ratio double, create_time bigint"
@@ -30,9 +31,21 @@ def rank_lines(spark: SparkSession, root: str, start=None, end=None) -> DataFram
     return ex.in_day_range(read_table(spark, root, "rank_log"), ss.as_day(start), ss.as_day(end))
 
 
-def parse_input(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
-    """Log lines about to be parsed, spread over the cores when the scan is too narrow."""
-    return spread_small_input(rank_lines(spark, root, start, end))
+def parse_input(spark: SparkSession, root: str, start=None, end=None, log_folder: str | None = None,
+                codecs: str | None = None) -> DataFrame:
+    """Log lines about to be parsed, spread over the cores when the scan is too narrow.
+
+    Lines come from the ``rank_log`` table, or, with ``log_folder``, from
+    raw text day folders ``<log_folder>/<yyyy-MM-dd>`` (``codecs`` names
+    extra Hadoop codecs such as the lzop one).
+    """
+    if log_folder is not None:
+        if start is None or end is None:
+            raise ValueError("reading day folders needs a start and an end day")
+        lines = read_daily_logs(spark, log_folder, ss.as_day(start), ss.as_day(end), codecs)
+    else:
+        lines = rank_lines(spark, root, start, end)
+    return spread_small_input(lines)
 
 
 def log_window(spark: SparkSession, root: str) -> tuple[dt.date, dt.date]:
@@ -62,8 +75,14 @@ def _window_and_clock(spark, root, start, end, as_of) -> tuple[dt.date, dt.date,
     return start, end, clock
 
 
-def _inputs(spark, root, start, end):
-    lines = parse_input(spark, root, start, end)
+def _check_folder_mode(log_folder, start, end, as_of) -> None:
+    """Day folders carry no table to take missing days or the clock from."""
+    if log_folder is not None and (start is None or end is None or as_of is None):
+        raise ValueError("reading day folders needs start, end and as_of")
+
+
+def _inputs(spark, root, start, end, log_folder=None, codecs=None):
+    lines = parse_input(spark, root, start, end, log_folder, codecs)
     exposures = ex.extract_exposures(lines)
     views = vw.view_events(read_table(spark, root, "app_events"), start, end)
     users = read_table(spark, root, "users").select("user_id", "user_ctime")
@@ -202,17 +221,20 @@ def topic_click_rates(spark: SparkSession, root: str, start=None, end=None) -> D
 
 
 def click_report(spark: SparkSession, root: str, start: dt.date, end: dt.date, as_of: dt.datetime,
-                 horizons: Sequence[int] = clicks.DEFAULT_HORIZONS) -> DataFrame:
+                 horizons: Sequence[int] = clicks.DEFAULT_HORIZONS, log_folder: str | None = None,
+                 codecs: str | None = None) -> DataFrame:
     """The report rows of [start, end] with ``create_time`` = as_of, not yet written."""
     if start > end:
         raise ValueError(f"start day {start} is after end day {end}")
-    components = clicks.click_components(*_inputs(spark, root, start, end), start, end, horizons)
+    inputs = _inputs(spark, root, start, end, log_folder, codecs)
+    components = clicks.click_components(*inputs, start, end, horizons)
     return clicks.click_report_rows(components, int(as_of.timestamp()))
 
 
 def click_rate_report(spark: SparkSession, root: str, start=None, end=None, as_of=None,
                       horizons: Sequence[int] = clicks.DEFAULT_HORIZONS,
-                      report_table: str | None = None) -> DataFrame:
+                      report_table: str | None = None, log_folder: str | None = None,
+                      codecs: str | None = None) -> DataFrame:
     """Compute the daily click-rate report and append it to the report table.
 
     Without days: the day before ``as_of`` when a clock is given, else every
@@ -220,12 +242,13 @@ def click_rate_report(spark: SparkSession, root: str, start=None, end=None, as_o
     there (a rerun appends again), and the staged rows are returned.
     """
     ss.use_utc(spark)
+    _check_folder_mode(log_folder, start, end, as_of)
     if start is None and end is None and as_of is not None:
         clock = ss.to_utc_datetime(as_of)
         start = end = clock.date() - dt.timedelta(days=1)
     else:
         start, end, clock = _window_and_clock(spark, root, start, end, as_of)
-    rows = click_report(spark, root, start, end, clock, horizons)
+    rows = click_report(spark, root, start, end, clock, horizons, log_folder, codecs)
     return sinks.stage_and_append(
         spark, rows, CLICK_REPORT_SCHEMA, ss.new_run_path(spark, "click-report"),
         report_table or ss.shared_path(spark, "reports", "click_rate"),
@@ -234,7 +257,8 @@ def click_rate_report(spark: SparkSession, root: str, start=None, end=None, as_o
 
 def click_rate_backfill(spark: SparkSession, root: str, start=None, end=None, as_of=None,
                         horizons: Sequence[int] = clicks.DEFAULT_HORIZONS,
-                        report_table: str | None = None) -> DataFrame:
+                        report_table: str | None = None, log_folder: str | None = None,
+                        codecs: str | None = None) -> DataFrame:
     """Recompute the report for [start, end] so each day ends with one current set of rows.
 
     The days' new rows are written as a new attempt of the versioned report
@@ -244,9 +268,10 @@ def click_rate_backfill(spark: SparkSession, root: str, start=None, end=None, as
     table's current rows for the range.
     """
     ss.use_utc(spark)
+    _check_folder_mode(log_folder, start, end, as_of)
     start, end, clock = _window_and_clock(spark, root, start, end, as_of)
     table = report_table or ss.new_run_path(spark, "click-report-versions")
-    rows = click_report(spark, root, start, end, clock, horizons)
+    rows = click_report(spark, root, start, end, clock, horizons, log_folder, codecs)
     attempt = versioned.new_attempt()
     versioned.write_attempt(rows, table, attempt)
     days = [(start + dt.timedelta(days=i)).isoformat() for i in range((end - start).days + 1)]

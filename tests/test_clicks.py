@@ -178,3 +178,16 @@ def test_report_job_appends_and_backfill_replaces(spark, data_dir, tmp_path):
     current = versioned.read_current(spark, versions, "day", jobs.CLICK_REPORT_SCHEMA).collect()
     by_day = collections.Counter((r.day, r.create_time) for r in current)
     assert by_day == {("2026-10-05", 1000): 4, ("2026-10-06", 2000): 4, ("2026-10-07", 1000): 4}
+
+
+def test_report_from_day_folders_equals_table(spark, data_dir, tmp_path):
+    from marketpulse.sources import logs
+
+    folder = f"{data_dir}/sf0.001"
+    log_root = str(tmp_path / "logs")
+    logs.write_daily_logs(spark.read.parquet(f"{folder}/rank_log.parquet"), log_root, "gzip")
+    kwargs = dict(start="2026-10-01", end="2026-10-10", as_of="2026-10-11")
+    from_table = jobs.click_rate_report(spark, folder, report_table=str(tmp_path / "a"), **kwargs).collect()
+    from_folders = jobs.click_rate_report(spark, folder, report_table=str(tmp_path / "b"), log_folder=log_root,
+                                          **kwargs).collect()
+    assert sorted(map(tuple, from_table)) == sorted(map(tuple, from_folders)) and len(from_table) == 40
