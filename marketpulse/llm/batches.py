@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from marketpulse.session import new_run_path
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:

@@ -52,7 +52,7 @@ class TextEncoder:
     tokenizers get whole texts.  Strings of special tokens are ordinary text.
     """
 
-    def __init__(self, path: str, remembered: int = 500_000):
+    def __init__(self, path: str, remembered: int = 300_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         settings = json.loads(Path(path).read_text(encoding="utf-8"))
