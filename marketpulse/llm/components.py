@@ -1,13 +1,37 @@
-"""Connected components of a large graph, without gathering it anywhere."""
+"""Groups of linked rows: links within one group of candidates, and components of a whole corpus."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketpulse.llm.batches import saved
 
 
+def connecting_links(members: int, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Links that connect whatever is connected in one group, fewer than it has members.
+
+    ``near(member, others)`` tells which places of ``others`` are linked to a
+    member.  A member that has been reached is not compared again, so a dense
+    group of near copies costs about one comparison per member, not one per pair.
+    """
+    links, left = [], np.arange(members)
+    while len(left) > 1:
+        reached, left = [int(left[0])], left[1:]
+        while reached and len(left):
+            at = reached.pop()
+            places = near(at, left)
+            if len(places):
+                found = left[places].tolist()
+                links += [(at, other) for other in found]
+                reached += found
+                left = np.delete(left, places)
+    return links
+
+
 def _hang_under_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
     """Point neighbours of every node at the smallest node next to it (or the node itself)."""
     if larger_only:

@@ -9,14 +9,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpulse.llm.batches import saved
 from marketpulse.llm.decontamination import with_benchmark_passages
+from marketpulse.llm.line_quality import LineModel, train_on_sample, with_quality
+from marketpulse.llm.line_templates import without_recurring_lines
 from marketpulse.llm.packing import pack_documents
+from marketpulse.llm.paragraph_minhash import repeated_paragraphs
+from marketpulse.llm.repeated_passages import without_repeated_passages
 from marketpulse.llm.sharding import shuffled_shards, write_shards
 from marketpulse.llm.simhash import near_duplicate_components
+from marketpulse.llm.wavelet import read_token_documents, write_token_shards
 from marketpulse.llm.weak_supervision import judge_documents
 from marketpulse.session import new_run_path
 from marketpulse.sources.tables import read_table
@@ -78,3 +82,47 @@ def supervised_quality_rules(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "good_probability",
     )
+
+
+def wavelet_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Write all token ids to wavelet shards, read the shards back, and list where each document lies."""
+    path = new_run_path(spark, "tokens")
+    write_token_shards(texts(spark, root), path, tokenizer_path(), end_id=2)
+    read = read_token_documents(spark, path)
+    return read.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def held_out(id_column: str = "doc_id") -> Column:
+    """Whether a document's label is kept for measuring: a fifth of them, by checksum of the id."""
+    return F.crc32(F.col(id_column).cast("string").cast("binary")) % 5 == 0
+
+
+def line_quality_model(spark: SparkSession, root: str) -> LineModel:
+    """The line model, trained on labels that are not held out."""
+    return train_on_sample(texts(spark, root), read_table(spark, root, "labels").where(~held_out()))
+
+
+def line_quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, and whether its label was held out of training."""
+    scored = with_quality(texts(spark, root), line_quality_model(spark, root))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines whose template recurs in five documents or more."""
+    return without_recurring_lines(texts(spark, root))
+
+
+def passages_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document once strings of 100 bytes that occur earlier are cut out."""
+    cut = without_repeated_passages(texts(spark, root), length=100)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["until"] - r["start"])
+    return cut.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_long_paragraphs(spark: SparkSession, root: str) -> DataFrame:
+    """Paragraphs of 30 words or more that nearly repeat an earlier paragraph of the corpus."""
+    return repeated_paragraphs(texts(spark, root))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketpulse.llm.batches import saved, text_slices, utf8_texts
-from marketpulse.llm.components import connected_components
+from marketpulse.llm.components import connected_components, connecting_links
 
 BITS = 64
 ALL_BITS = (1 << BITS) - 1
@@ -100,26 +100,6 @@ def linked_to(one: np.uint64, others: np.ndarray, chain: list[tuple[np.uint64, i
     return places
 
 
-def group_links(prints: np.ndarray, chain: list[tuple[np.uint64, int]]) -> list[tuple[int, int]]:
-    """Links that connect whatever is connected in one group, fewer than it has members.
-
-    A member that has been reached is not compared again, so a dense group
-    of near copies costs about one comparison per member, not one per pair.
-    """
-    links, left = [], np.arange(len(prints))
-    while len(left) > 1:
-        reached, left = [int(left[0])], left[1:]
-        while reached and len(left):
-            at = reached.pop()
-            near = linked_to(prints[at], prints[left], chain)
-            if len(near):
-                found = left[near].tolist()
-                links += [(at, other) for other in found]
-                reached += found
-                left = np.delete(left, near)
-    return links
-
-
 def fingerprint_links(classes: DataFrame, max_bits: int) -> DataFrame:
     """Links (``a``, ``b``) between representatives of fingerprints that differ in at most ``max_bits`` bits.
 
@@ -141,7 +121,8 @@ def fingerprint_links(classes: DataFrame, max_bits: int) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pair, prints, names in sorted_groups(batches):
-            links = group_links(prints.view(np.uint64), chains[pair])
+            prints, chain = prints.view(np.uint64), chains[pair]
+            links = connecting_links(len(prints), lambda at, others: linked_to(prints[at], prints[others], chain))
             if links:
                 ends = names[np.array(links)]
                 yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], names=["a", "b"])
