@@ -96,12 +96,12 @@ def is_digits(s) -> Column:
 
     So '0.7' and '1.2.3' pass while '-1', '' and ' 1' fail.
     """
-    return F.regexp_replace(_col(s), r"\.", "").rlike("^[0-9]+$")
+    return F.regexp_replace(_col(s), r"\.", "").rlike(r"^[0-9]+\z")
 
 
 def is_plain_decimal(s) -> Column:
     """Strict number check: optional leading minus, digits, at most one dot."""
-    return _col(s).rlike(r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$")
+    return _col(s).rlike(r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)\z")
 
 
 # ------------------------------------------------------------- epoch time
@@ -230,14 +230,6 @@ def access_date(stamp) -> Column:
     return F.when(ok, F.concat(year, F.lit("-"), month, F.lit("-"), day))
 
 
-def access_date_pair(stamp) -> Column:
-    """[date, datetime] of a stamp, or ["", ""] when it cannot be read (the array form some consumers expect)."""
-    datetime = access_datetime(stamp)
-    return F.when(datetime.isNotNull(), F.array(F.substring(datetime, 1, 10), datetime)).otherwise(
-        F.array(F.lit(""), F.lit(""))
-    )
-
-
 def datetime_offset_millis(text) -> Column:
     """'yyyy-MM-dd HH:mm:ss +hhmm' to epoch milliseconds; null if it does not parse."""
     return F.unix_millis(F.try_to_timestamp(_col(text), F.lit("yyyy-MM-dd HH:mm:ss Z")))

@@ -24,11 +24,8 @@ TIME_PATTERN = (
     r"(20[0-3][0-9]-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01]) ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])"
 )
 
-# Text from the first '{' to the last '}' of the line.
-PAYLOAD_PATTERN = r"(\{.*\})"
-
 # Integer ids as the log writes them, quoted or not.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Payload shapes.  The common shape reads every topic element as a struct
 # holding only ``tid``, so the parser skips the other keys and the ids come
@@ -39,9 +36,9 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 TID_SCHEMA = "reqForm map<string,string>, respTopics array<struct<tid:string>>, _malformed string"
 OBJECT_SCHEMA = "reqForm map<string,string>, respTopics array<map<string,string>>, _malformed string"
 # A comma-joined id list in which every id is an integer (nulls joined as N).
-INTEGER_LIST_PATTERN = r"^[+-]?[0-9]+(,[+-]?[0-9]+)*$"
+INTEGER_LIST_PATTERN = r"^[+-]?[0-9]+(,[+-]?[0-9]+)*\z"
 PAYLOAD_SCHEMA = "reqForm map<string,string>, respTopics array<string>, _malformed string"
-PAYLOAD_OPTIONS = {"columnNameOfCorruptRecord": "_malformed"}
+PAYLOAD_OPTIONS = {"columnNameOfCorruptRecord": "_malformed", "allowSingleQuotes": "false"}
 ELEMENT_SCHEMA = "map<string,string>"
 
 
@@ -54,18 +51,31 @@ def has_marker(value) -> Column:
 
 
 def log_payload(value) -> Column:
-    """The JSON text of a line, or null when there is no '{' ... '}' pair."""
-    text = F.regexp_extract(_col(value), PAYLOAD_PATTERN, 1)
-    return F.when(text != "", text)
+    """The text from the first '{' to the last '}' of a line, or null when there is no such pair."""
+    value = _col(value)
+    start, end = F.instr(value, "{"), F.length(value) - F.instr(F.reverse(value), "}") + 1
+    return F.when((start > 0) & value.contains("}") & (end > start), F.substring(value, start, end - start + 1))
+
+
+def is_one_json_value(payload) -> Column:
+    """Whether a text is a single JSON value with nothing after it."""
+    inside = F.concat(F.lit("["), _col(payload), F.lit("]"))
+    return F.coalesce(F.json_array_length(inside) == 1, F.lit(False))
 
 
 def log_time(value) -> Column:
-    """UTC epoch seconds of the first timestamp of a line; null if none or not a real date.
+    """UTC epoch seconds of the first timestamp of a line; null if none or not a real date."""
+    return _stamp_seconds(F.regexp_extract(_col(value), TIME_PATTERN, 1))
 
-    Date and clock are combined arithmetically, so the result does not
-    depend on the session time zone.
-    """
-    text = F.regexp_extract(_col(value), TIME_PATTERN, 1)
+
+def first_valid_log_time(value) -> Column:
+    """UTC epoch seconds of the first timestamp of a line that is a real date; null if none."""
+    stamps = F.regexp_extract_all(_col(value), F.lit(TIME_PATTERN), F.lit(1))
+    return F.get(F.filter(F.transform(stamps, _stamp_seconds), lambda t: t.isNotNull()), 0)
+
+
+def _stamp_seconds(text: Column) -> Column:
+    """Date and clock combined arithmetically, so the session time zone has no say."""
     day = F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
     clock = (
         F.substring(text, 12, 2).cast("long") * 3600

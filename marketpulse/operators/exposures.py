@@ -42,7 +42,7 @@ def log_line_fields(lines: DataFrame) -> DataFrame:
     """Marked lines split into request time (epoch seconds) and JSON payload text."""
     return marker_lines(lines).select(
         "log_day",
-        lp.log_time("value").alias("log_time"),
+        lp.first_valid_log_time("value").alias("log_time"),
         lp.log_payload("value").alias("payload"),
         "value",
     )
@@ -67,7 +67,7 @@ def _parse_all(lines: DataFrame) -> DataFrame:
     )
     fast = fields.withColumn("j", lp.parse_payload_tids("payload"))
     parsed_ok = (
-        F.col("j").isNotNull() & F.col("j._malformed").isNull()
+        lp.is_one_json_value("payload") & F.col("j").isNotNull() & F.col("j._malformed").isNull()
         & F.col("j.reqForm").isNotNull() & F.col("j.respTopics").isNotNull()
     )
     ids, clean = lp.clean_ids(F.col("j.respTopics.tid"))
@@ -89,7 +89,8 @@ def _parse_all(lines: DataFrame) -> DataFrame:
     # A payload the schema cannot read is either not JSON at all, or JSON whose
     # reqForm or respTopics has the wrong type; only the first is bad JSON.
     shaped = unified.withColumns({
-        "malformed": F.col("schema_failed") & F.try_parse_json("payload").isNull(),
+        "malformed": F.col("payload").isNotNull() & ~F.col("clean") & (
+            ~lp.is_one_json_value("payload") | (F.col("schema_failed") & F.try_parse_json("payload").isNull())),
         "form_text": F.when(F.col("schema_failed"), F.get_json_object("payload", "$.reqForm")),
         "topics_text": F.when(F.col("schema_failed"), F.get_json_object("payload", "$.respTopics")),
     })

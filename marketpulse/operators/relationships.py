@@ -18,8 +18,6 @@ DEFAULT_GIVERS = 1000
 DEFAULT_MAX_DEGREE = 1000
 DEFAULT_GROUP_SIZE = 20
 DEFAULT_RECOMMENDATIONS = 50
-# Givers are broadcast to the edges when at most this many are kept.
-MAX_BROADCAST_GIVERS = 100_000
 # Co-buyer pair rows one task of the user-group self-join should produce.
 PAIR_ROWS_PER_TASK = 2_000_000
 
@@ -36,7 +34,9 @@ def trade_orders(orders: DataFrame) -> DataFrame:
 def relationship_graph(orders: DataFrame) -> DataFrame:
     """Directed edges (u, v) with orders_between, intimacy and whether u bought from v.
 
-    Copies of an order count once (distinct ``order_id``).
+    Copies of an order count once (distinct ``order_id``).  Users' totals are
+    checkpointed and shuffled again on their own, so adaptive execution can
+    split the edges of a hot seller in the join.
     """
     trades = trade_orders(orders)
     directed = trades.select(
@@ -50,8 +50,8 @@ def relationship_graph(orders: DataFrame) -> DataFrame:
     ).select("order_id", "e.*")
     edges = directed.groupBy("u", "v").agg(
         F.count_distinct("order_id").alias("orders_between"), F.max("bought").alias("u_bought_from_v")
-    )
-    totals = edges.groupBy("u").agg(F.sum("orders_between").alias("total"))
+    ).checkpoint()
+    totals = edges.groupBy("u").agg(F.sum("orders_between").alias("total")).repartition("total", "u").checkpoint()
     return edges.join(totals, "u").select(
         F.col("u").alias("user_id"),
         F.col("v").alias("other_user_id"),
@@ -102,6 +102,7 @@ def user_groups(orders: DataFrame, max_degree: int = DEFAULT_MAX_DEGREE, k: int
         orders.where(F.col("user_id").isNotNull() & F.col("topic_user_id").isNotNull())
         .select(F.col("topic_user_id").alias("seller"), F.col("user_id").alias("buyer"))
         .distinct()
+        .checkpoint()
     )
     degree = pairs.groupBy("seller").agg(F.count(F.lit(1)).alias("degree"))
     small_sellers = degree.where(F.col("degree") <= max_degree)
@@ -135,18 +136,16 @@ def user_groups(orders: DataFrame, max_degree: int = DEFAULT_MAX_DEGREE, k: int
     )
 
 
-def rank_within(df: DataFrame, group: str, order: str, name: str, max_groups: int) -> DataFrame:
+def rank_within(df: DataFrame, group: str, order: str, name: str) -> DataFrame:
     """1-based rank of each row inside its group by a unique ``order`` column, without a per-group window.
 
     Rows get a gap-free global index in (group, order) order from a range-
     partitioned sort, which splits even a group holding a third of the rows
     over many tasks; a row's rank is its index minus its group's first
-    index.  The first-index table has one row per group and is broadcast
-    when there are at most ``max_groups`` groups.
+    index.
     """
     indexed = with_ordered_index(df, "_idx", [F.asc(group), F.asc(order)], tie_breakers=[group, order])
     firsts = indexed.groupBy(group).agg(F.min("_idx").alias("_first"))
-    firsts = F.broadcast(firsts) if max_groups <= MAX_BROADCAST_GIVERS else firsts
     return indexed.join(firsts, group).select(*df.columns, (F.col("_idx") - F.col("_first") + 1).alias(name))
 
 
@@ -167,16 +166,14 @@ def relationship_recommend(
     bounded by k per (user, giver) plus the user's own orders.
     """
     givers = giver_quality(graph, giver_k).select(F.col("user_id").cast("long").alias("g"), "quality")
-    small = giver_k <= MAX_BROADCAST_GIVERS
-    givers_b = F.broadcast(givers) if small else givers
 
     close = graph.where(F.col("intimacy") > 0).select(
         F.col("user_id").alias("u"), F.col("other_user_id").alias("g"), "intimacy"
     )
-    weights = close.join(givers_b, "g").select("u", "g", (F.col("intimacy") * F.col("quality")).alias("score"))
+    weights = close.join(givers, "g").select("u", "g", (F.col("intimacy") * F.col("quality")).alias("score"))
 
-    giver_topics = topics.select(F.col("user_id").alias("g"), "topic_id").join(givers_b, "g", "left_semi")
-    ranked = rank_within(giver_topics, "g", "topic_id", "r", giver_k)
+    giver_topics = topics.select(F.col("user_id").alias("g"), "topic_id").join(givers, "g", "left_semi")
+    ranked = rank_within(giver_topics, "g", "topic_id", "r")
 
     ordered = (
         orders.where(F.col("user_id").isNotNull() & F.col("topic_id").isNotNull())

@@ -88,7 +88,7 @@ def numeric_thresholds(requests: DataFrame) -> DataFrame:
     )
 
 
-def _missing(c: str):
+def is_missing(c: str):
     return F.col(c).isNull() | (F.col(c) == "")
 
 
@@ -103,32 +103,30 @@ def report_run_plan(requests: DataFrame) -> DataFrame:
     * ``active_ratio``: threshold defaults to 0.2; the month defaults to
       the request date's month and must parse when given.
 
-    Whatever the job, a given day must parse, a given month must parse and
-    a given threshold must be a plain decimal.  An invalid request has all
-    parameter columns null; columns a job does not use are null.
+    A given day or month that a job uses must parse, and a given threshold
+    must be a plain decimal; values that the job does not use are ignored.
+    An invalid request has all parameter columns null; columns a job does
+    not use are null.
     """
     r = timestamp_to_date("requested_at")
     start, end = parse_day("startday"), parse_day("endday")
-    start_missing, end_missing = _missing("startday"), _missing("endday")
+    start_missing, end_missing = is_missing("startday"), is_missing("endday")
     start_bad = ~start_missing & start.isNull()
     end_bad = ~end_missing & end.isNull()
-    thr_missing = _missing("threshold")
+    thr_missing = is_missing("threshold")
     thr_ok = thr_missing | is_plain_decimal("threshold")
-    month_missing = _missing("month")
+    month_missing = is_missing("month")
     month_first = parse_month_start("month")
     job = F.col("job")
 
-    # Rules for any given value, whichever job it comes with.
-    given_ok = ~start_bad & ~end_bad & thr_ok & (month_missing | month_first.isNotNull())
     click_default = start_missing & end_missing
     click_valid = click_default | (start.isNotNull() & end.isNotNull() & (start <= end))
     return_default = start_missing | end_missing
-    return_valid = return_default | (start.isNotNull() & end.isNotNull())
 
-    valid = given_ok & (
+    valid = (
         F.when(job == "click_rate", click_valid)
-        .when(job == "return_ratio", return_valid)
-        .when(job == "active_ratio", F.lit(True))
+        .when(job == "return_ratio", ~start_bad & ~end_bad & thr_ok)
+        .when(job == "active_ratio", thr_ok & (month_missing | month_first.isNotNull()))
         .otherwise(F.lit(False))
     )
     threshold = F.when(thr_missing, F.lit(None).cast("double")).otherwise(F.col("threshold").try_cast("double"))

@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +18,7 @@ from marketpulse import session as ss
 from marketpulse.operators import clicks, exposures as ex, views as vw
 from marketpulse.sources import sinks, versioned
 from marketpulse.sources.logs import read_daily_logs
-from marketpulse.sources.tables import read_table, spread_small_input
+from marketpulse.sources.tables import read_table
 
 CLICK_REPORT_SCHEMA = "day string, user_create_type string, launcher_click_ratio double, create_time bigint"
 EXPOSURE_SCHEMA = "user_id bigint, topic_id bigint, request_time bigint, log_day date"
@@ -33,7 +32,7 @@ def rank_lines(spark: SparkSession, root: str, start=None, end=None) -> DataFram
 
 def parse_input(spark: SparkSession, root: str, start=None, end=None, log_folder: str | None = None,
                 codecs: str | None = None) -> DataFrame:
-    """Log lines about to be parsed, spread over the cores when the scan is too narrow.
+    """Log lines about to be parsed.
 
     Lines come from the ``rank_log`` table, or, with ``log_folder``, from
     raw text day folders ``<log_folder>/<yyyy-MM-dd>`` (``codecs`` names
@@ -45,7 +44,7 @@ def parse_input(spark: SparkSession, root: str, start=None, end=None, log_folder
         lines = read_daily_logs(spark, log_folder, ss.as_day(start), ss.as_day(end), codecs)
     else:
         lines = rank_lines(spark, root, start, end)
-    return spread_small_input(lines)
+    return lines
 
 
 def log_window(spark: SparkSession, root: str) -> tuple[dt.date, dt.date]:
@@ -128,19 +127,15 @@ def exposure_extraction(spark: SparkSession, root: str, out: str | None = None)
 def log_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Split the log into exposures and quarantined lines, written side by side.
 
-    Lines are parsed once; the parsed relation is kept on local disk only
-    for the two writes (it is recomputed from the log if an executor is
-    lost).  Returns the quarantined lines with the reason each fails.
+    Lines are parsed once and written to the run folder, from where both
+    parts are taken.  Returns the quarantined lines with the reason each fails.
     """
     ss.use_utc(spark)
     out = out or ss.new_run_path(spark, "log-split")
-    parsed = ex.parse_lines(parse_input(spark, root)).persist(StorageLevel.DISK_ONLY)
-    try:
-        sinks.write_new_parquet(ex.exposures_from_parsed(parsed), f"{out}/exposures", partition_by=("log_day",))
-        bad = ex.quarantine_from_parsed(parsed).select("value", "reason", "log_day")
-        sinks.write_new_parquet(bad, f"{out}/quarantine", partition_by=("log_day",))
-    finally:
-        parsed.unpersist()
+    parsed = sinks.staged(spark, ex.parse_lines(parse_input(spark, root)), ss.new_run_path(spark, "parsed-lines"))
+    sinks.write_new_parquet(ex.exposures_from_parsed(parsed), f"{out}/exposures", partition_by=("log_day",))
+    bad = ex.quarantine_from_parsed(parsed).select("value", "reason", "log_day")
+    sinks.write_new_parquet(bad, f"{out}/quarantine", partition_by=("log_day",))
     return sinks.read_parquet(spark, f"{out}/quarantine", QUARANTINE_SCHEMA).select("value", "log_day", "reason")
 
 
@@ -237,22 +232,41 @@ def click_rate_report(spark: SparkSession, root: str, start=None, end=None, as_o
                       codecs: str | None = None) -> DataFrame:
     """Compute the daily click-rate report and append it to the report table.
 
-    Without days: the day before ``as_of`` when a clock is given, else every
-    day of the log.  The rows are staged in a run folder, appended from
-    there (a rerun appends again), and the staged rows are returned.
+    Without days it covers the day before ``as_of``, which defaults to the
+    midnight after the newest log day.  A rerun appends again.  Returns this
+    run's rows.
     """
     ss.use_utc(spark)
     _check_folder_mode(log_folder, start, end, as_of)
-    if start is None and end is None and as_of is not None:
-        clock = ss.to_utc_datetime(as_of)
-        start = end = clock.date() - dt.timedelta(days=1)
-    else:
-        start, end, clock = _window_and_clock(spark, root, start, end, as_of)
+    start, end, clock = _report_days(spark, root, start, end, as_of)
     rows = click_report(spark, root, start, end, clock, horizons, log_folder, codecs)
-    return sinks.stage_and_append(
-        spark, rows, CLICK_REPORT_SCHEMA, ss.new_run_path(spark, "click-report"),
-        report_table or ss.shared_path(spark, "reports", "click_rate"),
-    )
+    table = report_table or ss.shared_path(spark, "reports", "click_rate")
+    attempt = _publish_days(spark, rows, table, start, end, replace=False)
+    return sinks.read_parquet(spark, f"{table}/data/attempt={attempt}", CLICK_REPORT_SCHEMA)
+
+
+def _report_days(spark, root, start, end, as_of) -> tuple[dt.date, dt.date, dt.datetime]:
+    """The days of a report and its clock; without any day, the day before the clock."""
+    if start is None and end is None:
+        clock = ss.to_utc_datetime(as_of) if as_of is not None else ss.midnight_after(log_window(spark, root)[1])
+        yesterday = clock.date() - dt.timedelta(days=1)
+        return yesterday, yesterday, clock
+    return _window_and_clock(spark, root, start, end, as_of)
+
+
+def _publish_days(spark, rows: DataFrame, table: str, start: dt.date, end: dt.date, replace: bool) -> str:
+    """Write report rows as one attempt and commit it for every day of the range."""
+    attempt = versioned.new_attempt()
+    versioned.write_attempt(rows, table, attempt)
+    days = [(start + dt.timedelta(days=i)).isoformat() for i in range((end - start).days + 1)]
+    versioned.commit(spark, table, days, attempt, replace)
+    return attempt
+
+
+def click_rate_rows(spark: SparkSession, table: str) -> DataFrame:
+    """The rows that the click-rate report table holds."""
+    current = versioned.read_current(spark, table, "day", CLICK_REPORT_SCHEMA)
+    return current.select("day", "user_create_type", "launcher_click_ratio", "create_time")
 
 
 def click_rate_backfill(spark: SparkSession, root: str, start=None, end=None, as_of=None,
@@ -261,25 +275,19 @@ def click_rate_backfill(spark: SparkSession, root: str, start=None, end=None, as
                         codecs: str | None = None) -> DataFrame:
     """Recompute the report for [start, end] so each day ends with one current set of rows.
 
-    The days' new rows are written as a new attempt of the versioned report
-    table and then committed per day; older rows of those days stop being
-    current and rows of other days are untouched.  A run stopped before its
+    The days' new rows are written to the table of :func:`click_rate_report`
+    and then committed per day; older rows of those days stop being current
+    and rows of other days are untouched.  A run stopped before its
     commit leaves nothing visible, so rerunning is always safe.  Returns the
     table's current rows for the range.
     """
     ss.use_utc(spark)
     _check_folder_mode(log_folder, start, end, as_of)
     start, end, clock = _window_and_clock(spark, root, start, end, as_of)
-    table = report_table or ss.new_run_path(spark, "click-report-versions")
+    table = report_table or ss.shared_path(spark, "reports", "click_rate")
     rows = click_report(spark, root, start, end, clock, horizons, log_folder, codecs)
-    attempt = versioned.new_attempt()
-    versioned.write_attempt(rows, table, attempt)
-    days = [(start + dt.timedelta(days=i)).isoformat() for i in range((end - start).days + 1)]
-    versioned.commit(spark, table, days, attempt)
-    current = versioned.read_current(spark, table, "day", CLICK_REPORT_SCHEMA)
-    return current.where(F.col("day").between(start.isoformat(), end.isoformat())).select(
-        "day", "user_create_type", "launcher_click_ratio", "create_time"
-    )
+    _publish_days(spark, rows, table, start, end, replace=True)
+    return click_rate_rows(spark, table).where(F.col("day").between(start.isoformat(), end.isoformat()))
 
 
 def position_click_rates(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
+from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketpulse import session as ss
 from marketpulse.operators import requests as rq
+from marketpulse.plans import clicks, orders
 from marketpulse.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -48,45 +52,41 @@ def numeric_thresholds(spark: SparkSession, root: str) -> DataFrame:
     return rq.numeric_thresholds(_requests(spark, root))
 
 
-def report_run_plan(spark: SparkSession, root: str, launch: bool = False) -> DataFrame:
-    """Validated run parameters of every request, with defaults applied.
+def report_run_plan(spark: SparkSession, root: str, launch: bool = True) -> DataFrame:
+    """Resolve every request into validated run parameters and run the report of each valid one.
 
-    With ``launch`` the report of every valid request is run as well
-    (invalid requests are rejected before any report starts).
+    Invalid requests are rejected before any report starts.  Without
+    ``launch`` only the parameters are worked out.
     """
     plan = rq.report_run_plan(_requests(spark, root))
     if launch:
-        launch_runs(spark, root, plan)
+        launch_runs(spark, root)
     return plan
 
 
-def launch_runs(spark: SparkSession, root: str, plan: DataFrame | None = None,
-                max_concurrent: int = 4) -> dict[int, DataFrame]:
-    """Run the report of every valid request; invalid requests are rejected before any run starts.
+def launch_runs(spark: SparkSession, root: str, max_concurrent: int = 4) -> dict[int, DataFrame]:
+    """Run the report of every valid request as of the time it was made; returns each run's rows.
 
-    The plan is a small table (one row per request), so it is fetched to
-    the driver to schedule the report jobs.  Each report is a distributed
-    job; up to ``max_concurrent`` of them are submitted at once from driver
-    threads, so small reports share the cluster instead of queueing.
+    Requests are read one by one, and up to ``max_concurrent`` reports are
+    submitted at once, so small reports share the cluster instead of queueing.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    from marketpulse.plans import clicks, orders
-
-    plan = plan if plan is not None else report_run_plan(spark, root)
-    rows = plan.collect()
-    rejected = [r.request_id for r in rows if not r.valid]
-    if rejected:
-        log.warning("rejected requests: %s", rejected)
-
-    def run(r):
+    received = _requests(spark, root)
+    plan = rq.report_run_plan(received)
+    log.warning("rejected requests: %d", plan.where(~F.col("valid")).count())
+    given = received.select("request_id", "requested_at", (rq.is_missing("startday") | rq.is_missing("endday")).alias("no_days"))
+
+    def run(r) -> DataFrame:
+        clock = dt.datetime.fromtimestamp(r.clock, dt.timezone.utc)
+        days = (None, None) if r.no_days else (r.start_day, r.end_day)
         if r.job == "click_rate":
-            return clicks.click_rate_report(spark, root, r.start_day, r.end_day)
+            return clicks.click_rate_report(spark, root, *days, as_of=clock)
         if r.job == "return_ratio":
-            return orders.repeat_buyer_report(spark, root, r.threshold, r.start_day, r.end_day)
-        return orders.activity_decline_report(spark, root, r.month_start, r.threshold)
-
-    valid = [r for r in rows if r.valid and r.job in ("click_rate", "return_ratio", "active_ratio")]
-    with ThreadPoolExecutor(max_workers=max(1, max_concurrent)) as pool:
-        futures = {r.request_id: pool.submit(run, r) for r in valid}
-        return {request_id: f.result() for request_id, f in futures.items()}
+            return orders.repeat_buyer_report(spark, root, r.threshold, *days, as_of=clock)
+        return orders.activity_decline_report(spark, root, r.month_start, r.threshold, as_of=clock)
+
+    due = plan.where("valid").join(given, "request_id").withColumn("clock", F.unix_timestamp("requested_at"))
+    runs: dict[int, Future] = {}
+    with ThreadPoolExecutor(max_workers=max_concurrent) as pool:
+        for r in due.toLocalIterator():
+            runs[r.request_id] = pool.submit(run, r)
+    return {request_id: run.result() for request_id, run in runs.items()}

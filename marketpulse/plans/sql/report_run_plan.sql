@@ -18,12 +18,10 @@ WITH p AS (
     FROM run_requests
 ), v AS (
     SELECT *,
-        (s_missing OR s IS NOT NULL) AND (e_missing OR e IS NOT NULL) AND (t_missing OR t_ok)
-        AND (m_missing OR m IS NOT NULL)
-        AND CASE job
+        CASE job
             WHEN 'click_rate' THEN (s_missing AND e_missing) OR (s IS NOT NULL AND e IS NOT NULL AND s <= e)
-            WHEN 'return_ratio' THEN s_missing OR e_missing OR (s IS NOT NULL AND e IS NOT NULL)
-            WHEN 'active_ratio' THEN true
+            WHEN 'return_ratio' THEN (s_missing OR s IS NOT NULL) AND (e_missing OR e IS NOT NULL) AND (t_missing OR t_ok)
+            WHEN 'active_ratio' THEN (t_missing OR t_ok) AND (m_missing OR m IS NOT NULL)
             ELSE false END AS valid
     FROM p
 )

@@ -10,7 +10,6 @@ checkpoint without loss or repeats.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketpulse import session as ss
@@ -63,16 +62,10 @@ def merge_orders(spark: SparkSession, batch: DataFrame, table: str) -> None:
 
 
 def orders_snapshot(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """Merge every order partition into the deduplicated order table, then merge the newest day again.
-
-    The second merge shows the table is unchanged by a repeated partition.
-    """
+    """Merge every order partition into the deduplicated order table."""
     ss.use_utc(spark)
     table = table or f"{ss.new_run_path(spark, 'orders-snapshot')}/table"
-    orders = read_table(spark, root, "user_orders")
-    merge_orders(spark, orders, table)
-    newest = orders.agg(F.max("day")).first()[0]
-    merge_orders(spark, orders.where(F.col("day") == F.lit(newest)), table)
+    merge_orders(spark, read_table(spark, root, "user_orders"), table)
     return spark.read.schema(ORDER_SCHEMA).parquet(table).select(*ORDER_COLUMNS)
 
 

@@ -50,6 +50,12 @@ def write_new_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()
     writer.parquet(path)
 
 
+def staged(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a new folder and read them back, so later steps share them and joins can split hot keys."""
+    rows.write.mode("errorifexists").parquet(path)
+    return read_parquet(spark, path, rows.schema)
+
+
 def stage_and_append(spark: SparkSession, rows: DataFrame, schema: str, stage: str, table: str) -> DataFrame:
     """Write report rows once to a new staging folder, append them to the report table, return them.
 

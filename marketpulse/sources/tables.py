@@ -56,18 +56,3 @@ def read_table_days(
     if end is not None:
         df = df.where(F.col(day_column) <= bound(end))
     return df
-
-
-def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster's cores.
-
-    A table stored as one large row group is read by a single task; when
-    the rows then go through costly per-row work (such as log parsing) a
-    repartition spreads that work.  A large table already has at least as
-    many splits as cores, and then nothing changes: no extra shuffle.
-    """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

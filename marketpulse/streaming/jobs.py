@@ -17,13 +17,15 @@ run); ``False`` keeps the query running and returns it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketpulse.functions.calendar import day_int_to_date, timestamp_to_date
 from marketpulse.operators import clicks, exposures as ex, views as vw
-from marketpulse.sources import upserts, versioned
+from marketpulse.sources import sinks, upserts, versioned
 from marketpulse.sources.paths import is_file
 
 EXPOSURE_SCHEMA = "user_id bigint, topic_id bigint, request_time bigint, log_day date"
@@ -106,7 +108,7 @@ def action_count_stream(spark: SparkSession, source: str, store: str, checkpoint
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upserts.merge_new_keys(spark, batch, store, "action_id", "day")
+        upserts.merge_new_keys(spark, batch, store, "action_id", "day", actions.schema)
 
     writer = actions.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _run(writer, trigger_once)
@@ -157,24 +159,21 @@ def click_rate_stream(spark: SparkSession, log_source: str, event_source: str, u
     exposure_store, view_store, result = f"{folder}/exposures", f"{folder}/views", f"{folder}/components"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            lines = batch.where(F.col("kind") == "line").select("value", "log_day")
-            events = batch.where(F.col("kind") == "event").select("distinct_id", "event", "day", "properties")
-            attempt = versioned.new_attempt()
-            key = F.lit(str(batch_id)).alias("batch")
-            versioned.write_attempt(ex.extract_exposures(lines).select("*", key), exposure_store, attempt,
-                                    partition_by=("log_day",))
-            versioned.write_attempt(vw.view_events(events).select("*", key), view_store, attempt,
-                                    partition_by=("day",))
-            versioned.commit(spark, exposure_store, [str(batch_id)], attempt)
-            versioned.commit(spark, view_store, [str(batch_id)], attempt)
-            touched = sorted(
-                {r[0] for r in lines.select("log_day").distinct().collect() if r[0] is not None}
-                | {r[0] for r in events.select(day_int_to_date("day")).distinct().collect() if r[0] is not None}
-            )
-        finally:
-            batch.unpersist()
+        batch = sinks.staged(spark, batch, f"{folder}/batches/{batch_id}-{uuid.uuid4().hex}")
+        lines = batch.where(F.col("kind") == "line").select("value", "log_day")
+        events = batch.where(F.col("kind") == "event").select("distinct_id", "event", "day", "properties")
+        attempt = versioned.new_attempt()
+        key = F.lit(str(batch_id)).alias("batch")
+        versioned.write_attempt(ex.extract_exposures(lines).select("*", key), exposure_store, attempt,
+                                partition_by=("log_day",))
+        versioned.write_attempt(vw.view_events(events).select("*", key), view_store, attempt,
+                                partition_by=("day",))
+        versioned.commit(spark, exposure_store, [str(batch_id)], attempt)
+        versioned.commit(spark, view_store, [str(batch_id)], attempt)
+        touched = sorted(
+            {r[0] for r in lines.select("log_day").distinct().collect() if r[0] is not None}
+            | {r[0] for r in events.select(day_int_to_date("day")).distinct().collect() if r[0] is not None}
+        )
         if not touched:
             return
         exposures = versioned.read_current(spark, exposure_store, "batch", EXPOSURE_SCHEMA + ", batch string")

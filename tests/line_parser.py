@@ -1,54 +1,66 @@
-"""A plain-Python parser of ranking-log lines, used to check the Spark parser row by row."""
-import json, re, datetime as dt, calendar
+"""A plain-Python parser of ranking-log lines, written apart from the Spark parser that it checks."""
+
+import calendar
+import datetime as dt
+import json
+
 MARK = "query index recommend topic time detail"
-TRE = re.compile(r"(20[0-3][0-9]-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01]) ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])")
-PRE = re.compile(r"(\{.*\})")
-INT = re.compile(r"^[+-]?[0-9]+$")
-def _int(v):
-    if v is None: return None
-    if isinstance(v, bool): return None
-    if isinstance(v, int): return v if -2**63 <= v < 2**63 else None
-    if isinstance(v, float): return None
-    if isinstance(v, str) and INT.match(v):
-        x = int(v)
-        return x if -2**63 <= x < 2**63 else None
+
+
+def first_stamp(value):
+    """Seconds of the first text shaped like a date and time; "bad" if it names no real moment."""
+    for i in range(len(value) - 18):
+        text = value[i : i + 19]
+        signs = text[4] + text[7] + text[10] + text[13] + text[16]
+        digits = text[:4] + text[5:7] + text[8:10] + text[11:13] + text[14:16] + text[17:]
+        if signs != "-- ::" or not (digits.isascii() and digits.isdigit()):
+            continue
+        year, month, day, hour, minute, second = int(text[:4]), *(int(text[j : j + 2]) for j in (5, 8, 11, 14, 17))
+        if not (2000 <= year < 2040 and 1 <= month <= 12 and 1 <= day <= 31 and hour < 24 and minute < 60 and second < 60):
+            continue
+        if day > calendar.monthrange(year, month)[1]:
+            return "bad"
+        return calendar.timegm((year, month, day, hour, minute, second))
     return None
+
+
+def integer(v):
+    """The long that a JSON value stands for, quoted or not."""
+    if isinstance(v, str):
+        digits = v[1:] if v[:1] in ("+", "-") else v
+        v = int(v) if digits.isascii() and digits.isdigit() else None
+    return v if type(v) is int and -(2**63) <= v < 2**63 else None
+
+
 def parse_line(value, log_day):
     """None for an unmarked line, else (reason or None, exposure rows)."""
-    if MARK not in value: return None
-    m = TRE.search(value)
-    if not m: return ("no_time", [])
+    if MARK not in value:
+        return None
+    seconds = first_stamp(value)
+    if seconds in (None, "bad"):
+        return "no_time", []
+    start, end = value.find("{"), value.rfind("}")
+    if start < 0 or end < start:
+        return "no_payload", []
     try:
-        t = dt.datetime.strptime(m.group(1), "%Y-%m-%d %H:%M:%S").replace(tzinfo=dt.timezone.utc)
+        payload = json.loads(value[start : end + 1])
     except ValueError:
-        return ("no_time", [])
-    ts = int(t.timestamp())
-    p = PRE.search(value)
-    if not p: return ("no_payload", [])
-    try:
-        obj, _ = json.JSONDecoder().raw_decode(p.group(1))
-    except Exception:
-        return ("bad_json", [])
-    if not isinstance(obj, dict): return ("bad_json", [])
-    form = obj.get("reqForm")
-    if not isinstance(form, dict): return ("no_form", [])
-    tops = obj.get("respTopics")
-    if not isinstance(tops, list): return ("no_topics", [])
-    if "userId" in form:
-        u = _int(form["userId"])
-        if u is None: return ("bad_user", [])
-    else:
-        u = 0
-    lo = calendar.timegm(log_day.timetuple())
-    if not (lo < ts < lo + 86400): return ("out_of_day", [])
+        return "bad_json", []
+    form, topics = payload.get("reqForm"), payload.get("respTopics")
+    if not isinstance(form, dict):
+        return "no_form", []
+    if not isinstance(topics, list):
+        return "no_topics", []
+    user = integer(form.get("userId", 0))
+    if user is None:
+        return "bad_user", []
+    midnight = calendar.timegm(dt.datetime(log_day.year, log_day.month, log_day.day).timetuple())
+    if not midnight < seconds < midnight + 86400:
+        return "out_of_day", []
     rows = []
-    for el in tops:
-        if not isinstance(el, dict): break
-        if "tid" in el:
-            tv = _int(el["tid"])
-            if tv is None: break
-        else:
-            tv = 0
-        rows.append((log_day, u, tv, ts))
-    if not rows: return ("empty", [])
-    return (None, rows)
+    for topic in topics:
+        topic = integer(topic.get("tid", 0)) if isinstance(topic, dict) else None
+        if topic is None:
+            break
+        rows.append((log_day, user, topic, seconds))
+    return (None, rows) if rows else ("empty", [])

@@ -169,7 +169,12 @@ def test_report_job_appends_and_backfill_replaces(spark, data_dir, tmp_path):
     a = jobs.click_rate_report(spark, folder, "2026-10-05", "2026-10-06", as_of="2026-10-07", report_table=table)
     assert a.count() == 8
     jobs.click_rate_report(spark, folder, "2026-10-05", "2026-10-06", as_of="2026-10-07", report_table=table)
-    assert spark.read.parquet(table).count() == 16
+    assert jobs.click_rate_rows(spark, table).count() == 16
+    day = jobs.click_rate_report(spark, folder, as_of="2026-10-08", report_table=table).collect()
+    assert {r.day for r in day} == {"2026-10-07"} and len(day) == 4
+    jobs.click_rate_backfill(spark, folder, "2026-10-05", "2026-10-07", as_of=500, report_table=table)
+    rows = collections.Counter((r.day, r.create_time) for r in jobs.click_rate_rows(spark, table).collect())
+    assert rows == {(f"2026-10-0{d}", 500): 4 for d in (5, 6, 7)}
     versions = str(tmp_path / "versions")
     first = jobs.click_rate_backfill(spark, folder, "2026-10-05", "2026-10-07", as_of=1000, report_table=versions)
     second = jobs.click_rate_backfill(spark, folder, "2026-10-06", "2026-10-06", as_of=2000, report_table=versions)

@@ -43,12 +43,9 @@ def test_day_helpers(spark):
         cal.shift_day("d", 7, "yyyyMMdd").alias("b"),
         cal.relative_day(F.lit(dt.datetime(2018, 6, 20, 23, 0, tzinfo=dt.timezone.utc)), -1).alias("c"),
         cal.merge_date_time(F.lit("2018-06-20"), "t").alias("m"),
-        cal.access_date_pair(F.lit("05/Jun/2018:10:11:12 +0800")).alias("p"),
-        cal.access_date_pair(F.lit("05/JUN/2018:10:11:12")).alias("q"),
         cal.epoch_millis(F.lit("2018-06-13"), "yyyy-MM-dd").alias("ms"),
     ).first()
     assert (r.a, r.b, r.c, r.m) == ("2018-06-13", "20180627", "2018-06-19", "2018-06-20 10:11:12")
-    assert r.p == ["2018-06-05", "2018-06-05 10:11:12 +0800"] and r.q == ["", ""]
     assert r.ms == 1528848000000
 
 
@@ -132,3 +129,28 @@ def test_concurrent_appends_to_one_table(spark, tmp_path):
     back = spark.read.parquet(table)
     assert len(set(ids)) == 6 and back.count() == 300
     assert back.select("append").distinct().count() == 6
+
+
+def test_concurrent_commits_keep_every_key(spark, tmp_path):
+    from concurrent.futures import ThreadPoolExecutor
+
+    table, schema = str(tmp_path / "t"), "k string, v long"
+
+    def run(i):
+        attempt = versioned.new_attempt()
+        versioned.write_attempt(spark.createDataFrame([(f"k{i}", i)], schema), table, attempt)
+        versioned.commit(spark, table, [f"k{i}"], attempt)
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(run, range(24)))
+    assert {r.k: r.v for r in versioned.read_current(spark, table, "k", schema).collect()} == {f"k{i}": i for i in range(24)}
+
+
+def test_added_rows_stay_until_replaced(spark, tmp_path):
+    table, schema = str(tmp_path / "t"), "k string, v long"
+    for v, replace in ((1, False), (2, False), (3, True), (4, False)):
+        attempt = versioned.new_attempt()
+        versioned.write_attempt(spark.createDataFrame([("x", v)], schema), table, attempt)
+        versioned.commit(spark, table, ["x"], attempt, replace)
+        rows = sorted(r.v for r in versioned.read_current(spark, table, "k", schema).collect())
+        assert rows == {1: [1], 2: [1, 2], 3: [3], 4: [3, 4]}[v]
