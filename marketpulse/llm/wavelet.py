@@ -42,7 +42,7 @@ class WaveletMatrix:
             bits = (values >> plane & 1).astype(bool)
             planes.append(np.packbits(bits, bitorder="little").tobytes())
             ones.append(int(np.count_nonzero(bits)))
-            values = np.concatenate((values[~bits], values[bits]))
+            values = np.concatenate((np.compress(~bits, values), np.compress(bits, values)))
         return cls(len(ids), ones, planes)
 
     def decode(self) -> np.ndarray:
@@ -51,8 +51,8 @@ class WaveletMatrix:
         for height, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
             bits = np.unpackbits(np.frombuffer(plane, np.uint8), count=self.n_tokens, bitorder="little").astype(bool)
             above = np.empty_like(values)
-            above[~bits] = values[:zeros]
-            above[bits] = values[zeros:] | (1 << height)
+            above[np.flatnonzero(~bits)] = values[:zeros]
+            above[np.flatnonzero(bits)] = values[zeros:] | (1 << height)
             values = above
         return values
 
