@@ -59,10 +59,6 @@ def new_run_path(spark: SparkSession, name: str) -> str:
     return shared_path(spark, "runs", f"{name}-{uuid.uuid4().hex}")
 
 
-
-
-
-
 def midnight_after(day: dt.date) -> dt.datetime:
     """UTC midnight that ends ``day``: the clock of a run made once the day's data landed."""
     nxt = day + dt.timedelta(days=1)
@@ -85,8 +81,6 @@ def to_utc_datetime(value) -> dt.datetime:
     raise TypeError(f"cannot read {value!r} as a point in time")
 
 
-
-
 def as_day(value) -> dt.date | None:
     """A day given as a date, a datetime, or text in yyyy-MM-dd, yyyy/MM/dd or yyyyMMdd."""
     if value is None:

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -143,12 +143,12 @@ def click_rate_stream(spark: SparkSession, log_source: str, event_source: str, u
                       trigger_once: bool = True) -> StreamingQuery:
     """Keep per-day click-rate counts current as log lines and app events arrive.
 
-    Each batch appends its exposures and views to stores keyed by batch id
-    (a replayed batch commits a newer attempt that replaces its earlier
-    one), then recomputes the components of every day the batch touched
-    from the stores and commits them as the current rows of those days.
-    Stores and results are partitioned by day, so the recomputation reads
-    only the touched days.  Late lines of an old folder day simply touch
+    Each batch appends its exposures and views to stores keyed by day and
+    batch id (a replayed batch commits a newer attempt that replaces its
+    earlier one), then recomputes the components of every day the batch
+    touched from the stores and commits them as the current rows of those
+    days.  The recomputation opens only what batches of the touched days
+    wrote.  Late lines of an old folder day simply touch
     that day again.  ``users`` is a DataFrame or a function returning one;
     a function is called for every batch, so accounts registered while the
     stream runs are seen.
@@ -162,22 +162,27 @@ def click_rate_stream(spark: SparkSession, log_source: str, event_source: str, u
         batch = sinks.staged(spark, batch, f"{folder}/batches/{batch_id}-{uuid.uuid4().hex}")
         lines = batch.where(F.col("kind") == "line").select("value", "log_day")
         events = batch.where(F.col("kind") == "event").select("distinct_id", "event", "day", "properties")
-        attempt = versioned.new_attempt()
-        key = F.lit(str(batch_id)).alias("batch")
-        versioned.write_attempt(ex.extract_exposures(lines).select("*", key), exposure_store, attempt,
-                                partition_by=("log_day",))
-        versioned.write_attempt(vw.view_events(events).select("*", key), view_store, attempt,
-                                partition_by=("day",))
-        versioned.commit(spark, exposure_store, [str(batch_id)], attempt)
-        versioned.commit(spark, view_store, [str(batch_id)], attempt)
         touched = sorted(
             {r[0] for r in lines.select("log_day").distinct().collect() if r[0] is not None}
             | {r[0] for r in events.select(day_int_to_date("day")).distinct().collect() if r[0] is not None}
         )
         if not touched:
             return
-        exposures = versioned.read_current(spark, exposure_store, "batch", EXPOSURE_SCHEMA + ", batch string")
-        views = versioned.read_current(spark, view_store, "batch", VIEW_SCHEMA + ", batch string")
+        attempt = versioned.new_attempt()
+
+        def part(day: str) -> Column:
+            return F.concat_ws(" ", F.col(day).cast("string"), F.lit(str(batch_id))).alias("part")
+
+        versioned.write_attempt(ex.extract_exposures(lines).select("*", part("log_day")), exposure_store, attempt,
+                                partition_by=("log_day",))
+        versioned.write_attempt(vw.view_events(events).select("*", part("day")), view_store, attempt,
+                                partition_by=("day",))
+        parts = [f"{day.isoformat()} {batch_id}" for day in touched]
+        versioned.commit(spark, exposure_store, parts, attempt)
+        versioned.commit(spark, view_store, parts, attempt)
+        of_days = F.substring_index("key", " ", 1).isin([day.isoformat() for day in touched])
+        exposures = versioned.read_matching(spark, exposure_store, "part", EXPOSURE_SCHEMA + ", part string", of_days)
+        views = versioned.read_matching(spark, view_store, "part", VIEW_SCHEMA + ", part string", of_days)
         days = F.col("day").isin(touched)
         accounts = users() if callable(users) else users
         comps = clicks.click_components(
