@@ -55,9 +55,12 @@ def without_recurring_lines(
     """
     docs = docs.drop("n_lines", "n_dropped_lines")
     lines = F.split(text_column, LINE_END)
-    keyed = docs.where(F.col(id_column).isNotNull()).select(
-        F.col(id_column).alias("id"), F.xxhash64(text_column).alias("version"),
-        F.transform(lines, lambda line: template_keys(line, leading_words, stretches, min_words)).alias("keys"),
+    keyed = saved(
+        docs.where(F.col(id_column).isNotNull()).select(
+            F.col(id_column).alias("id"), F.xxhash64(text_column).alias("version"),
+            F.transform(lines, lambda line: template_keys(line, leading_words, stretches, min_words)).alias("keys"),
+        ),
+        "line-keys",
     )
     recurring = saved(
         keyed.select("id", F.explode(F.array_distinct(F.flatten("keys"))).alias("key"))
