@@ -69,8 +69,9 @@ def without_recurring_lines(
         "line-templates",
     )
     places = keyed.select("id", "version", F.posexplode("keys").alias("line", "some")).select("id", "version", "line", F.explode("some").alias("key"))
+    # Recurring templates grow with the corpus, so they are never sent whole to every executor.
     dropped = (
-        places.join(recurring, "key").where("id != first")
+        places.join(recurring.hint("merge"), "key").where("id != first")
         .groupBy("id", "version").agg(F.collect_set("line").alias("_dropped"))
     )
     left = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("_dropped", i)), LINE_END)
