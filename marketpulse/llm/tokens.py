@@ -49,18 +49,22 @@ class TextEncoder:
 
     Words are encoded on their own only where the tokenizer's settings make
     that exact (byte-level, without normalisation or prefix blank); other
-    tokenizers get whole texts.  Strings of special tokens are ordinary text.
+    tokenizers get whole texts.  Where a text holds the string of an added
+    token, such as an end mark, it gets that token's id, as from the library.
     """
 
     def __init__(self, path: str, remembered: int = 300_000):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         settings = json.loads(Path(path).read_text(encoding="utf-8"))
         split = settings.get("pre_tokenizer") or {}
+        added = settings.get("added_tokens") or []
         self.by_words = (
             split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
-            and not settings.get("normalizer")
+            and not settings.get("normalizer") and not any(t[k] for t in added for k in ("single_word", "lstrip", "rstrip"))
         )
+        # Of added tokens that begin at the same place, the longest counts.
+        strings = sorted((t["content"] for t in added), key=len, reverse=True)
+        self.added = re.compile(f"({'|'.join(map(re.escape, strings))})") if strings else None
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
 
@@ -87,11 +91,18 @@ class TextEncoder:
             known[chunk] = ids + signs[sign]
         known.update(zip(others, self._encode(others)))
 
+    def _chunks(self, text: str) -> list[str]:
+        """Added tokens in the text, and the chunks of what lies between them."""
+        parts = self.added.split(text) if self.added else [text]
+        if len(parts) == 1:
+            return chunks_of(text)
+        return [chunk for i, part in enumerate(parts) for chunk in ([part] if i % 2 else chunks_of(part))]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text; an empty text has none."""
         if not self.by_words:
             return self._encode(texts)
-        parted = [chunks_of(text) for text in texts]
+        parted = [self._chunks(text) for text in texts]
         chunks = set(chain.from_iterable(parted))
         if len(self.known) > self.remembered:  # go on with the words of these texts
             self.known = {c: self.known[c] for c in chunks.intersection(self.known)}

@@ -14,15 +14,12 @@ from marketpulse.llm.tokens import TextEncoder
 
 
 def plain_ids(tokenizer, text):
-    plain = Tokenizer.from_file(tokenizer)
-    plain.encode_special_tokens = True
-    return plain.encode(text, add_special_tokens=False).ids
+    return Tokenizer.from_file(tokenizer).encode(text, add_special_tokens=False).ids
 
 
 def test_remembered_words_give_the_ids_of_whole_texts(tokenizer, corpus):
     encoder = TextEncoder(tokenizer, remembered=300)
     plain = Tokenizer.from_file(tokenizer)
-    plain.encode_special_tokens = True
     texts = [t or "" for _, t, *_ in corpus]
     rng = random.Random(1)
     signs = list(" \n\t\r\x0b\x1c\x1f\x85\xa0  'sdtlvermé1٣½!?.,日🙂́") + ["'re", "  ", " \n", "<|endoftext|>"]
@@ -34,6 +31,13 @@ def test_remembered_words_give_the_ids_of_whole_texts(tokenizer, corpus):
         assert [np.frombuffer(b, "<u4").tolist() for b in encoder.encode(some)] == expected
 
 
+def test_strings_of_added_tokens_get_their_ids(tokenizer):
+    ids = TextEncoder(tokenizer).encode(["one <|endoftext|> two", "<|endoftext|><|endoftext|>\n a<|endoftext|", ""])
+    assert np.frombuffer(ids[0], "<u4").tolist() == [505, 220, 50256, 734]
+    assert np.frombuffer(ids[1], "<u4").tolist() == plain_ids(tokenizer, "<|endoftext|><|endoftext|>\n a<|endoftext|")
+    assert ids[2] == b""
+
+
 def test_other_tokenizers_read_whole_texts(tokenizer):
     words = tokenizer.replace("byte_bpe_50k", "word_bpe_49k")
     text = "Some Words, and  more\n words"
