@@ -4,8 +4,10 @@ Lines go down a tree of fixed depth: first by their number of words, then
 by their leading words.  What follows is parted into a few stretches, and a
 template leaves one of them open, besides every word with a digit.  Lines
 that agree in all the rest follow the same template, such as notices with a
-name, a date or a count that changes.  A template found in many documents
-is boilerplate: only the first of them keeps its lines.
+name, a date or a count that changes.  Only the first document with a
+recurring template keeps its lines.  Where many words agree, the second
+document already repeats the first; where few do, lines may agree by chance,
+and only a template found in more documents is boilerplate.
 
 All of it is built-in DataFrame functions.
 """
@@ -20,20 +22,28 @@ from marketpulse.llm.batches import saved
 LINE_END = "\n"
 
 
-def template_keys(line: Column, leading_words: int, stretches: int, min_words: int) -> Column:
-    """One key for each template the line follows; none for lines of fewer than ``min_words`` words."""
+def template_keys(line: Column, leading_words: int, stretches: int, min_words: int, telling_words: int) -> Column:
+    """One key for each template the line follows; none for lines of fewer than ``min_words`` words.
+
+    Keys are odd where the template fixes ``telling_words`` words or more; words with digits do not count.
+    """
     plain = F.when(line.rlike("[0-9]"), F.regexp_replace(line, "[^ \t]*[0-9][^ \t]*", "0")).otherwise(line)
 
     def keys(words: Column) -> Column:
         count = F.size(words)
         length = F.ceil((count - leading_words) / stretches).cast("int")
-        parts = F.array(*(F.hash(F.slice(words, 1 + leading_words + i * length, length)) for i in range(stretches)))
+        leading = F.slice(words, 1, leading_words)
+        slices = [F.slice(words, 1 + leading_words + i * length, length) for i in range(stretches)]
+        parts = F.array(*(F.hash(s) for s in slices), *(F.size(F.array_remove(s, "0")) for s in [*slices, leading]))
 
         def from_parts(parts: Column) -> Column:
-            return F.array(*(
-                F.xxhash64(count, F.slice(words, 1, leading_words), F.lit(open_at), *(parts[i] for i in range(stretches) if i != open_at))
-                for open_at in range(stretches)
-            ))
+            def key(open_at: int) -> Column:
+                fixed = [i for i in range(stretches) if i != open_at]
+                told = sum((parts[stretches + i] for i in fixed), parts[2 * stretches])
+                name = F.xxhash64(count, leading, F.lit(open_at), *(parts[i] for i in fixed))
+                return F.shiftleft(name, 1).bitwiseOR((told >= telling_words).cast("long"))
+
+            return F.array(*(key(open_at) for open_at in range(stretches)))
 
         return F.when(count >= min_words, F.transform(F.array(parts), from_parts)[0]).otherwise(F.array().cast("array<long>"))
 
@@ -41,10 +51,13 @@ def template_keys(line: Column, leading_words: int, stretches: int, min_words: i
 
 
 def without_recurring_lines(
-    docs: DataFrame, *, min_documents: int = 5, min_words: int = 4, leading_words: int = 2, stretches: int = 4,
-    id_column: str = "doc_id", text_column: str = "text",
+    docs: DataFrame, *, min_documents: int = 5, min_words: int = 4, telling_words: int = 10, leading_words: int = 2,
+    stretches: int = 4, id_column: str = "doc_id", text_column: str = "text",
 ) -> DataFrame:
-    """Drop lines whose template recurs in ``min_documents`` documents or more, but for the first document.
+    """Drop lines whose template recurs in other documents, but for the first document.
+
+    Two documents are enough for templates that fix ``telling_words`` words or
+    more (without digits); others must recur in ``min_documents`` documents.
 
     Returns the input's columns with the shortened text, plus ``n_lines`` and
     ``n_dropped_lines`` (int); input columns of those names are replaced.  The
@@ -58,14 +71,15 @@ def without_recurring_lines(
     keyed = saved(
         docs.where(F.col(id_column).isNotNull()).select(
             F.col(id_column).alias("id"), F.xxhash64(text_column).alias("version"),
-            F.transform(lines, lambda line: template_keys(line, leading_words, stretches, min_words)).alias("keys"),
+            F.transform(lines, lambda line: template_keys(line, leading_words, stretches, min_words, telling_words)).alias("keys"),
         ),
         "line-keys",
     )
+    enough = F.when(F.col("key").bitwiseAND(F.lit(1)) == 1, 2).otherwise(min_documents)
     recurring = saved(
         keyed.select("id", F.explode(F.array_distinct(F.flatten("keys"))).alias("key"))
         .groupBy("key").agg(F.count(F.lit(1)).alias("documents"), F.min("id").alias("first"))
-        .where(F.col("documents") >= min_documents).select("key", "first"),
+        .where(F.col("documents") >= enough).select("key", "first"),
         "line-templates",
     )
     places = keyed.select("id", "version", F.posexplode("keys").alias("line", "some")).select("id", "version", "line", F.explode("some").alias("key"))

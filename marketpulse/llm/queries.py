@@ -109,7 +109,7 @@ def line_quality_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every document without the lines whose template recurs in five documents or more."""
+    """Every document without the lines whose template recurs: long ones in two documents, short ones in five."""
     return without_recurring_lines(texts(spark, root))
 
 

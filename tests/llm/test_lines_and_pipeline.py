@@ -17,6 +17,21 @@ def test_recurring_templates_go_but_for_the_first(spark):
     assert without_recurring_lines(docs.limit(0)).count() == 0
 
 
+def test_long_lines_go_from_the_second_document_on(spark):
+    long = "The parcel office at the old harbour opens for visitors every morning except on public holidays"
+    short, numbers = "Opens again next week", " ".join(map(str, range(10, 40)))
+    rows = [(1, f"{long}\n{short}\n{numbers}\nfirst"), (2, f"second\n{long}\n{short}\n{numbers.replace('1', '2')}"), (3, f"{long}\n{long}")]
+    found = {r.doc_id: r.text for r in without_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: rows[0][1], 2: rows[1][1].replace(f"{long}\n", ""), 3: ""}
+
+
+def test_documents_without_an_id_pass_the_near_duplicate_stage(spark):
+    rows = [(1, "a b c d e f g"), (2, "a b c d e f g"), (None, "a b c d e f g"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted([rows[0], *rows[2:]], key=repr)
+
+
 def test_held_out_labels_are_predicted(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     scored = queries.line_quality_scores(spark, root).where("held_out")
