@@ -10,7 +10,9 @@ and every paragraph of a component but the first is marked for removal.
 from __future__ import annotations
 
 import math
+from array import array
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -27,28 +29,29 @@ def bands_for(similarity: float, recall: float, rows: int) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity**rows))
 
 
-def shingle_hashes(words: list[bytes], size: int) -> np.ndarray:
-    """Distinct hashes of all runs of ``size`` words, sorted."""
-    joined = b" ".join(words)
-    ends = np.cumsum([len(w) + 1 for w in words]) - 1
-    starts = [0, *(ends[:-1] + 1).tolist()]
-    return np.unique(np.array([xxhash.xxh64_intdigest(joined[a:b]) for a, b in zip(starts, ends[size - 1 :].tolist())], np.uint64))
-
-
-def band_keys(shingles: np.ndarray, factors: np.ndarray, rows: int) -> np.ndarray:
-    """One hash for each band of MinHash values."""
-    least = np.full(len(factors), 2**64 - 1, np.uint64)
-    for i in range(0, len(shingles), 4096):
-        mixed = shingles[i : i + 4096, None] * factors
-        least = np.minimum(least, (mixed ^ mixed >> np.uint64(29)).min(0))
-    keys = np.zeros(len(factors) // rows, np.uint64)
-    for column in least.reshape(-1, rows).T:
-        keys = (keys ^ column) * np.uint64(0x9E3779B97F4A7C15)
+def shingle_hashes(words: list[bytes], size: int) -> list[int]:
+    """Hashes of all runs of ``size`` words, in order."""
+    joined, digest = b" ".join(words) + b" ", xxhash.xxh64_intdigest
+    ends = [*accumulate([len(w) + 1 for w in words])]
+    return [digest(joined[a:b]) for a, b in zip([0, *ends], ends[size - 1 :])]
+
+
+def band_keys(shingles: np.ndarray, starts: np.ndarray, factors: np.ndarray, rows: int) -> np.ndarray:
+    """One hash for each band of MinHash values, for paragraphs whose shingles begin at ``starts``."""
+    least = np.full((len(starts), len(factors)), 2**64 - 1, np.uint64)
+    for i in range(0, len(shingles), 1024):
+        mixed = shingles[i : i + 1024, None] * factors
+        mixed ^= mixed >> np.uint64(29)
+        own = slice(np.searchsorted(starts, i, "right") - 1, np.searchsorted(starts, i + len(mixed)))
+        least[own] = np.minimum(least[own], np.minimum.reduceat(mixed, np.maximum(starts[own] - i, 0)))
+    keys = np.zeros((len(starts), len(factors) // rows), np.uint64)
+    for row in range(rows):
+        keys = (keys ^ least[:, row::rows]) * np.uint64(0x9E3779B97F4A7C15)
         keys ^= keys >> np.uint64(31)
     return keys.view(np.int64)
 
 
-def long_paragraphs(text: bytes, min_words: int) -> Iterator[tuple[int, list[bytes]]]:
+def paragraphs_of(text: bytes, min_words: int) -> Iterator[tuple[int, list[bytes]]]:
     """Line numbers and lower-case words of lines with at least ``min_words`` words."""
     for number, line in enumerate(text.lower().split(b"\n")):
         words = line.split()
@@ -57,7 +60,7 @@ def long_paragraphs(text: bytes, min_words: int) -> Iterator[tuple[int, list[byt
 
 
 def repeated_paragraphs(
-    docs: DataFrame, *, similarity: float = 0.8, recall: float = 0.995, shingle_words: int = 5, min_words: int = 30,
+    docs: DataFrame, *, similarity: float = 0.8, recall: float = 0.995, shingle_words: int = 5, min_words: int | None = None,
     rows: int = 5, id_column: str = "doc_id", text_column: str = "text",
 ) -> DataFrame:
     """Find paragraphs (lines of ``min_words`` words or more) that nearly repeat an earlier one.
@@ -65,25 +68,28 @@ def repeated_paragraphs(
     Returns one row for each paragraph to remove: the id, ``paragraph`` (line
     number from 0), and ``first_id`` and ``first_paragraph``, the first
     paragraph of its component, which stays.  Case of ASCII letters and white
-    space do not matter.
+    space do not matter.  By default every paragraph with a full shingle takes
+    part (``shingle_words`` words).
 
     Null, empty and short texts have no such paragraphs.  Rows without an id
     are left out; repeated rows have equal places and do not mark each other.
     """
     docs = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    min_words = max(min_words or 0, shingle_words)
     bands = bands_for(similarity, recall, rows)
     factors = np.random.default_rng(11).integers(0, 2**63, bands * rows, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            ids, numbers, names, keys = [], [], [], []
+            ids, numbers, names, starts, shingles = [], [], [], [], array("Q")
             for doc_id, text in zip(batch.column("id").to_pylist(), utf8_texts(batch)):
-                for number, words in long_paragraphs(text, min_words):
+                for number, words in paragraphs_of(text, min_words):
                     ids.append(doc_id)
                     numbers.append(number)
                     names.append(xxhash.xxh64_intdigest(b" ".join(words)))
-                    keys.append(band_keys(shingle_hashes(words, shingle_words), factors, rows))
-            flat = pa.array(np.concatenate(keys) if keys else np.zeros(0, np.int64))
+                    starts.append(len(shingles))
+                    shingles.extend(shingle_hashes(words, shingle_words))
+            flat = pa.array(band_keys(np.array(shingles, np.uint64), np.array(starts, np.int64), factors, rows).ravel())
             yield pa.RecordBatch.from_arrays([
                 pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array(np.array(names, np.uint64).view(np.int64)),
                 pa.ListArray.from_arrays(pa.array(np.arange(len(ids) + 1, dtype=np.int32) * bands), flat),
@@ -107,7 +113,7 @@ def repeated_paragraphs(
         for batch in text_slices(batches):
             for wanted, text in zip(batch.column("wanted").to_pylist(), utf8_texts(batch)):
                 wanted = {w["paragraph"]: w["name"] for w in wanted}
-                found = [(wanted[n], shingle_hashes(words, shingle_words).view(np.int64)) for n, words in long_paragraphs(text, min_words) if n in wanted]
+                found = [(wanted[n], np.unique(np.array(shingle_hashes(words, shingle_words), np.uint64)).view(np.int64)) for n, words in paragraphs_of(text, min_words) if n in wanted]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([n for n, _ in found], pa.int64()), pa.array([s for _, s in found], pa.list_(pa.int64()))], names=["name", "shingles"]
                 )

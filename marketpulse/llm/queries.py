@@ -124,5 +124,5 @@ def passages_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_long_paragraphs(spark: SparkSession, root: str) -> DataFrame:
-    """Paragraphs of 30 words or more that nearly repeat an earlier paragraph of the corpus."""
+    """Paragraphs of five words or more that nearly repeat an earlier paragraph of the corpus."""
     return repeated_paragraphs(texts(spark, root))

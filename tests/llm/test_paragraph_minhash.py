@@ -6,8 +6,8 @@ from marketpulse.llm import queries
 from marketpulse.llm.paragraph_minhash import bands_for, repeated_paragraphs
 
 
-def plain_groups(texts, min_words=30):
-    """The first paragraph that links of at least 0.8 reach, for every long paragraph."""
+def plain_groups(texts, min_words=5):
+    """The first paragraph that links of at least 0.8 reach, for every paragraph with a full shingle."""
     rows = []
     for doc_id, text in sorted((d, t or "") for d, t in texts):
         for n, line in enumerate(text.encode().lower().split(b"\n")):
@@ -45,6 +45,12 @@ def test_edited_copies_are_found(spark):
     assert len(found) == len(expected) > 40
 
 
+def test_short_paragraphs_take_part(spark):
+    rows = [(1, "one line of five words\ntoo short a line"), (2, "too short a line\nOne line of  five words")]
+    found = repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [tuple(r) for r in found] == [(2, 1, 1, 0)]
+
+
 def test_bands_reach_the_recall():
     bands = bands_for(0.8, 0.995, 5)
     assert 1 - (1 - 0.8**5) ** bands >= 0.995 > 1 - (1 - 0.8**5) ** (bands - 1)
