@@ -12,7 +12,8 @@ from __future__ import annotations
 import math
 from array import array
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -61,7 +62,7 @@ def paragraphs_of(text: bytes, min_words: int) -> Iterator[tuple[int, list[bytes
 
 def repeated_paragraphs(
     docs: DataFrame, *, similarity: float = 0.8, recall: float = 0.995, shingle_words: int = 5, min_words: int | None = None,
-    rows: int = 5, id_column: str = "doc_id", text_column: str = "text",
+    rows: int = 5, block_members: int = 1000, id_column: str = "doc_id", text_column: str = "text",
 ) -> DataFrame:
     """Find paragraphs (lines of ``min_words`` words or more) that nearly repeat an earlier one.
 
@@ -71,6 +72,10 @@ def repeated_paragraphs(
     space do not matter.  By default every paragraph with a full shingle takes
     part (``shingle_words`` words).
 
+    Paragraphs that agree in a band are compared in blocks of ``block_members``,
+    so one notice in a third of the documents, each time with another word,
+    neither fills a worker nor leaves the work to one.
+
     Null, empty and short texts have no such paragraphs.  Rows without an id
     are left out; repeated rows have equal places and do not mark each other.
     """
@@ -96,18 +101,28 @@ def repeated_paragraphs(
             ], names=["id", "paragraph", "name", "bands"])
 
     def meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows that share their band with another row; batches are sorted by band."""
-        held, sent = np.zeros((0, 3), np.int64), False
+        """Rows that share their band with another row, in blocks; batches are sorted by band.
+
+        The first row of a band is in every block of it, so that near copies of it are connected across blocks.
+        """
+        held, before, head = np.zeros((0, 3), np.int64), 0, 0  # the last row, how many of its band came before it, and their first name
         for batch in batches:
             if not batch.num_rows:
                 continue
             rows = np.concatenate((held, np.column_stack([c.to_numpy() for c in batch.columns]).astype(np.int64)))
             same = (rows[1:, :2] == rows[:-1, :2]).all(1)
-            shared = np.concatenate((same, [False])) | np.concatenate(([False], same))
-            ready = shared.copy()
-            ready[0] &= not sent  # the last row of a batch is seen again with the next one
-            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in rows[ready].T], names=["band", "key", "name"])
-            held, sent = rows[-1:], bool(shared[-1])
+            first = np.maximum.accumulate(np.where(np.concatenate(([True], ~same)), np.arange(len(rows)), 0))
+            number, heads = np.arange(len(rows)) - first, rows[first, 2]
+            if before:
+                number[first == 0] += before
+                heads[first == 0] = head
+            ready = np.concatenate((same, [False])) | (number > 0)
+            if len(held):
+                ready[0] &= not before  # sent with the batch before
+            again = np.flatnonzero(ready & (number > 0) & (number % block_members == 0))
+            sent = np.concatenate((np.column_stack((rows, number // block_members))[ready], np.column_stack((rows[again, :2], heads[again], number[again] // block_members))))
+            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in sent.T], names=["band", "key", "name", "block"])
+            held, before, head = rows[-1:], int(number[-1]), int(heads[-1])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -118,28 +133,75 @@ def repeated_paragraphs(
                     [pa.array([n for n, _ in found], pa.int64()), pa.array([s for _, s in found], pa.list_(pa.int64()))], names=["name", "shingles"]
                 )
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[tuple[int, int], int, frozenset]] = []
-
-        def links(group: list) -> pa.RecordBatch:
-            sets, names = [s for *_, s in group], np.array([n for _, n, _ in group], np.int64)
+    def near(own: frozenset, other: frozenset) -> bool:
+        if min(len(own), len(other)) < similarity * max(len(own), len(other)):
+            return False
+        shared = len(own & other)
+        return shared >= similarity * (len(own) + len(other) - shared)
 
-            def near(at: int, others: np.ndarray) -> np.ndarray:
-                own = sets[at]
-                shared = [len(own & sets[i]) for i in others.tolist()]
-                return np.array([i for i, (n, o) in enumerate(zip(shared, others.tolist())) if n >= similarity * (len(own) + len(sets[o]) - n)], int)
+    def groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[list[tuple]]:
+        """Rows with equal values in the first ``keys`` columns, from sorted batches; the last column as a set."""
+        rows = ((*row[:-1], frozenset(row[-1])) for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for _, group in groupby(rows, itemgetter(*range(keys))):
+            yield list(group)
 
-            ends = names[np.array(connecting_links(len(group), near), int).reshape(-1, 2)]
-            return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in ends.T], names=["a", "b"])
+    def links(ends: list[tuple[int, int]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([e[i] for e in ends], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
-        for batch in batches:
-            for band, key, name, shingles in zip(*(c.to_pylist() for c in batch.columns)):
-                if held and held[-1][0] != (band, key):
-                    yield links(held)
-                    held = []
-                held.append(((band, key), name, frozenset(shingles)))
-        if held:
-            yield links(held)
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links that connect what is connected within a block."""
+        for group in groups(batches, 3):
+            names, sets = [r[3] for r in group], [r[4] for r in group]
+            found = connecting_links(len(group), lambda at, others: np.array([i for i, o in enumerate(others.tolist()) if near(sets[at], sets[o])], int))
+            yield links([(names[a], names[b]) for a, b in found])
+
+    def link_across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links between the components of a part of the rest and of a block."""
+        for group in groups(batches, 4):
+            found: dict[tuple[int, int], tuple[int, int]] = {}
+            members = [r[5:] for r in group if not r[4]]
+            for name, component, own in (r[5:] for r in group if r[4]):
+                for other, other_component, shingles in members:
+                    pair = component, other_component
+                    if component != other_component and pair not in found and near(own, shingles):
+                        found[pair] = name, other
+            yield links(list(found.values()))
+
+    def with_shingles(members: DataFrame) -> DataFrame:
+        """Rows with the shingles of the paragraph that ``name`` stands for."""
+        wanted = (
+            texts.join(members.select("name").distinct(), "name").groupBy(F.col("place.id").alias("id"))
+            .agg(F.collect_list(F.struct(F.col("place.paragraph").alias("paragraph"), "name")).alias("wanted"))
+        )
+        shingles = docs.join(wanted, "id").mapInArrow(describe, "name long, shingles array<long>").dropDuplicates(["name"])
+        return members.join(shingles, "name").select(*members.columns, "shingles")
+
+    def links_across_blocks(wide: DataFrame, found: DataFrame) -> DataFrame:
+        """Links that blocks of the same band miss.
+
+        Most members of a band with several blocks are in one component by
+        now.  Only the rest can have links that are still missing, so parts of
+        the rest meet every block.
+        """
+        band = ["band", "key"]
+        moved = connected_components(found)
+        members = saved(
+            candidates.join(wide, band).join(moved, F.col("name") == moved.node, "left")
+            .select(*band, "block", "blocks", "name", F.coalesce("component", "name").alias("component")),
+            "paragraph-blocks",
+        )
+        sizes = members.groupBy(*band, "component").agg(F.count(F.lit(1)).alias("size"))
+        main = sizes.groupBy(*band).agg(
+            F.max_by("component", F.struct("size", "component")).alias("main"),
+            F.ceil((F.sum("size") - F.max("size")) / block_members).cast("int").alias("parts"),
+        ).where("parts > 0")
+        members = members.join(main, band)
+        part = F.pmod(F.xxhash64("name"), F.col("parts")).cast("int")
+        columns = [*band, "block", "part", "is_rest", "name", "component"]
+        rest = members.where("component != main").withColumns({"part": part, "is_rest": F.lit(True)}).withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)")))
+        blocks = members.withColumns({"part": F.explode(F.expr("sequence(0, parts - 1)")), "is_rest": F.lit(False)})
+        meeting_rows = with_shingles(blocks.select(columns).union(rest.select(columns).distinct()))
+        return meeting_rows.repartition(*columns[:4]).sortWithinPartitions(*columns[:4]).mapInArrow(link_across, "a long, b long")
 
     signed = saved(docs.mapInArrow(sign, "id long, paragraph int, name long, bands array<long>"), "paragraph-bands")
     place = F.struct("id", "paragraph")
@@ -148,20 +210,20 @@ def repeated_paragraphs(
         "paragraph-texts",
     )
     by_band = texts.select(F.posexplode("bands").alias("band", "key"), "name").repartition("band", "key").sortWithinPartitions("band", "key")
-    candidates = saved(by_band.mapInArrow(meeting, "band long, key long, name long"), "paragraph-candidates")
-    wanted = (
-        texts.join(candidates.select("name").distinct(), "name").groupBy(F.col("place.id").alias("id"))
-        .agg(F.collect_list(F.struct(F.col("place.paragraph").alias("paragraph"), "name")).alias("wanted"))
-    )
-    shingles = docs.join(wanted, "id").mapInArrow(describe, "name long, shingles array<long>").dropDuplicates(["name"])
-    grouped = candidates.join(shingles, "name").select("band", "key", "name", "shingles").repartition("band", "key").sortWithinPartitions("band", "key")
-    moved = connected_components(grouped.mapInArrow(link, "a long, b long"))
-
-    groups = texts.join(moved, texts.name == moved.node, "left").select(
+    candidates = saved(by_band.mapInArrow(meeting, "band long, key long, name long, block long"), "paragraph-candidates")
+    block = ["band", "key", "block"]
+    grouped = with_shingles(candidates.select(*block, "name")).repartition(*block).sortWithinPartitions(*block)
+    found = saved(grouped.mapInArrow(link, "a long, b long"), "paragraph-links")
+    wide = candidates.where("block > 0").groupBy("band", "key").agg((F.max("block") + 1).alias("blocks"))
+    if not wide.isEmpty():
+        found = found.union(links_across_blocks(wide, found))
+    moved = connected_components(found)
+
+    grouped_texts = texts.join(moved, texts.name == moved.node, "left").select(
         "name", "place", "copies", "node", F.coalesce("component", "name").alias("component")
     )
-    firsts = groups.groupBy("component").agg(F.min("place").alias("first"), F.sum("copies").alias("members")).where("members > 1")
-    repeated = saved(groups.join(firsts, "component").select("name", "first"), "paragraph-groups")
+    firsts = grouped_texts.groupBy("component").agg(F.min("place").alias("first"), F.sum("copies").alias("members")).where("members > 1")
+    repeated = saved(grouped_texts.join(firsts, "component").select("name", "first"), "paragraph-groups")
     return signed.join(repeated, "name").where(place != F.col("first")).select(
         F.col("id").alias(id_column), "paragraph", F.col("first.id").alias("first_id"), F.col("first.paragraph").alias("first_paragraph")
     )

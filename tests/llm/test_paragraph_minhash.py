@@ -45,6 +45,21 @@ def test_edited_copies_are_found(spark):
     assert len(found) == len(expected) > 40
 
 
+def test_blocks_connect_what_whole_bands_connect(spark):
+    rng = random.Random(4)
+    notice, texts = [f"n{i}" for i in range(60)], []
+    for i in range(90):  # from few to many changed words: some copies are linked only through others
+        line = list(notice)
+        for at in rng.sample(range(0, 60, 6), rng.choice([0, 1, 1, 2, 3])):
+            line[at] = f"x{rng.randrange(4)}"
+        texts.append((i, " ".join(line)))
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = repeated_paragraphs(docs, recall=0.9999, block_members=4).collect()
+    expected = plain_groups(texts)
+    assert {(r.doc_id, r.paragraph): (r.first_id, r.first_paragraph) for r in found} == expected
+    assert 40 < len(expected) < 89
+
+
 def test_short_paragraphs_take_part(spark):
     rows = [(1, "one line of five words\ntoo short a line"), (2, "too short a line\nOne line of  five words")]
     found = repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
