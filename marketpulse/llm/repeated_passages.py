@@ -12,6 +12,8 @@ first one from end to end.  Only entries that share a trigger with another
 entry can still share a string, and only their text is fetched: a suffix
 array of these entries brings equal strings together, and their places in
 the parse put them into corpus order, where all but the first are repeats.
+Entries of a frequent trigger are sorted in blocks, and the first place of
+every string in a block is then compared with those of the other blocks.
 """
 
 from __future__ import annotations
@@ -21,7 +23,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpulse.llm.batches import saved, text_slices, utf8_texts
@@ -131,9 +134,14 @@ def joined_ranges(owner: np.ndarray, start: np.ndarray, end: np.ndarray) -> tupl
     return owner[firsts], start[firsts], reach[lasts] - far[lasts]
 
 
-def dictionary_repeats(texts: list[bytes], ids: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def dictionary_repeats(
+    texts: list[bytes], ids: np.ndarray, starts: np.ndarray, partial: np.ndarray, length: int,
+) -> tuple[tuple[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Ranges of dictionary entries whose strings occur earlier, given where each entry first occurs.
 
+    Also returns the id, place and bytes of the first of all equal strings,
+    for strings of ``partial`` entries, which may occur in other blocks too.
+
     All suffixes of the entries are sorted by their first ``length`` bytes,
     and equal ones by their place in the corpus.
     """
@@ -146,14 +154,15 @@ def dictionary_repeats(texts: list[bytes], ids: np.ndarray, starts: np.ndarray,
     windows, entry, within = windows[whole], entry[whole], within[whole]
     doc, place = ids[entry], starts[entry] + within
     corpus = np.lexsort((place, doc))
-    windows, doc, place = windows[corpus], doc[corpus], place[corpus]
+    windows, doc, place, partial = windows[corpus], doc[corpus], place[corpus], partial[entry[corpus]]
     suffixes = np.argsort(windows, kind="stable")
-    windows, doc, place = windows[suffixes], doc[suffixes], place[suffixes]
+    windows, doc, place, partial = windows[suffixes], doc[suffixes], place[suffixes], partial[suffixes]
     again = np.flatnonzero(windows[1:] == windows[:-1]) + 1
     # The same place seen in two entries is no repeat of itself.
     head = np.maximum.accumulate(np.where(np.concatenate(([True], windows[1:] != windows[:-1])), np.arange(len(windows)), 0))
     again = again[(doc[again] != doc[head[again]]) | (place[again] != place[head[again]])]
-    return joined_ranges(doc[again], place[again], place[again] + length)
+    open_heads = np.unique(head[partial])
+    return joined_ranges(doc[again], place[again], place[again] + length), (doc[open_heads], place[open_heads], windows[open_heads])
 
 
 def _rows(columns: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
@@ -161,11 +170,12 @@ def _rows(columns: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
 
 
 PARSE = ["trigger", "phrase", "id", "place", "until"]
-RANGES = ["id", "start", "until", "trigger"]
+RANGES = ["id", "start", "until", "trigger", "block"]
 
 
 def without_repeated_passages(
-    docs: DataFrame, *, length: int = 100, trigger: int = 32, id_column: str = "doc_id", text_column: str = "text",
+    docs: DataFrame, *, length: int = 100, trigger: int = 32, block_entries: int = 2000, id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """Remove every byte that a string of ``length`` bytes covers which also starts earlier in the corpus.
 
@@ -187,10 +197,11 @@ def without_repeated_passages(
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Ranges of later occurrences; first occurrences that share a trigger, with the trigger's place as start."""
         held, last = np.zeros((0, 5), np.int64), None
+        sent, frequent = 0, None  # entries of the last frequent trigger that went out already
         for batch in batches:
             rows = np.column_stack([c.to_numpy() for c in batch.columns])
             ready = rows[:, 4] > 0
-            yield _rows([*rows[ready][:, 2:].T, np.zeros(ready.sum())], RANGES)
+            yield _rows([*rows[ready][:, 2:].T, *np.zeros((2, ready.sum()))], RANGES)
             rows = rows[~ready]
             if not len(rows):
                 continue
@@ -199,43 +210,60 @@ def without_repeated_passages(
             first[0] = last is None or (rows[0, :2] != last).any()
             last = rows[-1, :2]
             later = rows[~first]
-            yield _rows([later[:, 2], np.maximum(later[:, 3] - (length - trigger), 0), later[:, 3] + length, np.zeros(len(later))], RANGES)
+            yield _rows([later[:, 2], np.maximum(later[:, 3] - (length - trigger), 0), later[:, 3] + length, *np.zeros((2, len(later)))], RANGES)
             held = np.concatenate((held, rows[first]))
+            if not len(held):
+                continue
+            if held[0, 0] != frequent:
+                sent = 0
             open_group = held[:, 0] == rows[-1, 0]
-            yield _rows(shared(held[~open_group]), RANGES)
-            held = held[open_group]
-        yield _rows(shared(held), RANGES)
-
-    def shared(firsts: np.ndarray) -> list[np.ndarray]:
-        same = firsts[1:, 0] == firsts[:-1, 0]
-        firsts = firsts[np.concatenate((same, [False])) | np.concatenate(([False], same))] if len(firsts) else firsts
-        return [firsts[:, 2], firsts[:, 3], np.zeros(len(firsts)), firsts[:, 0]]
+            if not open_group.all():
+                yield _rows(shared(held[~open_group], sent), RANGES)
+                held, sent = held[open_group], 0
+            if len(held) > block_entries:
+                yield _rows(shared(held, sent), RANGES)
+                held, sent, frequent = held[:0], sent + len(held), held[0, 0]
+        yield _rows(shared(held, sent), RANGES)
+
+    def shared(firsts: np.ndarray, sent: int) -> list[np.ndarray]:
+        """Entries that share a trigger, in blocks from 1 if it is frequent; ``sent`` of the first trigger came before."""
+        starts = np.flatnonzero(np.concatenate(([True], firsts[1:, 0] != firsts[:-1, 0]))[: len(firsts)])
+        sizes = np.diff([*starts, len(firsts)])
+        number, size = np.arange(len(firsts)) - np.repeat(starts, sizes), np.repeat(sizes, sizes)
+        number[: sizes[:1].sum()] += sent
+        size[: sizes[:1].sum()] += sent
+        block = np.where(size > block_entries, 1 + number // block_entries, 0)
+        firsts, block = firsts[size > 1], block[size > 1]
+        return [firsts[:, 2], firsts[:, 3], np.zeros(len(firsts)), firsts[:, 0], block]
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             rows = [
-                (p["trigger"], doc_id, max(0, p["start"] - (length - trigger)), text[max(0, p["start"] - (length - trigger)) : p["start"] + length])
+                (p["trigger"], p["block"], doc_id, max(0, p["start"] - (length - trigger)), text[max(0, p["start"] - (length - trigger)) : p["start"] + length])
                 for doc_id, text, places in zip(batch.column("id").to_pylist(), utf8_texts(batch), batch.column("places").to_pylist())
                 for p in places
             ]
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(),) * 3 + (pa.binary(),))], names=["trigger", "id", "start", "text"])
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(),) * 4 + (pa.binary(),))], names=["trigger", "block", "id", "start", "text"])
 
     def sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
 
-        def repeats(rows: list[tuple]) -> pa.RecordBatch:
-            _, ids, starts, texts = zip(*rows)
-            found = dictionary_repeats(list(texts), np.array(ids), np.array(starts), length)
-            return _rows([*found, np.zeros(len(found[0]))], RANGES)
+        def repeats(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
+            """Ranges, and first places in a block with a hash of the string in the last two columns."""
+            _, blocks, ids, starts, texts = zip(*rows)
+            found, (doc, place, strings) = dictionary_repeats(list(texts), np.array(ids), np.array(starts), np.array(blocks) > 0, length)
+            yield _rows([*found, *np.zeros((2, len(found[0])))], RANGES)
+            hashes = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, strings.tolist())), np.int64).reshape(-1, 2)
+            yield _rows([doc, place, np.zeros(len(doc)), *hashes.T], RANGES)
 
         for batch in batches:
             held += zip(*(c.to_pylist() for c in batch.columns))
-            if len(held) >= 5000 and held[0][0] != held[-1][0]:
-                cut = next(i for i in range(len(held) - 1, 0, -1) if held[i - 1][0] != held[-1][0])
-                yield repeats(held[:cut])
+            if len(held) >= 5000 and held[0][:2] != held[-1][:2]:
+                cut = next(i for i in range(len(held) - 1, 0, -1) if held[i - 1][:2] != held[-1][:2])
+                yield from repeats(held[:cut])
                 held = held[cut:]
         if held:
-            yield repeats(held)
+            yield from repeats(held)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -256,10 +284,16 @@ def without_repeated_passages(
     longs = ", ".join(f"{c} long" for c in PARSE)
     parsed = docs.mapInArrow(parse, longs).repartition("trigger").sortWithinPartitions(*PARSE)
     found = saved(parsed.mapInArrow(compare, ", ".join(f"{c} long" for c in RANGES)), "repeated-phrases")
-    wanted = found.where("until = 0").groupBy("id").agg(F.collect_list(F.struct("start", "trigger")).alias("places"))
-    dictionary = docs.join(wanted, "id").mapInArrow(entries, "trigger long, id long, start long, text binary")
-    partial = dictionary.repartition("trigger").sortWithinPartitions("trigger").mapInArrow(sort_suffixes, found.schema)
-    ranges = found.where("until > 0").union(saved(partial, "repeated-strings")).groupBy("id").agg(
+    wanted = found.where("until = 0").groupBy("id").agg(F.collect_list(F.struct("start", "trigger", "block")).alias("places"))
+    dictionary = docs.join(wanted, "id").mapInArrow(entries, "trigger long, block long, id long, start long, text binary")
+    by_block = dictionary.repartition("trigger", "block").sortWithinPartitions("trigger", "block")
+    strings = saved(by_block.mapInArrow(sort_suffixes, found.schema), "repeated-strings")
+    place = F.struct("id", "start")
+    across = (
+        strings.where("until = 0").withColumn("first", F.min(place).over(Window.partitionBy("trigger", "block")))
+        .where(place != F.col("first")).withColumn("until", F.col("start") + length).drop("first")
+    )
+    ranges = found.union(strings).where("until > 0").union(across).groupBy("id").agg(
         F.collect_list(F.struct("start", "until")).alias("ranges")
     )
     removed = "removed array<struct<start:long,until:long>>"

@@ -47,6 +47,17 @@ def test_generated_overlaps(spark):
             assert r.kept == bytes(b for b, g in zip(data, gone) if not g)
 
 
+def test_blocks_of_a_frequent_trigger(spark):
+    rng = random.Random(9)
+    line, sides = "this line stands in every text", ["".join(rng.choices("abcdef ", k=40)) for _ in range(12)]
+    texts = [(i, rng.choice(sides)[rng.randrange(9) :] + line + rng.choice(sides)[: rng.randrange(20, 40)]) for i in range(150)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    expected = plain_removal(texts, 50)
+    for r in without_repeated_passages(docs, length=50, trigger=16, block_entries=4).collect():
+        data, gone = expected[r.doc_id]
+        assert r.kept == bytes(b for b, g in zip(data, gone) if not g)
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame([(3, None), (2, ""), (1, "short")], "doc_id long, text string")
     rows = sorted(tuple(r) for r in without_repeated_passages(docs).collect())
