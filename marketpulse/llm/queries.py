@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from marketpulse.llm.decontamination import with_benchmark_passages
 from marketpulse.llm.line_quality import LineModel, train_on_sample, with_quality
 from marketpulse.llm.line_templates import without_recurring_lines
+from marketpulse.llm.mixing import mixed_sources
 from marketpulse.llm.packing import pack_documents
 from marketpulse.llm.paragraph_minhash import repeated_paragraphs
 from marketpulse.llm.repeated_passages import without_repeated_passages
@@ -126,3 +127,13 @@ def passages_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 def repeated_long_paragraphs(spark: SparkSession, root: str) -> DataFrame:
     """Paragraphs of five words or more that nearly repeat an earlier paragraph of the corpus."""
     return repeated_paragraphs(texts(spark, root))
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document a mix of one and a half corpora takes, repeats counted.
+
+    Sources weigh 5, 2, 1 and so on in turn, and none is taken more than twice.
+    """
+    mixed = mixed_sources(read_table(spark, root, "documents"), weights=(5, 2, 1), share=1.5, most_copies=2)
+    taken = F.aggregate("pieces", F.lit(0).cast("long"), lambda n, p: n + p["until"] - p["start"])
+    return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
