@@ -1,7 +1,7 @@
 """Packing of tokenized documents into training sequences of a fixed length.
 
 Documents are tokenized once and shuffled into groups of some ten thousand.
-Within a group they arrive longest first and go, one by one, to the open
+Within a group they arrive in random order and go, one by one, to the open
 sequence where they leave the least room.  Open sequences are kept by free
 room, with a bitset of the rooms in use, so the best fit is one bit search.
 Their number is fixed: when one more is needed, the fullest is closed.
@@ -94,7 +94,7 @@ def token_pieces(
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: str, *, length: int = 2048, end_id: int = 0, open_sequences: int = 16_384,
+    docs: DataFrame, tokenizer: str, *, length: int = 2048, end_id: int = 0, open_sequences: int = 1024,
     group_rows: int = 20_000, id_column: str = "doc_id", text_column: str = "text",
 ) -> DataFrame:
     """Pack all documents into as few sequences of at most ``length`` tokens as best fit finds.
@@ -122,6 +122,7 @@ def pack_documents(
     groups = partitions_for(docs.count(), group_rows)
     return (
         pieces.repartition(groups, id_column, "piece")
-        .sortWithinPartitions(F.desc("length"), id_column, "piece")
+        # By a hash, so that a task that runs again packs the same way.
+        .sortWithinPartitions(F.xxhash64(id_column, "piece"), id_column, "piece", "length")
         .mapInArrow(pack, schema)
     )

@@ -6,11 +6,9 @@ import functools
 import json
 import os
 import re
-import struct
-from itertools import chain
+from array import array
 from pathlib import Path
 
-import numpy as np
 from tokenizers import Tokenizer
 
 # What \s matches in the tokenizers' own pattern (Python's \s also has four separators).
@@ -24,10 +22,11 @@ _RARE = re.compile("[\\0\\t\\x0b-\\r\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u20
 _WORD = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?]?)")
 
 
-def _byte_letters() -> dict[int, int]:
+def _byte_letters() -> dict[int, str]:
     """The letters by which byte-level vocabularies write bytes: printable ones as they are, others from 256 on."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    return {b: b for b in printable} | {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(printable)))}
+    others = sorted(set(range(256)) - set(printable))
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
 _LETTERS = _byte_letters()
@@ -44,6 +43,43 @@ def chunks_of(text: str) -> list[str]:
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 
+class ChunkIds(dict[str, bytes]):
+    """Packed token ids of chunks, worked out when first asked for.
+
+    Forgets in two generations: chunks go once they were not asked for while
+    ``remembered`` others were learnt, so the words in use stay.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, remembered: int):
+        super().__init__()
+        self.tokenizer, self.tokenize = tokenizer, tokenizer.model.tokenize
+        self.remembered, self.older = remembered, {}
+        self.signs = {sign: self._encoded(sign) for sign in ("", ".", ",", "!", "?")}
+
+    def _encoded(self, chunk: str) -> bytes:
+        return array("I", self.tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
+
+    def __missing__(self, chunk: str) -> bytes:
+        ids = self.older.get(chunk)
+        if ids is None:
+            parts = _WORD.fullmatch(chunk)
+            if not parts:
+                ids = self._encoded(chunk)
+            elif parts[2]:
+                ids = self[parts[1]] + self.signs[parts[2]]
+            else:  # the pre-tokenizer would leave a plain word whole
+                letters = chunk.replace(" ", _LETTERS[32]) if chunk.isascii() else chunk.encode().decode("latin-1").translate(_LETTERS)
+                ids = array("I", [token.id for token in self.tokenize(letters)]).tobytes()
+        self[chunk] = ids
+        return ids
+
+    def forget(self) -> None:
+        """Let go of the older generation if the newer one is full."""
+        if len(self) > self.remembered:
+            self.older = dict(self)
+            self.clear()
+
+
 class TextEncoder:
     """Encodes texts with a ``tokenizers`` file and remembers the ids of recent words.
 
@@ -53,7 +89,7 @@ class TextEncoder:
     token, such as an end mark, it gets that token's id, as from the library.
     """
 
-    def __init__(self, path: str, remembered: int = 300_000):
+    def __init__(self, path: str, remembered: int = 250_000):
         self.tokenizer = Tokenizer.from_file(path)
         settings = json.loads(Path(path).read_text(encoding="utf-8"))
         split = settings.get("pre_tokenizer") or {}
@@ -65,31 +101,7 @@ class TextEncoder:
         # Of added tokens that begin at the same place, the longest counts.
         strings = sorted((t["content"] for t in added), key=len, reverse=True)
         self.added = re.compile(f"({'|'.join(map(re.escape, strings))})") if strings else None
-        self.remembered = remembered
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        packed = np.fromiter(chain.from_iterable(ids), dtype="<u4").tobytes()
-        ends = (4 * np.cumsum([len(i) for i in ids], dtype=np.int64)).tolist()
-        return [packed[a:b] for a, b in zip([0, *ends], ends)]
-
-    def _learn(self, chunks: set[str]) -> None:
-        """Remember the ids of chunks; plain words skip the pre-tokenizer, which would leave them whole."""
-        known, tokenize, others = self.known, self.tokenizer.model.tokenize, []
-        signs = dict(zip(("", ".", ",", "!", "?"), self._encode(["", ".", ",", "!", "?"])))
-        for chunk in chunks:
-            parts = _WORD.fullmatch(chunk)
-            if not parts:
-                others.append(chunk)
-                continue
-            word, sign = parts.groups()
-            ids = known.get(word)
-            if ids is None:
-                tokens = tokenize(word.encode().decode("latin-1").translate(_LETTERS))
-                known[word] = ids = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
-            known[chunk] = ids + signs[sign]
-        known.update(zip(others, self._encode(others)))
+        self.known = ChunkIds(self.tokenizer, remembered)
 
     def _chunks(self, text: str) -> list[str]:
         """Added tokens in the text, and the chunks of what lies between them."""
@@ -101,13 +113,10 @@ class TextEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text; an empty text has none."""
         if not self.by_words:
-            return self._encode(texts)
-        parted = [self._chunks(text) for text in texts]
-        chunks = set(chain.from_iterable(parted))
-        if len(self.known) > self.remembered:  # go on with the words of these texts
-            self.known = {c: self.known[c] for c in chunks.intersection(self.known)}
-        self._learn(chunks.difference(self.known))
-        return [b"".join(map(self.known.__getitem__, chunks)) for chunks in parted]
+            encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            return [array("I", e.ids).tobytes() for e in encoded]
+        self.known.forget()
+        return [b"".join(map(self.known.__getitem__, self._chunks(text))) for text in texts]
 
 
 @functools.lru_cache(maxsize=1)

@@ -15,10 +15,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketpulse.llm.batches import partitions_for, text_slices
+from marketpulse.llm.batches import partitions_for, saved, text_slices
 from marketpulse.llm.tokens import text_encoder
 
 SHARD_SCHEMA = (
@@ -167,9 +167,12 @@ def write_token_shards(
 def read_token_documents(spark: SparkSession, path: str) -> DataFrame:
     """Documents of a token table: ``doc_id``, ``start`` (tokens before it) and ``ids`` (little-endian unsigned 32-bit)."""
     shards = spark.read.schema(SHARD_SCHEMA).parquet(path)
-    # One number per shard, of several million tokens each.
-    sizes = sorted(tuple(r) for r in shards.select("part", "shard", "n_tokens").toLocalIterator())
-    before = dict(zip(((p, s) for p, s, _ in sizes), np.cumsum([0, *(n for *_, n in sizes)]).tolist()))
+    # Running totals in two steps, so that the totals of many shards never meet in one task.
+    sizes = shards.select("part", "shard", "n_tokens", F.floor(F.col("part") / 1000).alias("parts"))
+    earlier = Window.orderBy("parts").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.groupBy("parts").agg(F.sum("n_tokens").alias("tokens")).select("parts", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("before"))
+    within = F.sum("n_tokens").over(Window.partitionBy("parts").orderBy("part", "shard")) - F.col("n_tokens")
+    starts = saved(sizes.withColumn("within", within).join(before, "parts").select("part", "shard", (F.col("before") + F.col("within")).alias("first")), "shard-starts")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,7 +185,7 @@ def read_token_documents(spark: SparkSession, path: str) -> DataFrame:
                     some = [ids[4 * a : 4 * b] for a, b in zip(starts[i : i + 1000].tolist(), ends[i : i + 1000].tolist())]
                     yield pa.RecordBatch.from_arrays([
                         pa.array(shard["doc_ids"][i : i + 1000], pa.int64()),
-                        pa.array(starts[i : i + 1000] + before[shard["part"], shard["shard"]]), pa.array(some, pa.binary()),
+                        pa.array(starts[i : i + 1000] + shard["first"]), pa.array(some, pa.binary()),
                     ], names=["doc_id", "start", "ids"])
 
-    return shards.mapInArrow(decode, "doc_id long, start long, ids binary")
+    return shards.join(starts, ["part", "shard"]).mapInArrow(decode, "doc_id long, start long, ids binary")

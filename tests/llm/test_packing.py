@@ -108,3 +108,10 @@ def test_account_of_packed_sequences(spark, warehouse, corpus, tokenizer):
 
 def test_empty_table(spark, tokenizer):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), tokenizer).count() == 0
+
+
+def test_repeated_rows_are_packed_each(spark, tokenizer):
+    docs = spark.createDataFrame([(1, "two words", "x")] * 3 + [(None, None, "x")], "doc_id long, text string, length string")
+    rows = pack_documents(docs, tokenizer, length=4).collect()
+    assert sorted(r.length for r in rows) == [1, 3, 3, 3]
+    assert len({(r.sequence_id, r.offset) for r in rows}) == 4

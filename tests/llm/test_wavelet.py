@@ -7,7 +7,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from marketpulse.llm import queries
-from marketpulse.llm.wavelet import WaveletMatrix
+from marketpulse.llm.wavelet import WaveletMatrix, read_token_documents, write_token_shards
 
 
 def test_matrix_answers_like_a_list():
@@ -29,3 +29,20 @@ def test_account_of_token_files(spark, warehouse, corpus, tokenizer):
         ids = np.array([*plain.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
         assert rows[doc_id] == (start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
+
+
+def test_repeated_rows_and_an_empty_table(spark, tokenizer, tmp_path):
+    plain = Tokenizer.from_file(tokenizer)
+    rows = [(4, "two words", "x"), (4, "two words", "x"), (4, None, "x"), (None, "no id", "x"), (9, "", "x"), (1, "word " * 5000, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, shard string")
+    write_token_shards(docs, str(tmp_path / "some"), tokenizer, end_id=2, shard_tokens=3, rows_per_part=2)
+    found, start = [], 0
+    for r in sorted(read_token_documents(spark, str(tmp_path / "some")).collect(), key=lambda r: r.start):
+        assert r.start == start
+        start += len(r.ids) // 4
+        found.append((r.doc_id, np.frombuffer(r.ids, "<u4").tolist()))
+    expected = [(d, [*plain.encode(t or "", add_special_tokens=False).ids, 2]) for d, t, _ in rows]
+    assert [d for d, _ in found] == [None, 1, 4, 4, 4, 9]
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
+    write_token_shards(docs.limit(0), str(tmp_path / "none"), tokenizer, end_id=2)
+    assert read_token_documents(spark, str(tmp_path / "none")).count() == 0
