@@ -1,10 +1,12 @@
 """Near-duplicate paragraphs by MinHash banding and exact comparison.
 
-Every paragraph gets MinHash values of its word shingles, cut into bands.
-The number of bands follows from the wanted recall.  Distinct paragraphs
-that agree in a band meet, and only those have their shingles fetched and
-their Jaccard similarity computed.  Links join paragraphs into components,
-and every paragraph of a component but the first is marked for removal.
+Every line begins a paragraph, which runs on over the next lines until it has
+enough words to tell it from others.  Paragraphs get MinHash values of their
+word shingles, cut into bands.  The number of bands follows from the wanted
+recall.  Distinct paragraphs that agree in a band meet, and only those have
+their shingles fetched and their Jaccard similarity computed.  Links join
+paragraphs into components, and the lines of every paragraph of a component
+but the first are marked for removal.
 """
 
 from __future__ import annotations
@@ -12,13 +14,13 @@ from __future__ import annotations
 import math
 from array import array
 from collections.abc import Iterator
-from itertools import accumulate, groupby
+from itertools import accumulate, chain, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpulse.llm.batches import saved, text_slices, utf8_texts
@@ -31,7 +33,8 @@ def bands_for(similarity: float, recall: float, rows: int) -> int:
 
 
 def shingle_hashes(words: list[bytes], size: int) -> list[int]:
-    """Hashes of all runs of ``size`` words, in order."""
+    """Hashes of all runs of ``size`` words, in order; fewer words are one run."""
+    size = min(size, len(words))
     joined, digest = b" ".join(words) + b" ", xxhash.xxh64_intdigest
     ends = [*accumulate([len(w) + 1 for w in words])]
     return [digest(joined[a:b]) for a, b in zip([0, *ends], ends[size - 1 :])]
@@ -52,53 +55,64 @@ def band_keys(shingles: np.ndarray, starts: np.ndarray, factors: np.ndarray, row
     return keys.view(np.int64)
 
 
-def paragraphs_of(text: bytes, min_words: int) -> Iterator[tuple[int, list[bytes]]]:
-    """Line numbers and lower-case words of lines with at least ``min_words`` words."""
-    for number, line in enumerate(text.lower().split(b"\n")):
-        words = line.split()
-        if len(words) >= min_words:
-            yield number, words
+def paragraphs_of(text: bytes, min_words: int) -> Iterator[tuple[int, int, list[bytes]]]:
+    """First line, line after the last, and lower-case words of every paragraph.
+
+    Every line with a word begins one, which takes lines until it has
+    ``min_words`` words.  Lines at the end of the text that are too few for
+    that begin none, but a text with fewer words is one paragraph.
+    """
+    lines = [line.split() for line in text.lower().split(b"\n")]
+    words, ends = [*chain.from_iterable(lines)], [*accumulate(map(len, lines))]
+    until, start = 0, 0
+    for number, end in enumerate(ends):
+        if end > start and (start + min_words <= len(words) or not start):
+            while until < len(ends) and ends[until] < min(start + min_words, len(words)):
+                until += 1
+            yield number, until + 1, words[start : ends[until]]
+        start = end
 
 
 def repeated_paragraphs(
-    docs: DataFrame, *, similarity: float = 0.8, recall: float = 0.995, shingle_words: int = 5, min_words: int | None = None,
+    docs: DataFrame, *, similarity: float = 0.8, recall: float = 0.995, shingle_words: int = 5, min_words: int = 15,
     rows: int = 5, block_members: int = 1000, id_column: str = "doc_id", text_column: str = "text",
 ) -> DataFrame:
-    """Find paragraphs (lines of ``min_words`` words or more) that nearly repeat an earlier one.
+    """Find lines of paragraphs that nearly repeat an earlier paragraph.
 
-    Returns one row for each paragraph to remove: the id, ``paragraph`` (line
-    number from 0), and ``first_id`` and ``first_paragraph``, the first
-    paragraph of its component, which stays.  Case of ASCII letters and white
-    space do not matter.  By default every paragraph with a full shingle takes
-    part (``shingle_words`` words).
+    A paragraph has whole lines and at least ``min_words`` words (see
+    :func:`paragraphs_of`).  Returns one row for each line to remove: the id,
+    ``line`` (from 0), and ``first_id`` and ``first_line``, where the first
+    paragraph of the component begins, which stays.  Case of ASCII letters
+    and white space do not matter.  Paragraphs of one text that overlap and
+    are alike count as one occurrence.
 
     Paragraphs that agree in a band are compared in blocks of ``block_members``,
     so one notice in a third of the documents, each time with another word,
     neither fills a worker nor leaves the work to one.
 
-    Null, empty and short texts have no such paragraphs.  Rows without an id
+    Null and empty texts have no paragraphs, and short texts are one.  Rows without an id
     are left out; repeated rows have equal places and do not mark each other.
     """
     docs = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    min_words = max(min_words or 0, shingle_words)
     bands = bands_for(similarity, recall, rows)
     factors = np.random.default_rng(11).integers(0, 2**63, bands * rows, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            ids, numbers, names, starts, shingles = [], [], [], [], array("Q")
+            ids, numbers, untils, names, starts, shingles = [], [], [], [], [], array("Q")
             for doc_id, text in zip(batch.column("id").to_pylist(), utf8_texts(batch)):
-                for number, words in paragraphs_of(text, min_words):
+                for number, until, words in paragraphs_of(text, min_words):
                     ids.append(doc_id)
                     numbers.append(number)
+                    untils.append(until)
                     names.append(xxhash.xxh64_intdigest(b" ".join(words)))
                     starts.append(len(shingles))
                     shingles.extend(shingle_hashes(words, shingle_words))
             flat = pa.array(band_keys(np.array(shingles, np.uint64), np.array(starts, np.int64), factors, rows).ravel())
             yield pa.RecordBatch.from_arrays([
-                pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array(np.array(names, np.uint64).view(np.int64)),
+                pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array(untils, pa.int32()), pa.array(np.array(names, np.uint64).view(np.int64)),
                 pa.ListArray.from_arrays(pa.array(np.arange(len(ids) + 1, dtype=np.int32) * bands), flat),
-            ], names=["id", "paragraph", "name", "bands"])
+            ], names=["id", "line", "until", "name", "bands"])
 
     def meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows that share their band with another row, in blocks; batches are sorted by band.
@@ -127,8 +141,8 @@ def repeated_paragraphs(
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             for wanted, text in zip(batch.column("wanted").to_pylist(), utf8_texts(batch)):
-                wanted = {w["paragraph"]: w["name"] for w in wanted}
-                found = [(wanted[n], np.unique(np.array(shingle_hashes(words, shingle_words), np.uint64)).view(np.int64)) for n, words in paragraphs_of(text, min_words) if n in wanted]
+                wanted = {w["line"]: w["name"] for w in wanted}
+                found = [(wanted[n], np.unique(np.array(shingle_hashes(words, shingle_words), np.uint64)).view(np.int64)) for n, _, words in paragraphs_of(text, min_words) if n in wanted]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([n for n, _ in found], pa.int64()), pa.array([s for _, s in found], pa.list_(pa.int64()))], names=["name", "shingles"]
                 )
@@ -171,7 +185,7 @@ def repeated_paragraphs(
         """Rows with the shingles of the paragraph that ``name`` stands for."""
         wanted = (
             texts.join(members.select("name").distinct(), "name").groupBy(F.col("place.id").alias("id"))
-            .agg(F.collect_list(F.struct(F.col("place.paragraph").alias("paragraph"), "name")).alias("wanted"))
+            .agg(F.collect_list(F.struct(F.col("place.line").alias("line"), "name")).alias("wanted"))
         )
         shingles = docs.join(wanted, "id").mapInArrow(describe, "name long, shingles array<long>").dropDuplicates(["name"])
         return members.join(shingles, "name").select(*members.columns, "shingles")
@@ -203,8 +217,8 @@ def repeated_paragraphs(
         meeting_rows = with_shingles(blocks.select(columns).union(rest.select(columns).distinct()))
         return meeting_rows.repartition(*columns[:4]).sortWithinPartitions(*columns[:4]).mapInArrow(link_across, "a long, b long")
 
-    signed = saved(docs.mapInArrow(sign, "id long, paragraph int, name long, bands array<long>"), "paragraph-bands")
-    place = F.struct("id", "paragraph")
+    signed = saved(docs.mapInArrow(sign, "id long, line int, until int, name long, bands array<long>"), "paragraph-bands")
+    place = F.struct("id", "line")
     texts = saved(
         signed.groupBy("name").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands")),
         "paragraph-texts",
@@ -224,6 +238,12 @@ def repeated_paragraphs(
     )
     firsts = grouped_texts.groupBy("component").agg(F.min("place").alias("first"), F.sum("copies").alias("members")).where("members > 1")
     repeated = saved(grouped_texts.join(firsts, "component").select("name", "first"), "paragraph-groups")
-    return signed.join(repeated, "name").where(place != F.col("first")).select(
-        F.col("id").alias(id_column), "paragraph", F.col("first.id").alias("first_id"), F.col("first.paragraph").alias("first_paragraph")
-    )
+    members = signed.join(repeated, "name").select("id", "line", "until", "first")
+    # The component's paragraphs in one text, by line: those that overlap begin where the first of them does.
+    earlier = Window.partitionBy("first", "id").orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy("first", "id").orderBy("line")
+    apart = F.coalesce(F.max("until").over(earlier) <= F.col("line"), F.lit(True))
+    begins = F.max(F.when(F.col("apart"), F.col("line"))).over(upto)
+    others = members.withColumn("apart", apart).withColumn("begins", begins).where(F.struct("id", F.col("begins").alias("line")) != F.col("first"))
+    lines = others.select("id", F.explode(F.sequence("line", F.col("until") - 1)).alias("line"), "first").groupBy("id", "line").agg(F.min("first").alias("first"))
+    return lines.select(F.col("id").alias(id_column), "line", F.col("first.id").alias("first_id"), F.col("first.line").alias("first_line"))

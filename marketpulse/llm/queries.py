@@ -125,7 +125,7 @@ def passages_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_long_paragraphs(spark: SparkSession, root: str) -> DataFrame:
-    """Paragraphs of five words or more that nearly repeat an earlier paragraph of the corpus."""
+    """Lines of paragraphs of 15 words or more that nearly repeat an earlier paragraph of the corpus."""
     return repeated_paragraphs(texts(spark, root))
 
 

@@ -6,24 +6,46 @@ from marketpulse.llm import queries
 from marketpulse.llm.paragraph_minhash import bands_for, repeated_paragraphs
 
 
-def plain_groups(texts, min_words=5):
-    """The first paragraph that links of at least 0.8 reach, for every paragraph with a full shingle."""
-    rows = []
-    for doc_id, text in sorted((d, t or "") for d, t in texts):
-        for n, line in enumerate(text.encode().lower().split(b"\n")):
-            words = line.split()
-            if len(words) >= min_words:
-                rows.append(((doc_id, n), {tuple(words[i : i + 5]) for i in range(len(words) - 4)}))
-    group = {p: p for p, _ in rows}
+def plain_paragraphs(text, min_words):
+    lines = [line.split() for line in (text or "").encode().lower().split(b"\n")]
+    for n, line in enumerate(lines):
+        until = next((u for u in range(n + 1, len(lines) + 1) if sum(map(len, lines[n:u])) >= min_words), None)
+        if line and not until and not any(lines[:n]):
+            until = max(i + 1 for i, own in enumerate(lines) if own)
+        if line and until:
+            words = [w for own in lines[n:until] for w in own]
+            yield n, until, {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))}
+
+
+def plain_lines(texts, min_words=15):
+    """Every line to remove, with the first paragraph that links of at least 0.8 reach."""
+    rows = [((d, n), until, s) for d, t in sorted(texts, key=lambda r: r[0]) for n, until, s in plain_paragraphs(t, min_words)]
+    group = {p: p for p, *_ in rows}
     changed = True
     while changed:
         changed = False
-        for i, (p, a) in enumerate(rows):
-            for q, b in rows[i + 1 :]:
+        for i, (p, _, a) in enumerate(rows):
+            for q, _, b in rows[i + 1 :]:
                 if group[p] != group[q] and len(a & b) >= 0.8 * len(a | b):
                     group[p] = group[q] = min(group[p], group[q])
                     changed = True
-    return {p: g for p, g in group.items() if p != g}
+    found, ends = {}, {}
+    for (doc_id, n), until, _ in rows:
+        first = group[doc_id, n]
+        begins, end = ends.get((first, doc_id), (n, 0))
+        begins = begins if n < end else n  # an overlapping paragraph is part of the same occurrence
+        ends[first, doc_id] = begins, max(end, until)
+        if (doc_id, begins) != first:
+            for line in range(n, until):
+                found[doc_id, line] = min(first, found.get((doc_id, line), first))
+    return found
+
+
+def rows_of(found):
+    rows = found.collect()
+    lines = {(r.doc_id, r.line): (r.first_id, r.first_line) for r in rows}
+    assert len(lines) == len(rows)
+    return lines
 
 
 def test_edited_copies_are_found(spark):
@@ -39,10 +61,10 @@ def test_edited_copies_are_found(spark):
                 line[rng.randrange(len(line))] = rng.choice(words).upper()
             lines.append(" ".join(line))
         texts.append((i, "\n".join([*lines, "a short line"])))
-    found = repeated_paragraphs(spark.createDataFrame(texts, "doc_id long, text string").repartition(5), recall=0.999999).collect()
-    expected = plain_groups(texts)
-    assert {(r.doc_id, r.paragraph): (r.first_id, r.first_paragraph) for r in found} == expected
-    assert len(found) == len(expected) > 40
+    found = repeated_paragraphs(spark.createDataFrame(texts, "doc_id long, text string").repartition(5), recall=0.999999)
+    expected = plain_lines(texts)
+    assert rows_of(found) == expected
+    assert len(expected) > 40
 
 
 def test_blocks_connect_what_whole_bands_connect(spark):
@@ -54,16 +76,19 @@ def test_blocks_connect_what_whole_bands_connect(spark):
             line[at] = f"x{rng.randrange(4)}"
         texts.append((i, " ".join(line)))
     docs = spark.createDataFrame(texts, "doc_id long, text string")
-    found = repeated_paragraphs(docs, recall=0.9999, block_members=4).collect()
-    expected = plain_groups(texts)
-    assert {(r.doc_id, r.paragraph): (r.first_id, r.first_paragraph) for r in found} == expected
+    found = repeated_paragraphs(docs, recall=0.9999, block_members=4)
+    expected = plain_lines(texts)
+    assert rows_of(found) == expected
     assert 40 < len(expected) < 89
 
 
-def test_short_paragraphs_take_part(spark):
-    rows = [(1, "one line of five words\ntoo short a line"), (2, "too short a line\nOne line of  five words")]
-    found = repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert [tuple(r) for r in found] == [(2, 1, 1, 0)]
+def test_short_lines_take_part_with_the_next(spark):
+    words = [f"w{i}" for i in range(40)]
+    notice = "\n".join(" ".join(words[i : i + 4]) for i in range(0, 20, 4))
+    rows = [(1, f"own opening\n{notice}\n\n{' '.join(words[20:])}"), (2, f"{notice}\nlast line"), (3, "just so"), (4, "Just  so\n"), (5, "a\n" * 60)]
+    found = rows_of(repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert found == plain_lines(rows)
+    assert {line for doc_id, line in found if doc_id == 2} == {0, 1, 2, 3, 4} and (4, 0) in found and (5, 0) not in found
 
 
 def test_bands_reach_the_recall():
@@ -72,8 +97,8 @@ def test_bands_reach_the_recall():
 
 
 def test_copies_and_odd_rows(spark, warehouse, docs, corpus):
-    rows = {(r.doc_id, r.paragraph): r.first_id for r in queries.repeated_long_paragraphs(spark, warehouse).collect()}
-    expected = plain_groups([(d, t) for d, t, *_ in corpus if len(t or "") < 8000])
+    rows = rows_of(queries.repeated_long_paragraphs(spark, warehouse))
+    expected = plain_lines([(d, t) for d, t, *_ in corpus if len(t or "") < 8000])
     assert expected.keys() <= rows.keys()
     odd = spark.createDataFrame([(1, None), (1, None), (None, "a " * 50), (2, "a " * 50), (2, "a " * 50)], "doc_id long, text string")
     assert repeated_paragraphs(odd).count() == 0
