@@ -50,6 +50,14 @@ def to_batch(schema: pa.Schema, columns: list) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def free_name(name: str, df: DataFrame) -> str:
+    """The name, with underscores before it if a column has it already."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def partitions_for(rows: int, rows_per_partition: int) -> int:
     """Enough partitions that each holds about ``rows_per_partition`` rows."""
     return max(1, -(-rows // rows_per_partition))

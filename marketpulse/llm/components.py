@@ -33,12 +33,15 @@ def connecting_links(members: int, near: Callable[[int, np.ndarray], np.ndarray]
 
 
 def _hang_under_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
-    """Point neighbours of every node at the smallest node next to it (or the node itself)."""
+    """Point neighbours of every node at the smallest node next to it (or the node itself).
+
+    The smallest nodes are written first: the join can then split a node that holds much of the edges.
+    """
     if larger_only:
         both = edges.union(edges.select("v", "u"))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low"))
+        least = saved(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low")), "component-smallest")
         return both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("low").alias("v"))
-    least = edges.groupBy("u").agg(F.min("v").alias("low"))
+    least = saved(edges.groupBy("u").agg(F.min("v").alias("low")), "component-smallest")
     moved = edges.join(least, "u").select(F.col("v").alias("u"), F.col("low").alias("v"))
     return moved.union(least).where("u != v")
 

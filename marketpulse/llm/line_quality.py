@@ -181,7 +181,7 @@ def train_on_sample(
                 own = np.ascontiguousarray(chains.features[:, :LINE_FEATURES]).astype(np.float32)
                 yield pa.RecordBatch.from_pylist([{"label": label, "lengths": chains.lengths.tolist(), "features": own.tobytes()}])
 
-    rows = docs.join(F.broadcast(chosen), id_column).select("label", text_column).mapInArrow(
+    rows = docs.select(id_column, text_column).join(F.broadcast(chosen), id_column).select("label", text_column).mapInArrow(
         describe, "label long, lengths array<double>, features binary"
     ).collect()
     rows.sort(key=lambda r: (r["label"], r["lengths"], r["features"]))

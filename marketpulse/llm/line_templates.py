@@ -23,7 +23,7 @@ LINE_END = "\n"
 
 
 def template_keys(line: Column, leading_words: int, stretches: int, min_words: int, telling_words: int) -> Column:
-    """One key for each template the line follows; none for lines of fewer than ``min_words`` words.
+    """One key for each template the line follows; lines of fewer than ``min_words`` words have one key of all their words.
 
     Keys are odd where the template fixes ``telling_words`` words or more; words with digits do not count.
     """
@@ -45,7 +45,9 @@ def template_keys(line: Column, leading_words: int, stretches: int, min_words: i
 
             return F.array(*(key(open_at) for open_at in range(stretches)))
 
-        return F.when(count >= min_words, F.transform(F.array(parts), from_parts)[0]).otherwise(F.array().cast("array<long>"))
+        templates = F.transform(F.array(parts), from_parts)[0]
+        whole = F.array(F.shiftleft(F.xxhash64(words), 1))
+        return F.when(count >= min_words, templates).when(F.array_join(words, "") != "", whole).otherwise(F.array().cast("array<long>"))
 
     return F.transform(F.array(F.split(F.trim(plain), "[ \t]+")), keys)[0]
 
@@ -58,11 +60,12 @@ def without_recurring_lines(
 
     Two documents are enough for templates that fix ``telling_words`` words or
     more (without digits); others must recur in ``min_documents`` documents.
+    Lines of fewer than ``min_words`` words must agree in all of them.
 
     Returns the input's columns with the shortened text, plus ``n_lines`` and
     ``n_dropped_lines`` (int); input columns of those names are replaced.  The
-    first document is the one with the smallest id.  Lines of fewer than
-    ``min_words`` words always stay.  Texts that lose no line stay as they
+    first document is the one with the smallest id.  Lines without
+    a word always stay.  Texts that lose no line stay as they
     are, a null text stays null, rows without an id stay whole, and rows that
     repeat an id and text are treated alike.
     """
@@ -86,12 +89,14 @@ def without_recurring_lines(
     # Recurring templates grow with the corpus, so they are never sent whole to every executor.
     dropped = (
         places.join(recurring.hint("merge"), "key").where("id != first")
-        .groupBy("id", "version").agg(F.collect_set("line").alias("_dropped"))
+        .groupBy("id", "version").agg(F.collect_set("line").alias("dropped"))
+    )
+    # Texts are split before the join, so that lines are looked up in an array that exists once.
+    others = F.struct(*(c for c in docs.columns if c != text_column)).alias("others")
+    rows = docs.select(others, F.col(id_column).alias("id"), F.xxhash64(text_column).alias("version"), lines.alias("lines"))
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.coalesce("dropped", F.array().cast("array<int>")))
+    text = F.when(F.col("lines").isNotNull(), F.array_join(F.transform(left, lambda i: F.get("lines", i)), LINE_END))
+    return rows.join(dropped, ["id", "version"], "left").select(
+        *((text if c == text_column else F.col("others")[c]).alias(c) for c in docs.columns),
+        F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"), F.coalesce(F.array_size("dropped"), F.lit(0)).alias("n_dropped_lines"),
     )
-    left = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("_dropped", i)), LINE_END)
-    found = docs.join(dropped, (docs[id_column] == dropped.id) & (F.xxhash64(docs[text_column]) == dropped.version), "left")
-    return found.withColumns({
-        text_column: F.when(F.col("_dropped").isNull(), F.col(text_column)).otherwise(left),
-        "n_lines": F.coalesce(F.size(lines), F.lit(0)),
-        "n_dropped_lines": F.coalesce(F.array_size("_dropped"), F.lit(0)),
-    }).select(*docs.columns, "n_lines", "n_dropped_lines")

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketpulse.llm.batches import partitions_for
+from marketpulse.llm.batches import free_name, partitions_for
 
 
 def shuffled_shards(
@@ -36,6 +36,7 @@ def shuffled_shards(
     held in memory by one task, so ids should be (nearly) unique.
     """
     docs = docs.drop("shard", "slot")
+    name = free_name("bucket", docs)
     total = docs.agg(F.count(F.lit(1)), F.sum(F.octet_length(text_column))).first()
     rows, size = total[0], total[1] or 0
     buckets = partitions_for(size + 100 * rows, bucket_bytes)
@@ -55,8 +56,8 @@ def shuffled_shards(
         table = pa.Table.from_batches(held)
         del held
         # A fixed order first: rows arrive in the order the network brings them.
-        table = table.take(pc.sort_indices(table, sort_keys=[(c, "ascending") for c in ("bucket", id_column, text_column)]))
-        own = table.column("bucket").to_numpy()
+        table = table.take(pc.sort_indices(table, sort_keys=[(c, "ascending") for c in (name, id_column, text_column)]))
+        own = table.column(name).to_numpy()
         for number in np.unique(own):
             places = np.flatnonzero(own == number)
             places = np.random.default_rng([seed, int(number)]).permutation(places)
@@ -64,13 +65,13 @@ def shuffled_shards(
             shard = np.searchsorted(bounds, at, side="right") - 1
             step = max(1, len(places) * (8 << 20) // max(1, table.nbytes))
             for i in range(0, len(places), step):
-                part = table.take(pa.array(places[i : i + step])).drop_columns(["bucket"])
+                part = table.take(pa.array(places[i : i + step])).drop_columns([name])
                 part = part.append_column("shard", pa.array(shard[i : i + step], pa.int32()))
                 part = part.append_column("slot", pa.array(at[i : i + step] - bounds[shard[i : i + step]], pa.int64()))
                 yield from part.combine_chunks().to_batches()
 
     schema = docs.withColumns({"shard": F.lit(0), "slot": F.lit(0).cast("long")}).schema
-    return docs.withColumn("bucket", bucket).repartitionById(buckets, F.col("bucket")).mapInArrow(shuffle_bucket, schema)
+    return docs.withColumn(name, bucket).repartitionById(buckets, F.col(name)).mapInArrow(shuffle_bucket, schema)
 
 
 def write_shards(shuffled: DataFrame, path: str) -> None:

@@ -12,7 +12,7 @@ def test_recurring_templates_go_but_for_the_first(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = without_recurring_lines(docs, min_documents=5, min_words=8)
     assert "Python" not in found._jdf.queryExecution().toString()
-    cut = [(i, "\n".join(t.split("\n")[::2])) if i and t else (i, t) for i, t in rows]
+    cut = [(i, t.split("\n")[0]) if i and t else (i, t) for i, t in rows]
     assert sorted(((r.doc_id, r.text) for r in found.collect()), key=repr) == sorted(cut, key=repr)
     assert without_recurring_lines(docs.limit(0)).count() == 0
 
@@ -25,6 +25,21 @@ def test_long_lines_go_from_the_second_document_on(spark):
     assert found == {1: rows[0][1], 2: rows[1][1].replace(f"{long}\n", ""), 3: ""}
 
 
+def test_short_lines_go_where_they_recur_often(spark):
+    rows = [(i, f"{'abcdef'[i] * 3} stands alone\nRead more\n\n \t\nPage {i}", "x", "y") for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, id string, version string")
+    found = {r.doc_id: r for r in without_recurring_lines(docs).collect()}
+    assert found[0].text == rows[0][1] and found[0].id == "x" and found[0].version == "y"
+    assert all(found[i].text == rows[i][1].split("\n")[0] + "\n\n \t" and found[i].n_dropped_lines == 2 for i in range(1, 6))
+
+
+def test_very_long_texts_lose_many_lines(spark):
+    lines = [f"{'a' * (i % 90 + 1)} {'b' * (i // 90)} recurs" for i in range(40_000)]
+    rows = [(i, "\n".join([*lines, f"end {'xyzuvw'[i]}"])) for i in range(6)]
+    found = without_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(6)).collect()
+    assert {r.doc_id: r.text for r in found} == {0: rows[0][1]} | {i: f"end {'xyzuvw'[i]}" for i in range(1, 6)}
+
+
 def test_documents_without_an_id_pass_the_near_duplicate_stage(spark):
     rows = [(1, "a b c d e f g"), (2, "a b c d e f g"), (None, "a b c d e f g"), (None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

@@ -21,7 +21,7 @@ def test_account_of_shards(spark, warehouse, corpus):
 
 
 def test_result_depends_on_seed_not_layout(spark):
-    docs = spark.range(2000).selectExpr("id doc_id", "repeat('x', 500) text", "'clash' slot")
+    docs = spark.range(2000).selectExpr("id doc_id", "repeat('x', 500) text", "'clash' slot", "'clash' bucket")
 
     def order(df, seed):
         rows = shuffled_shards(df, 3, seed=seed, bucket_bytes=100_000).collect()
