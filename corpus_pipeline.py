@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpulse.llm.batches import saved
+from marketpulse.llm.batches import free_name, saved
 from marketpulse.llm.decontamination import with_benchmark_passages
 from marketpulse.llm.line_quality import with_quality
 from marketpulse.llm.line_templates import without_recurring_lines
@@ -26,8 +26,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines of recurring templates, and documents that had no other lines."""
-    left = without_recurring_lines(docs).where("n_dropped_lines = 0 or text rlike '\\\\S'")
+    """Drop lines of recurring templates, and documents that had little else: fragments would hide that they are copies."""
+    name = free_name("length_before", docs)
+    left = without_recurring_lines(docs.withColumn(name, F.length("text")))
+    left = left.where((F.col("n_dropped_lines") == 0) | (2 * F.length("text") >= F.col(name)) & F.col("text").rlike("\\S"))
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
