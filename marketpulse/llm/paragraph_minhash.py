@@ -1,6 +1,6 @@
 """Near-duplicate paragraphs by MinHash banding and exact comparison.
 
-Every line begins a paragraph, which runs on over the next lines until it has
+Every line begins a paragraph, which runs on into the next lines until it has
 enough words to tell it from others.  Paragraphs get MinHash values of their
 word shingles, cut into bands.  The number of bands follows from the wanted
 recall.  Distinct paragraphs that agree in a band meet, and only those have
@@ -58,19 +58,22 @@ def band_keys(shingles: np.ndarray, starts: np.ndarray, factors: np.ndarray, row
 def paragraphs_of(text: bytes, min_words: int) -> Iterator[tuple[int, int, list[bytes]]]:
     """First line, line after the last, and lower-case words of every paragraph.
 
-    Every line with a word begins one, which takes lines until it has
-    ``min_words`` words.  Lines at the end of the text that are too few for
-    that begin none, but a text with fewer words is one paragraph.
+    Every line with a word begins one: the line itself, and the words after
+    it until there are ``min_words``.  At the end of the text the words before
+    the line make up for those that lack.  Only whole lines count as covered.
+    A text with fewer words is one paragraph.
     """
     lines = [line.split() for line in text.lower().split(b"\n")]
     words, ends = [*chain.from_iterable(lines)], [*accumulate(map(len, lines))]
-    until, start = 0, 0
-    for number, end in enumerate(ends):
-        if end > start and (start + min_words <= len(words) or not start):
-            while until < len(ends) and ends[until] < min(start + min_words, len(words)):
+    until = start = 0
+    for number, own_end in enumerate(ends):
+        first = max(0, min(start, len(words) - min_words))
+        if own_end > start and (first or not start):
+            end = max(own_end, min(first + min_words, len(words)))
+            while ends[until] < end:
                 until += 1
-            yield number, until + 1, words[start : ends[until]]
-        start = end
+            yield number, until + (ends[until] == end), words[first:end]
+        start = own_end
 
 
 def repeated_paragraphs(
@@ -79,8 +82,8 @@ def repeated_paragraphs(
 ) -> DataFrame:
     """Find lines of paragraphs that nearly repeat an earlier paragraph.
 
-    A paragraph has whole lines and at least ``min_words`` words (see
-    :func:`paragraphs_of`).  Returns one row for each line to remove: the id,
+    A paragraph is a line, with words of the next ones if it has fewer than
+    ``min_words`` (see :func:`paragraphs_of`).  Returns one row for each line to remove: the id,
     ``line`` (from 0), and ``first_id`` and ``first_line``, where the first
     paragraph of the component begins, which stays.  Case of ASCII letters
     and white space do not matter.  Paragraphs of one text that overlap and

@@ -7,14 +7,16 @@ from marketpulse.llm.paragraph_minhash import bands_for, repeated_paragraphs
 
 
 def plain_paragraphs(text, min_words):
-    lines = [line.split() for line in (text or "").encode().lower().split(b"\n")]
-    for n, line in enumerate(lines):
-        until = next((u for u in range(n + 1, len(lines) + 1) if sum(map(len, lines[n:u])) >= min_words), None)
-        if line and not until and not any(lines[:n]):
-            until = max(i + 1 for i, own in enumerate(lines) if own)
-        if line and until:
-            words = [w for own in lines[n:until] for w in own]
-            yield n, until, {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))}
+    words = [(n, w) for n, line in enumerate((text or "").encode().lower().split(b"\n")) for w in line.split()]
+    for n in sorted({n for n, _ in words}):
+        own = [i for i, (line, _) in enumerate(words) if line == n]
+        first, end = own[0], max(own[-1] + 1, own[0] + min_words)
+        if end > len(words):
+            first, end = max(0, len(words) - min_words), len(words)
+        if first or not own[0]:
+            some = [w for _, w in words[first:end]]
+            until = words[end - 1][0] + (end == len(words) or words[end][0] != words[end - 1][0])
+            yield n, until, {tuple(some[i : i + 5]) for i in range(max(1, len(some) - 4))}
 
 
 def plain_lines(texts, min_words=15):
@@ -88,7 +90,7 @@ def test_short_lines_take_part_with_the_next(spark):
     rows = [(1, f"own opening\n{notice}\n\n{' '.join(words[20:])}"), (2, f"{notice}\nlast line"), (3, "just so"), (4, "Just  so\n"), (5, "a\n" * 60)]
     found = rows_of(repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")))
     assert found == plain_lines(rows)
-    assert {line for doc_id, line in found if doc_id == 2} == {0, 1, 2, 3, 4} and (4, 0) in found and (5, 0) not in found
+    assert {line for doc_id, line in found if doc_id == 2} == {0, 1, 2, 3} and (4, 0) in found and (5, 0) not in found
 
 
 def test_bands_reach_the_recall():
