@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpulse import session as ss
-from marketpulse.operators import clicks, exposures as ex, views as vw
+from marketpulse.operators import clicks, exposures as ex, journeys, views as vw
 from marketpulse.sources import sinks, versioned
 from marketpulse.sources.logs import read_daily_logs
 from marketpulse.sources.tables import read_table
@@ -296,3 +296,9 @@ def position_click_rates(spark: SparkSession, root: str, start=None, end=None) -
     positioned = ex.positioned_exposures(parse_input(spark, root, start, end))
     views = vw.view_events(read_table(spark, root, "app_events"), ss.as_day(start), ss.as_day(end))
     return clicks.position_click_rates(positioned, views)
+
+
+def recommended_orders(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Per log day, what was ordered within ``days`` days of being recommended to the buyer, and for how much."""
+    ss.use_utc(spark)
+    return journeys.recommended_orders(exposure_extraction(spark, root), read_table(spark, root, "user_orders"), days)

@@ -50,8 +50,26 @@ def user_dimension(spark: SparkSession, root: str, offset: int = 0, load_time=No
     if load_time is None:
         newest = users.agg(F.max("user_ctime")).first()[0]
         load_time = ss.midnight_after(ss.to_utc_datetime(newest).date())
+    return load_user_dimension(spark, users, load_time, offset, out)
+
+
+def load_user_dimension(spark: SparkSession, users: DataFrame, load_time, offset: int = 0, out: str | None = None) -> DataFrame:
+    """Write a new user dimension from a copy of the accounts."""
     accounts = users.dropDuplicates(["user_id"])
     dim = keys.with_validity(keys.with_surrogate_key(accounts, "sk", offset), ss.to_utc_datetime(load_time), None)
     out = out or ss.new_run_path(spark, "user-dimension")
     sinks.write_new_parquet(dim, out)
     return sinks.read_parquet(spark, out, USER_DIMENSION_SCHEMA)
+
+
+def refresh_user_dimension(spark: SparkSession, dimension: DataFrame, users: DataFrame, load_time, out: str | None = None) -> DataFrame:
+    """Write the user dimension as it is after loading a newer copy of the accounts at ``load_time``.
+
+    Rows that ended keep their values and validity times.  The refreshed table
+    goes to ``out`` (a new folder), so readers of the old one are not disturbed.
+    """
+    ss.use_utc(spark)
+    refreshed = keys.refreshed_dimension(dimension, users.dropDuplicates(["user_id"]), ss.to_utc_datetime(load_time), "user_id")
+    out = out or ss.new_run_path(spark, "user-dimension")
+    sinks.write_new_parquet(refreshed, out)
+    return sinks.read_parquet(spark, out, USER_DIMENSION_SCHEMA)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marketpulse import session as ss
 from marketpulse.functions.calendar import month_int, seconds_to_date
+from marketpulse.operators import journeys
 from marketpulse.operators import orders as od
 from marketpulse.sources import sinks
 from marketpulse.sources.tables import read_table
@@ -218,6 +219,10 @@ def day_epoch_seconds(spark: SparkSession, root: str) -> DataFrame:
     return od.day_epoch_seconds(orders_table(spark, root))
 
 
+def seller_response_time(spark: SparkSession, root: str) -> DataFrame:
+    """Per seller, mean and median time from a buyer's first chat about a listing to the order of it."""
+    ss.use_utc(spark)
+    return journeys.seller_response_time(read_table(spark, root, "topic_actions"), orders_table(spark, root))
 
 
 def seller_daily_sales(spark: SparkSession, root: str) -> DataFrame:
