@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from array import array
+from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate, chain, groupby
 from operator import itemgetter
@@ -76,6 +77,24 @@ def paragraphs_of(text: bytes, min_words: int) -> Iterator[tuple[int, int, list[
         start = own_end
 
 
+class RarestFirst:
+    """Finds sets of a group that may be alike: two such sets share one of the few that are rarest in the group."""
+
+    def __init__(self, sets: list[frozenset], similarity: float):
+        counts = Counter(chain.from_iterable(sets))
+        self.rarest = [
+            sorted(own, key=lambda s: (counts[s], s))[: len(own) - math.ceil(similarity * len(own) - 1e-9) + 1] for own in sets
+        ]
+        self.holders: dict[int, list[int]] = {}
+        for place, rarest in enumerate(self.rarest):
+            for shingle in rarest:
+                self.holders.setdefault(shingle, []).append(place)
+
+    def near(self, place: int) -> list[int]:
+        """Places of all sets that may be like the one at ``place``, in order."""
+        return sorted({other for shingle in self.rarest[place] for other in self.holders[shingle]})
+
+
 def repeated_paragraphs(
     docs: DataFrame, *, similarity: float = 0.8, recall: float = 0.995, shingle_words: int = 5, min_words: int = 15,
     rows: int = 5, block_members: int = 1000, id_column: str = "doc_id", text_column: str = "text",
@@ -169,19 +188,25 @@ def repeated_paragraphs(
         """Links that connect what is connected within a block."""
         for group in groups(batches, 3):
             names, sets = [r[3] for r in group], [r[4] for r in group]
-            found = connecting_links(len(group), lambda at, others: np.array([i for i, o in enumerate(others.tolist()) if near(sets[at], sets[o])], int))
+            index = RarestFirst(sets, similarity)
+
+            def linked(at: int, others: np.ndarray) -> np.ndarray:
+                return np.flatnonzero(np.isin(others, [o for o in index.near(at) if near(sets[at], sets[o])]))
+
+            found = connecting_links(len(group), linked)
             yield links([(names[a], names[b]) for a, b in found])
 
     def link_across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Links between the components of a part of the rest and of a block."""
         for group in groups(batches, 4):
             found: dict[tuple[int, int], tuple[int, int]] = {}
-            members = [r[5:] for r in group if not r[4]]
-            for name, component, own in (r[5:] for r in group if r[4]):
-                for other, other_component, shingles in members:
-                    pair = component, other_component
-                    if component != other_component and pair not in found and near(own, shingles):
-                        found[pair] = name, other
+            in_rest, names, components, sets = zip(*(r[4:] for r in group))
+            index = RarestFirst(sets, similarity)
+            for at in np.flatnonzero(in_rest).tolist():
+                for other in index.near(at):
+                    pair = components[at], components[other]
+                    if not in_rest[other] and pair[0] != pair[1] and pair not in found and near(sets[at], sets[other]):
+                        found[pair] = names[at], names[other]
             yield links(list(found.values()))
 
     def with_shingles(members: DataFrame) -> DataFrame:
