@@ -59,21 +59,26 @@ def band_keys(shingles: np.ndarray, starts: np.ndarray, factors: np.ndarray, row
 def paragraphs_of(text: bytes, min_words: int) -> Iterator[tuple[int, int, list[bytes]]]:
     """First line, line after the last, and lower-case words of every paragraph.
 
-    Every line with a word begins one: the line itself, and the words after
-    it until there are ``min_words``.  At the end of the text the words before
-    the line make up for those that lack.  Only whole lines count as covered.
-    A text with fewer words is one paragraph.
+    Every line with a word begins one.  A line of ``min_words`` words stands
+    alone.  A shorter one takes words after it until there are twice as many:
+    then a common line with something else behind it is not half like all its
+    other uses.  At the end of the text the words before the line make up for
+    those that lack, and lines that would get the same words share a paragraph.
+    Only whole lines count as covered.
     """
     lines = [line.split() for line in text.lower().split(b"\n")]
     words, ends = [*chain.from_iterable(lines)], [*accumulate(map(len, lines))]
-    until = start = 0
+    until, start, last = 0, 0, None
     for number, own_end in enumerate(ends):
-        first = max(0, min(start, len(words) - min_words))
-        if own_end > start and (first or not start):
-            end = max(own_end, min(first + min_words, len(words)))
+        size = own_end - start if own_end - start >= min_words else 2 * min_words
+        first = max(0, min(start, len(words) - size))
+        end = min(first + size, len(words))
+        if own_end > start and (first, end) != last:
+            until = number
             while ends[until] < end:
                 until += 1
             yield number, until + (ends[until] == end), words[first:end]
+            last = first, end
         start = own_end
 
 
@@ -102,7 +107,7 @@ def repeated_paragraphs(
     """Find lines of paragraphs that nearly repeat an earlier paragraph.
 
     A paragraph is a line, with words of the next ones if it has fewer than
-    ``min_words`` (see :func:`paragraphs_of`).  Returns one row for each line to remove: the id,
+    ``min_words`` words (see :func:`paragraphs_of`).  Returns one row for each line to remove: the id,
     ``line`` (from 0), and ``first_id`` and ``first_line``, where the first
     paragraph of the component begins, which stays.  Case of ASCII letters
     and white space do not matter.  Paragraphs of one text that overlap and

@@ -8,12 +8,14 @@ from marketpulse.llm.paragraph_minhash import bands_for, repeated_paragraphs
 
 def plain_paragraphs(text, min_words):
     words = [(n, w) for n, line in enumerate((text or "").encode().lower().split(b"\n")) for w in line.split()]
+    seen = set()
     for n in sorted({n for n, _ in words}):
         own = [i for i, (line, _) in enumerate(words) if line == n]
-        first, end = own[0], max(own[-1] + 1, own[0] + min_words)
+        first, end = own[0], own[0] + (len(own) if len(own) >= min_words else 2 * min_words)
         if end > len(words):
-            first, end = max(0, len(words) - min_words), len(words)
-        if first or not own[0]:
+            first, end = max(0, len(words) - 2 * min_words), len(words)
+        if (first, end) not in seen:
+            seen.add((first, end))
             some = [w for _, w in words[first:end]]
             until = words[end - 1][0] + (end == len(words) or words[end][0] != words[end - 1][0])
             yield n, until, {tuple(some[i : i + 5]) for i in range(max(1, len(some) - 4))}
@@ -85,12 +87,12 @@ def test_blocks_connect_what_whole_bands_connect(spark):
 
 
 def test_short_lines_take_part_with_the_next(spark):
-    words = [f"w{i}" for i in range(40)]
-    notice = "\n".join(" ".join(words[i : i + 4]) for i in range(0, 20, 4))
-    rows = [(1, f"own opening\n{notice}\n\n{' '.join(words[20:])}"), (2, f"{notice}\nlast line"), (3, "just so"), (4, "Just  so\n"), (5, "a\n" * 60)]
+    words = [f"w{i}" for i in range(60)]
+    notice = "\n".join(" ".join(words[i : i + 4]) for i in range(0, 36, 4))
+    rows = [(1, f"own opening\n{notice}\n\n{' '.join(words[36:])}"), (2, f"{notice}\nlast line"), (3, "just so"), (4, "Just  so\n"), (5, "a\n" * 60)]
     found = rows_of(repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")))
     assert found == plain_lines(rows)
-    assert {line for doc_id, line in found if doc_id == 2} == {0, 1, 2, 3} and (4, 0) in found and (5, 0) not in found
+    assert {line for doc_id, line in found if doc_id == 2} >= {0, 1, 2, 3, 4, 5, 6, 7} and (4, 0) in found and (5, 0) not in found
 
 
 def test_bands_reach_the_recall():
