@@ -263,6 +263,13 @@ def _publish_days(spark, rows: DataFrame, table: str, start: dt.date, end: dt.da
     return attempt
 
 
+def append_click_rates(spark: SparkSession, rows: DataFrame, table: str) -> None:
+    """Add report rows to the days they are for, beside the rows that those days already have."""
+    attempt = versioned.new_attempt()
+    versioned.write_attempt(rows, table, attempt)
+    versioned.commit(spark, table, [r.day for r in rows.select("day").distinct().collect()], attempt, replace=False)
+
+
 def click_rate_rows(spark: SparkSession, table: str) -> DataFrame:
     """The rows that the click-rate report table holds."""
     current = versioned.read_current(spark, table, "day", CLICK_REPORT_SCHEMA)

@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import logging
-from concurrent.futures import Future, ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpulse import session as ss
+from marketpulse.operators import requested as rqd
 from marketpulse.operators import requests as rq
 from marketpulse.plans import clicks, orders
+from marketpulse.sources import sinks
 from marketpulse.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
-
 def _requests(spark: SparkSession, root: str) -> DataFrame:
     ss.use_utc(spark)
     return read_table(spark, root, "run_requests")
@@ -60,33 +57,37 @@ def report_run_plan(spark: SparkSession, root: str, launch: bool = True) -> Data
     """
     plan = rq.report_run_plan(_requests(spark, root))
     if launch:
-        launch_runs(spark, root)
+        requested_reports(spark, root)
     return plan
 
 
-def launch_runs(spark: SparkSession, root: str, max_concurrent: int = 4) -> dict[int, DataFrame]:
-    """Run the report of every valid request as of the time it was made; returns each run's rows.
+def requested_reports(spark: SparkSession, root: str, report_tables: str | None = None) -> DataFrame:
+    """Run the report of every valid request as of the time it was made, and return all their rows.
 
-    Requests are read one by one, and up to ``max_concurrent`` reports are
-    submitted at once, so small reports share the cluster instead of queueing.
+    All requests share one plan, so the tables are read as often for a
+    thousand requests as for one.  The rows are also appended to the
+    table of their report, ``click_rate``, ``repeat_buyers`` or ``activity``
+    under ``report_tables``.
     """
-    received = _requests(spark, root)
-    plan = rq.report_run_plan(received)
-    log.warning("rejected requests: %d", plan.where(~F.col("valid")).count())
-    given = received.select("request_id", "requested_at", (rq.is_missing("startday") | rq.is_missing("endday")).alias("no_days"))
-
-    def run(r) -> DataFrame:
-        clock = dt.datetime.fromtimestamp(r.clock, dt.timezone.utc)
-        days = (None, None) if r.no_days else (r.start_day, r.end_day)
-        if r.job == "click_rate":
-            return clicks.click_rate_report(spark, root, *days, as_of=clock)
-        if r.job == "return_ratio":
-            return orders.repeat_buyer_report(spark, root, r.threshold, *days, as_of=clock)
-        return orders.activity_decline_report(spark, root, r.month_start, r.threshold, as_of=clock)
-
-    due = plan.where("valid").join(given, "request_id").withColumn("clock", F.unix_timestamp("requested_at"))
-    runs: dict[int, Future] = {}
-    with ThreadPoolExecutor(max_workers=max_concurrent) as pool:
-        for r in due.toLocalIterator():
-            runs[r.request_id] = pool.submit(run, r)
-    return {request_id: run.result() for request_id, run in runs.items()}
+    runs = rqd.due_runs(_requests(spark, root)).checkpoint()
+    sold = orders.orders_table(spark, root)
+    parts = [rqd.repeat_buyers(runs, sold), rqd.declining_users(runs, sold)]
+    days = runs.where("job = 'click_rate'").agg(F.min("start_day"), F.max("end_day")).first()
+    if days[0] is not None:
+        report = clicks.click_report(spark, root, *days, as_of=ss.midnight_after(days[1]))
+        parts.append(rqd.click_rates(runs, report))
+    rows = reduce(DataFrame.union, parts)
+    rows = sinks.staged(spark, rows, ss.new_run_path(spark, "requested-reports")).select(*rqd.COLUMNS)
+    _append_reports(spark, rows, report_tables or ss.shared_path(spark, "reports"))
+    return rows
+
+
+def _append_reports(spark: SparkSession, rows: DataFrame, tables: str) -> None:
+    """Append each report's rows to its own table, in that table's columns."""
+    clicks.append_click_rates(spark, rows.where("job = 'click_rate'").select(
+        "day", F.col("subject").alias("user_create_type"), F.col("ratio").alias("launcher_click_ratio"), "create_time"
+    ), f"{tables}/click_rate")
+    for job, table, ratio in (("return_ratio", "repeat_buyers", "launcher_return_ratio"), ("active_ratio", "activity", "launcher_active_ratio")):
+        sinks.append_parquet(rows.where(F.col("job") == job).select(
+            "day", F.col("subject").cast("long").alias("user_id"), F.col("ratio").alias(ratio), F.col("threshold").alias("launcher_point_ratio"), "create_time"
+        ), f"{tables}/{table}")

@@ -76,7 +76,7 @@ def _day(rnd):
 @pytest.mark.parametrize("seed", [11, 12])
 def test_generated_requests(spark, tmp_path, seed, monkeypatch):
     # Only the parameters are compared: there are no tables to report on.
-    monkeypatch.setattr("marketpulse.plans.requests.launch_runs", lambda *_: {})
+    monkeypatch.setattr("marketpulse.plans.requests.requested_reports", lambda *_: None)
     rnd = random.Random(seed)
     rows = []
     for i in range(1500):
