@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,3 +58,23 @@ def interest_recommendations(ratings: DataFrame, topics: DataFrame, categories:
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), F.desc("topic_ctime"), F.asc("topic_id"))
     top = found.withColumn("position", F.row_number().over(best_first)).where(F.col("position") <= k)
     return top.select("user_id", F.col("position").cast("int").alias("position"), "topic_id", "score")
+
+
+def liked_together(actions: DataFrame, categories: DataFrame, min_share: float = 0.1) -> DataFrame:
+    """Sets of two or more categories that at least ``min_share`` of the users like together.
+
+    Only users who like a listing with a category count.  ``support`` is a set's share of them,
+    and ``lift`` says how many times more often that is than if its categories were liked independently.
+    """
+    liked = actions.where("action_type = 'like'").select("user_id", "topic_id").distinct()
+    baskets = liked.join(categories, "topic_id").groupBy("user_id").agg(F.collect_set("category").alias("items")).checkpoint()
+    users = baskets.count()
+    # The search rounds its own limit up, so it is given a slightly lower one and the exact limit follows.
+    found = FPGrowth(minSupport=min_share * (1 - 1e-9)).fit(baskets).freqItemsets.checkpoint()
+    found = found.where(F.col("freq") >= F.lit(Decimal(str(min_share)) * users)).withColumn("support", F.col("freq") / F.lit(users))
+    alone = found.where("size(items) = 1").select(F.col("items")[0].alias("category"), F.col("support").alias("alone"))
+    sets = found.where("size(items) > 1").select(F.array_sort("items").alias("categories"), F.col("freq").alias("users"), "support")
+    by_chance = sets.withColumn("category", F.explode("categories")).join(alone, "category").groupBy("categories", "users", "support").agg(
+        F.product("alone").alias("chance")
+    )
+    return by_chance.select("categories", "users", "support", (F.col("support") / F.col("chance")).alias("lift"))

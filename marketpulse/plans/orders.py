@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marketpulse import session as ss
 from marketpulse.functions.calendar import month_int, seconds_to_date
-from marketpulse.operators import journeys
+from marketpulse.operators import backlog, journeys
 from marketpulse.operators import orders as od
 from marketpulse.sources import sinks
 from marketpulse.sources.tables import read_table
@@ -248,3 +248,10 @@ def activity_report_to_database(spark: SparkSession, root: str, url: str, table:
     staged = sinks.read_parquet(spark, staged_path, ACTIVITY_REPORT_SCHEMA)
     sinks.append_jdbc(staged, url, table, properties, num_partitions=num_partitions)
     return spark.read.jdbc(url, table, properties=dict(properties or {}))
+
+
+def order_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and status, the orders that took the status and those standing in it at the day's end."""
+    ss.use_utc(spark)
+    found = backlog.order_backlog(read_table(spark, root, "order_changes"), orders_table(spark, root))
+    return found.select("day", "status", "entered", "entered_cents", "standing", "standing_cents")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketpulse import session as ss
+from marketpulse.operators import ranks
 from marketpulse.operators import relationships as rl
 from marketpulse.sources import sinks
 from marketpulse.sources.tables import read_table
@@ -82,3 +83,8 @@ def intimacy_export(spark: SparkSession, root: str, out: str | None = None) -> D
 def group_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Each buyer's group list as a JSON-lines search document."""
     return _export(spark, user_groups(spark, root), GROUP_SCHEMA, "groups", out)
+
+
+def trader_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Rank traders by how much of all buying leads to them; buyers who are bought from a lot count for more."""
+    return ranks.trader_rank(_orders(spark, root))

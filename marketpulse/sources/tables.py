@@ -19,6 +19,7 @@ TABLES = (
     "topics",          # listings
     "topic_actions",   # behaviour on listings
     "user_orders",     # orders
+    "order_changes",   # status changes of orders
     "access_log",      # API gateway lines
     "tag_categories",  # keyword dictionary of product categories
     "run_requests",    # report run requests
