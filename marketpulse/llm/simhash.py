@@ -29,6 +29,8 @@ from marketpulse.llm.components import connected_components, connecting_links
 BITS = 64
 ALL_BITS = (1 << BITS) - 1
 SHINGLES_AT_ONCE = 1 << 16
+# Fingerprints of one block of a crowded group; two blocks meet in one task.
+BLOCK_SIZE = 50_000
 
 
 def fingerprint(text: bytes, shingle_words: int = 4, seed: int = 42) -> int:
@@ -100,12 +102,13 @@ def linked_to(one: np.uint64, others: np.ndarray, chain: list[tuple[np.uint64, i
     return places
 
 
-def fingerprint_links(classes: DataFrame, max_bits: int) -> DataFrame:
+def fingerprint_links(classes: DataFrame, max_bits: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Links (``a``, ``b``) between representatives of fingerprints that differ in at most ``max_bits`` bits.
 
     ``classes`` has distinct ``fingerprint`` values with one ``representative``
     each.  The links connect exactly the fingerprints that all such pairs
-    would connect.
+    would connect.  A group of more than ``block_size`` candidates is cut into
+    blocks, and every two of them are compared in a task of their own.
     """
     ring = Ring(max_bits)
     chains = [ring.chain_masks(start) for start, _ in ring.pairs]
@@ -127,29 +130,36 @@ def fingerprint_links(classes: DataFrame, max_bits: int) -> DataFrame:
                 ends = names[np.array(links)]
                 yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], names=["a", "b"])
 
-    grouped = listed.repartition("pair", "bits").sortWithinPartitions("pair", "bits", "fingerprint")
+    sizes = listed.groupBy("pair", "bits").agg(F.ceil(F.count(F.lit(1)) / block_size).alias("blocks")).where("blocks > 1")
+    blocks = F.coalesce("blocks", F.lit(1))
+    block = F.pmod(F.xxhash64("fingerprint"), blocks)
+    meetings = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: F.least(block, other) * blocks + F.greatest(block, other))
+    placed = listed.join(saved(sizes, "crowded-fingerprints"), ["pair", "bits"], "left").select(
+        "pair", "bits", F.explode(meetings).alias("meeting"), "fingerprint", "representative"
+    )
+    grouped = placed.repartition("pair", "bits", "meeting").sortWithinPartitions("pair", "bits", "meeting", "fingerprint")
     return grouped.mapInArrow(search, "a long, b long")
 
 
 def sorted_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Groups of two or more rows with equal (pair, bits) from sorted batches, across batch borders."""
+    """Groups of two or more rows with equal (pair, bits, meeting) from sorted batches, across batch borders."""
     held: list[np.ndarray] = []
 
     def groups(rows: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        starts = np.flatnonzero(np.r_[True, (rows[1:, :2] != rows[:-1, :2]).any(1)])
+        starts = np.flatnonzero(np.r_[True, (rows[1:, :3] != rows[:-1, :3]).any(1)])
         ends = np.r_[starts[1:], len(rows)]
         several = ends - starts > 1
         for a, b in zip(starts[several].tolist(), ends[several].tolist()):
-            yield int(rows[a, 0]), np.ascontiguousarray(rows[a:b, 2]), rows[a:b, 3]
+            yield int(rows[a, 0]), np.ascontiguousarray(rows[a:b, 3]), rows[a:b, 4]
 
     for batch in batches:
         if not batch.num_rows:
             continue
         rows = np.column_stack([c.to_numpy(zero_copy_only=False).astype(np.int64) for c in batch.columns])
-        if held and (held[-1][-1, :2] == rows[-1, :2]).all():
+        if held and (held[-1][-1, :3] == rows[-1, :3]).all():
             held.append(rows)  # the last group goes on beyond this batch
             continue
-        last = np.flatnonzero((rows[:, :2] != rows[-1, :2]).any(1))
+        last = np.flatnonzero((rows[:, :3] != rows[-1, :3]).any(1))
         cut = int(last[-1]) + 1 if len(last) else 0
         if cut or held:
             yield from groups(np.concatenate([*held, rows[:cut]]))

@@ -43,8 +43,8 @@ def test_account_matches_all_pairs(spark, warehouse, corpus):
     assert len(rows) == len(corpus)
 
 
-@pytest.mark.parametrize("max_bits", [0, 1, 3, 4, 7])
-def test_links_connect_what_all_pairs_connect(spark, max_bits):
+@pytest.mark.parametrize("max_bits, block_size", [(0, 50_000), (1, 50_000), (3, 2), (4, 50_000), (4, 3), (7, 10)])
+def test_links_connect_what_all_pairs_connect(spark, max_bits, block_size):
     rng = random.Random(max_bits)
     centres = [rng.getrandbits(64) for _ in range(40)]
     prints = set(centres)
@@ -54,7 +54,7 @@ def test_links_connect_what_all_pairs_connect(spark, max_bits):
             prints.add(c)
     prints = dict(enumerate(sorted(prints, key=lambda p: (p * 7919) % 10007)))
     rows = [(p - (1 << 64) if p >> 63 else p, i) for i, p in prints.items()]
-    links = fingerprint_links(spark.createDataFrame(rows, "fingerprint long, representative long"), max_bits)
+    links = fingerprint_links(spark.createDataFrame(rows, "fingerprint long, representative long"), max_bits, block_size)
     found = {r.node: r.component for r in connected_components(links).collect()}
     expected = {i: g for i, g in plain_groups(prints, max_bits).items() if i != g}
     assert found == expected
