@@ -11,28 +11,39 @@ from marketpulse.functions.calendar import SECONDS_PER_DAY, seconds_to_date, tim
 from marketpulse.functions.ratios import ratio4
 
 VIEW_EVENTS = ("ViewTopic", "commodityDetail")
+VISIT_GAP = 1800  # seconds without an event after which a visit is over
 
 
-def app_visits(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+def app_visits(events: DataFrame, gap_seconds: int = VISIT_GAP) -> DataFrame:
     """Cut each visitor's events into visits: a new one starts more than ``gap_seconds`` after the event before.
 
-    Events in the same stretch of ``gap_seconds`` on the clock always belong to
-    one visit, so they are first summed up per stretch with partial
-    aggregation.  Only these few rows per visitor are then put in order, so a
-    visitor with a third of all events burdens no task.  Rows equal in all
-    columns count once.
+    Rows equal in all columns count once.
     """
-    stretch = F.floor(F.unix_micros("time") / F.lit(gap_seconds * 1_000_000))
-    parts = events.distinct().groupBy("distinct_id", stretch.alias("stretch")).agg(
-        F.min("time").alias("first"), F.max("time").alias("last"), F.count(F.lit(1)).alias("events"),
+    return joined_visits(visit_parts(events, gap_seconds), "distinct_id", gap_seconds=gap_seconds)
+
+
+def visit_parts(events: DataFrame, gap_seconds: int = VISIT_GAP) -> DataFrame:
+    """Events summed up per visitor, day and stretch of ``gap_seconds`` on the clock.
+
+    Events in the same stretch always belong to one visit.  With partial
+    aggregation and only these few rows per visitor to be put in order later,
+    a visitor with a third of all events burdens no task.
+    """
+    stretch = F.floor(F.unix_micros("time") / F.lit(gap_seconds * 1_000_000)).alias("stretch")
+    return events.distinct().groupBy("distinct_id", timestamp_to_date("time").alias("day"), stretch).agg(
+        F.min("time").alias("visit_start"), F.max("time").alias("visit_end"), F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("event").isin(*VIEW_EVENTS)).alias("topic_views"), F.bool_or(F.col("event") == "PayOrder").alias("paid"),
-    )
-    by_time = Window.partitionBy("distinct_id").orderBy("stretch")
-    wait = F.unix_micros("first") - F.unix_micros(F.lag("last").over(by_time))
+    ).drop("stretch")
+
+
+def joined_visits(parts: DataFrame, *keys: str, gap_seconds: int = VISIT_GAP) -> DataFrame:
+    """Parts of visits with equal ``keys`` and at most ``gap_seconds`` between them as one."""
+    by_time = Window.partitionBy(*keys).orderBy("visit_start")
+    wait = F.unix_micros("visit_start") - F.unix_micros(F.lag("visit_end").over(by_time))
     starts = parts.withColumn("starts", F.coalesce(wait > gap_seconds * 1_000_000, F.lit(True)))
     numbered = starts.withColumn("visit", F.count_if("starts").over(by_time))
-    return numbered.groupBy("distinct_id", "visit").agg(
-        F.min("first").alias("visit_start"), F.max("last").alias("visit_end"), F.sum("events").alias("events"),
+    return numbered.groupBy(*keys, "visit").agg(
+        F.min("visit_start").alias("visit_start"), F.max("visit_end").alias("visit_end"), F.sum("events").alias("events"),
         F.sum("topic_views").alias("topic_views"), F.bool_or("paid").alias("paid"),
     ).drop("visit")
 

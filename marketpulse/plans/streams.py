@@ -89,3 +89,12 @@ def click_rate_stream(spark: SparkSession, root: str, folder: str | None = None,
     jobs.click_rate_stream(spark, table_path(root, "rank_log"), table_path(root, "app_events"), users, folder,
                            checkpoint, max_files_per_trigger=max_files_per_trigger)
     return jobs.click_rate_counts(spark, folder)
+
+
+def visit_stream(spark: SparkSession, root: str, folder: str | None = None, checkpoint: str | None = None,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream app events and keep the table of app visits current."""
+    ss.use_utc(spark)
+    folder, checkpoint = _folders(spark, "visit-stream", folder, checkpoint)
+    jobs.visit_stream(spark, table_path(root, "app_events"), folder, checkpoint, max_files_per_trigger)
+    return jobs.visits(spark, folder)

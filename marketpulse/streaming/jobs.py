@@ -9,7 +9,7 @@ a checkpoint folder and writes in a way that a restart cannot duplicate:
   batch adds nothing;
 * click-rate counts are recomputed per touched day from the committed
   exposures and views and published as a new committed version of those
-  days (see :mod:`marketpulse.sources.versioned`).
+  days (see :mod:`marketpulse.sources.versioned`), and so are app visits.
 
 ``trigger_once=True`` processes what is available and stops (a scheduled
 run); ``False`` keeps the query running and returns it.
@@ -17,14 +17,16 @@ run); ``False`` keeps the query running and returns it.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from marketpulse.functions.calendar import day_int_to_date, timestamp_to_date
-from marketpulse.operators import clicks, exposures as ex, views as vw
+from marketpulse.operators import clicks, exposures as ex, journeys, views as vw
 from marketpulse.sources import sinks, upserts, versioned
 from marketpulse.sources.paths import is_file
 
@@ -33,6 +35,9 @@ VIEW_SCHEMA = "user_id string, topic_id bigint, day date"
 COMPONENT_SCHEMA = (
     "horizon int, exp_in bigint, view_in bigint, exp_out bigint, view_out bigint, day date"
 )
+VISIT_SCHEMA = (
+    "distinct_id string, visit_start timestamp, visit_end timestamp, events bigint, topic_views bigint, paid boolean, day date"
+)
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -202,3 +207,50 @@ def click_rate_counts(spark: SparkSession, folder: str) -> DataFrame:
     rates = clicks.click_rates(comps)
     return rates.select("day", "horizon", "exp_in", "view_in", "exp_out", "view_out", "launcher_in", "launcher_out")
 
+
+def visit_stream(spark: SparkSession, source: str, folder: str, checkpoint: str, max_files_per_trigger: int | None = None,
+                 trigger_once: bool = True) -> StreamingQuery:
+    """Keep a table of app visits current while events arrive, however late.
+
+    Each batch adds its events to a store keyed by day and batch id, and sums
+    up the visits within each day it touched again from all events of that
+    day, so events delivered twice change nothing.  These parts are joined across midnight, and every
+    start day on which a visit may have changed, merged or vanished gets a new
+    committed version.  Events of other days are not read again, only
+    the far fewer parts.  :func:`visits` reads the table.
+    """
+    events = file_stream(spark, source, max_files_per_trigger)
+    stored = [*events.schema.fields, StructField("on_day", DateType()), StructField("part", StringType())]
+    event_store, part_store, result = f"{folder}/events", f"{folder}/parts", f"{folder}/visits"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch = sinks.staged(spark, batch.withColumn("on_day", timestamp_to_date("time")), f"{folder}/batches/{batch_id}-{uuid.uuid4().hex}")
+        touched = sorted(r[0] for r in batch.select("on_day").distinct().collect())
+        if not touched:
+            return
+        attempt = versioned.new_attempt()
+        part = F.concat_ws(" ", F.col("on_day").cast("string"), F.lit(str(batch_id)))
+        versioned.write_attempt(batch.withColumn("part", part), event_store, attempt, partition_by=("on_day",))
+        versioned.commit(spark, event_store, [f"{day.isoformat()} {batch_id}" for day in touched], attempt)
+
+        of_days = F.substring_index("key", " ", 1).isin([day.isoformat() for day in touched])
+        seen = versioned.read_matching(spark, event_store, "part", StructType(list(stored)), of_days).where(F.col("on_day").isin(touched))
+        within_days = journeys.joined_visits(journeys.visit_parts(seen.drop("on_day", "part")), "distinct_id", "day")
+        versioned.write_attempt(within_days, part_store, attempt, partition_by=("day",))
+        versioned.commit(spark, part_store, [day.isoformat() for day in touched], attempt)
+
+        parts = versioned.read_current(spark, part_store, "day", VISIT_SCHEMA)
+        joined = journeys.joined_visits(parts, "distinct_id").withColumn("day", timestamp_to_date("visit_start"))
+        meets = F.exists(F.lit(touched), lambda day: day.between(F.col("day"), timestamp_to_date("visit_end")))
+        changed = {r[0] for r in joined.where(meets).select("day").distinct().collect()}
+        # A visit that an event now leads into began at most one day after it.
+        changed |= {day + dt.timedelta(days=n) for day in touched for n in (0, 1)}
+        versioned.write_attempt(joined.where(F.col("day").isin(sorted(changed))), result, attempt, partition_by=("day",))
+        versioned.commit(spark, result, [day.isoformat() for day in sorted(changed)], attempt)
+
+    return _run(events.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint), trigger_once)
+
+
+def visits(spark: SparkSession, folder: str) -> DataFrame:
+    """The visits that a visit stream's folder holds now."""
+    return versioned.read_current(spark, f"{folder}/visits", "day", VISIT_SCHEMA).drop("day")
