@@ -5,23 +5,52 @@ from __future__ import annotations
 from decimal import Decimal
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpulse.operators.keys import with_ordered_index
 
 
-def listings_by_category_set(topics: DataFrame, categories: DataFrame) -> DataFrame:
-    """Listings on sale with their sorted ``categories``, numbered by ``place`` from 1 within each set, newest first.
+def _subsets(categories: Column) -> Column:
+    """All subsets of a sorted array, each sorted, without the empty one."""
+    none = F.array(F.array().cast("array<string>"))
+    grown = F.aggregate(categories, none, lambda found, c: F.concat(found, F.transform(found, lambda part: F.concat(part, F.array(c)))))
+    return F.filter(grown, lambda part: F.size(part) > 0)
 
-    The numbers come from one sort over all listings, so no set is sorted by a single task.
+
+def listings_by_shared_categories(topics: DataFrame, categories: DataFrame) -> DataFrame:
+    """Listings on sale under every ``shared`` subset of their categories, newest first within each.
+
+    ``number`` is gap-free over all rows.  The numbers come from one sort over
+    all listings, so no subset is sorted by a single task.
     """
     sets = categories.groupBy("topic_id").agg(F.sort_array(F.collect_set("category")).alias("categories"))
     on_sale = topics.where(F.col("status") == "on_sale").select("topic_id", "topic_ctime").join(sets, "topic_id")
-    order = [F.asc("categories"), F.desc("topic_ctime"), F.asc("topic_id")]
-    numbered = with_ordered_index(on_sale, "number", order, tie_breakers=["topic_id"])
-    firsts = numbered.groupBy("categories").agg(F.min("number").alias("first"), F.count(F.lit(1)).alias("listings"))
-    return numbered.join(firsts, "categories").select("categories", "topic_id", "topic_ctime", (F.col("number") - F.col("first") + 1).alias("place"), "listings")
+    shared = on_sale.select(F.explode(_subsets(F.col("categories"))).alias("shared"), "topic_id", "topic_ctime")
+    order = [F.asc("shared"), F.desc("topic_ctime"), F.asc("topic_id")]
+    return with_ordered_index(shared, "number", order, tie_breakers=["topic_id"])
+
+
+def shared_interests(interests: DataFrame, shared: DataFrame) -> DataFrame:
+    """Each user's subsets of categories with interest that listings have, with the summed interest as ``score``.
+
+    Subsets grow by one category at a time and go on only if a listing has
+    them, so a user meets no more subsets than there are among the listings.
+    """
+    known = shared.select("shared")
+    longest = known.agg(F.max(F.size("shared"))).first()[0] or 0
+    by_user = interests.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("category", "interest"))).alias("rest"))
+    grown = by_user.select("user_id", F.array().cast("array<string>").alias("shared"), F.lit(0.0).alias("score"), "rest")
+    found = grown.select("user_id", "shared", "score").limit(0)
+    for _ in range(longest):
+        grown = grown.select("user_id", "shared", "score", "rest", F.posexplode("rest").alias("at", "next")).select(
+            "user_id",
+            F.concat("shared", F.array("next.category")).alias("shared"),
+            (F.col("score") + F.col("next.interest")).alias("score"),
+            F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"),
+        ).join(known, "shared", "left_semi").checkpoint()
+        found = found.union(grown.select("user_id", "shared", "score"))
+    return found
 
 
 def interest_recommendations(ratings: DataFrame, topics: DataFrame, categories: DataFrame, k: int = 50) -> DataFrame:
@@ -31,32 +60,26 @@ def interest_recommendations(ratings: DataFrame, topics: DataFrame, categories:
     listings, and a listing scores the sum over its categories.  Ties go to
     newer listings, then to smaller ids.
 
-    All listings with the same set of categories have the same score, so
-    users meet sets, not listings.  Of each set only the first ``k`` listings
-    and as many more as the user must not get can matter, and of the sets only
-    those that less than ``k`` better listings come before.
+    Users meet the categories that they share with listings, not listings.
+    A listing scores at least the interest in any of its categories, so of all
+    listings with the same shared categories only the newest ``k`` and as many
+    more as the user must not get can matter.  Shared categories with less
+    interest than others that already offer ``k`` listings cannot matter at all.
     """
-    listed = listings_by_category_set(topics, categories).checkpoint()
-    sets = listed.groupBy("categories").agg(F.count(F.lit(1)).alias("listings"))
+    listed = listings_by_shared_categories(topics, categories).checkpoint()
+    shared = listed.groupBy("shared").agg(F.min("number").alias("first"), F.count(F.lit(1)).alias("listings")).checkpoint()
     interests = ratings.join(categories, "topic_id").groupBy("user_id", "category").agg(F.sum("rating").alias("interest")).where("interest > 0")
-    scores = (
-        interests.join(sets.withColumn("category", F.explode("categories")), "category")
-        .groupBy("user_id", "categories", "listings").agg(F.sum("interest").alias("score"))
-    )
     barred = ratings.select("user_id", "topic_id").union(topics.where("user_id is not null").select("user_id", "topic_id")).distinct()
-    barred_in_set = barred.join(listed.select("topic_id", "categories"), "topic_id").groupBy("user_id", "categories").agg(F.count(F.lit(1)).alias("barred"))
-    better = Window.partitionBy("user_id").orderBy(F.desc("score")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    tied = Window.partitionBy("user_id", "score")
-    free = F.col("listings") - F.coalesce("barred", F.lit(0))
-    chosen = (
-        scores.join(barred_in_set, ["user_id", "categories"], "left")
-        .withColumn("before", F.sum(free).over(better) - F.sum(free).over(tied)).where(F.col("before") < k)
-        .withColumn("upto", F.least("listings", k + F.coalesce("barred", F.lit(0))))
-    )
-    places = chosen.select("user_id", "categories", "score", F.explode(F.sequence(F.lit(1).cast("long"), "upto")).alias("place"))
-    found = places.join(listed.drop("listings"), ["categories", "place"]).join(barred, ["user_id", "topic_id"], "left_anti")
+    barred_in = barred.join(listed.select("topic_id", "shared"), "topic_id").groupBy("user_id", "shared").agg(F.count(F.lit(1)).alias("barred"))
+    wanted = shared_interests(interests, shared).join(shared, "shared").join(barred_in, ["user_id", "shared"], "left").fillna(0, ["barred"])
+    enough = F.max(F.when(F.col("listings") - F.col("barred") >= k, F.col("score"))).over(Window.partitionBy("user_id"))
+    chosen = wanted.withColumn("enough", enough).where("enough is null or score >= enough")
+    last = F.col("first") + F.least("listings", k + F.col("barred")) - 1
+    numbers = chosen.select("user_id", "score", F.explode(F.sequence("first", last)).alias("number"))
+    found = numbers.join(listed.drop("shared"), "number").groupBy("user_id", "topic_id", "topic_ctime").agg(F.max("score").alias("score"))
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), F.desc("topic_ctime"), F.asc("topic_id"))
-    top = found.withColumn("position", F.row_number().over(best_first)).where(F.col("position") <= k)
+    free = found.join(barred, ["user_id", "topic_id"], "left_anti")
+    top = free.withColumn("position", F.row_number().over(best_first)).where(F.col("position") <= k)
     return top.select("user_id", F.col("position").cast("int").alias("position"), "topic_id", "score")
 
 
