@@ -53,3 +53,14 @@ def test_edges_of_a_hot_seller_are_split(spark, small_partitions):
     )
     tasks = rows_per_task(relationships.relationship_graph(orders))
     assert sum(tasks) == ROWS and max(tasks) < ROWS / 2
+
+
+def test_co_buyers_are_counted_in_bounded_tasks(spark):
+    # Buyer 0 buys from all 100 sellers, each of which has 50 buyers of its own.
+    orders = spark.range(100 * 51).select(
+        F.col("id").alias("order_id"), F.expr("if(id % 51 = 0, 0, id)").alias("user_id"), F.expr("id div 51").alias("topic_user_id")
+    )
+    tasks = rows_per_task(relationships.shared_sellers(orders, rows_per_task=2_000))
+    assert sum(tasks) == 100 * 51 * 50 and max(tasks) < 5 * 2_000
+    groups = {r.user_id: [tuple(g) for g in r.groups] for r in relationships.user_groups(orders).collect()}
+    assert groups["0"] == [(v, 1) for v in range(1, 21)] and groups["1"] == [(v, 1) for v in [0, *range(2, 21)]]
