@@ -7,6 +7,11 @@ recall.  Distinct paragraphs that agree in a band meet, and only those have
 their shingles fetched and their Jaccard similarity computed.  Links join
 paragraphs into components, and the lines of every paragraph of a component
 but the first are marked for removal.
+
+A copy may also begin and end within lines, between words of its own text.
+Short passages that begin at words chosen by content find it: the same words are
+chosen wherever they stand.  A passage meets others by a single MinHash value
+and is then compared like a paragraph.
 """
 
 from __future__ import annotations
@@ -27,6 +32,11 @@ from pyspark.sql import functions as F
 from marketpulse.llm.batches import saved, text_slices, utf8_texts
 from marketpulse.llm.components import connected_components, connecting_links
 
+# Places from here on are first words of passages, not lines.
+PASSAGES = 1 << 30
+# A passage begins at the shingle with the smallest hash of so many on either side.
+PASSAGE_REACH = 30
+
 
 def bands_for(similarity: float, recall: float, rows: int) -> int:
     """Bands of ``rows`` values that let pairs at ``similarity`` meet with probability ``recall``."""
@@ -82,6 +92,24 @@ def paragraphs_of(text: bytes, min_words: int) -> Iterator[tuple[int, int, list[
         start = own_end
 
 
+def passages_of(text: bytes, size: int, shingle_words: int) -> Iterator[tuple[int, int, list[bytes]]]:
+    """First word, MinHash value and lower-case words of passages of ``size`` words that begin at marked shingles.
+
+    A mark has the smallest hash within its reach, so it depends on the words
+    around it alone.  Of equal ones within reach the first counts.
+    """
+    words = text.lower().split()
+    if len(words) < size:
+        return
+    hashes = np.array(shingle_hashes(words, shingle_words), np.uint64)
+    around = np.lib.stride_tricks.sliding_window_view(np.pad(hashes, PASSAGE_REACH, constant_values=2**64 - 1), 2 * PASSAGE_REACH + 1)
+    last = -PASSAGE_REACH - 1
+    for at in np.flatnonzero(hashes == around.min(1)).tolist():
+        if at - last > PASSAGE_REACH:
+            last, first = at, min(at, len(words) - size)
+            yield first, int(hashes[at]), words[first : first + size]
+
+
 class RarestFirst:
     """Finds sets of a group that may be alike: two such sets share one of the few that are rarest in the group."""
 
@@ -102,7 +130,7 @@ class RarestFirst:
 
 def repeated_paragraphs(
     docs: DataFrame, *, similarity: float = 0.8, recall: float = 0.995, shingle_words: int = 5, min_words: int = 15,
-    rows: int = 5, block_members: int = 1000, id_column: str = "doc_id", text_column: str = "text",
+    rows: int = 5, block_members: int = 1000, passage_words: int | None = None, id_column: str = "doc_id", text_column: str = "text",
 ) -> DataFrame:
     """Find lines of paragraphs that nearly repeat an earlier paragraph.
 
@@ -117,6 +145,11 @@ def repeated_paragraphs(
     so one notice in a third of the documents, each time with another word,
     neither fills a worker nor leaves the work to one.
 
+    With ``passage_words``, copies within lines are found too, by passages of
+    so many words.  ``passages`` then lists them in one more row for each text
+    that has any, without a line: ``start`` and ``until`` in words of the text,
+    and ``first_id`` and ``first_start`` of the first such passage.
+
     Null and empty texts have no paragraphs, and short texts are one.  Rows without an id
     are left out; repeated rows have equal places and do not mark each other.
     """
@@ -124,9 +157,21 @@ def repeated_paragraphs(
     bands = bands_for(similarity, recall, rows)
     factors = np.random.default_rng(11).integers(0, 2**63, bands * rows, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
+    def signatures(ids: list, numbers: list, untils: list, names: list, keys: np.ndarray) -> pa.RecordBatch:
+        """Paragraphs with their band keys; of equal ones only the first has any."""
+        names = np.array(names, np.uint64).view(np.int64)
+        new = np.zeros(len(names), bool)
+        new[np.unique(names, return_index=True)[1]] = True
+        ends = np.concatenate(([0], np.cumsum(new * keys.shape[1]))).astype(np.int32)
+        return pa.RecordBatch.from_arrays([
+            pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array(untils, pa.int32()), pa.array(names),
+            pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[new].ravel())),
+        ], names=["id", "line", "until", "name", "bands"])
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             ids, numbers, untils, names, starts, shingles = [], [], [], [], [], array("Q")
+            passages = []
             for doc_id, text in zip(batch.column("id").to_pylist(), utf8_texts(batch)):
                 for number, until, words in paragraphs_of(text, min_words):
                     ids.append(doc_id)
@@ -135,14 +180,19 @@ def repeated_paragraphs(
                     names.append(xxhash.xxh64_intdigest(b" ".join(words)))
                     starts.append(len(shingles))
                     shingles.extend(shingle_hashes(words, shingle_words))
-            flat = pa.array(band_keys(np.array(shingles, np.uint64), np.array(starts, np.int64), factors, rows).ravel())
-            yield pa.RecordBatch.from_arrays([
-                pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array(untils, pa.int32()), pa.array(np.array(names, np.uint64).view(np.int64)),
-                pa.ListArray.from_arrays(pa.array(np.arange(len(ids) + 1, dtype=np.int32) * bands), flat),
-            ], names=["id", "line", "until", "name", "bands"])
+                if passage_words:
+                    passages += [
+                        (doc_id, PASSAGES + first, PASSAGES + first + passage_words, xxhash.xxh64_intdigest(b" ".join(words), 1), value)
+                        for first, value, words in passages_of(text, passage_words, shingle_words)
+                    ]
+            keys = band_keys(np.array(shingles, np.uint64), np.array(starts, np.int64), factors, rows)
+            yield signatures(ids, numbers, untils, names, keys)
+            if passages:
+                *columns, values = zip(*passages)
+                yield signatures(*columns, np.array(values, np.uint64).view(np.int64)[:, None])
 
     def meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows that share their band with another row, in blocks; batches are sorted by band.
+        """Rows that share their band with another name, in blocks; batches are sorted by band and name.
 
         The first row of a band is in every block of it, so that near copies of it are connected across blocks.
         """
@@ -151,6 +201,7 @@ def repeated_paragraphs(
             if not batch.num_rows:
                 continue
             rows = np.concatenate((held, np.column_stack([c.to_numpy() for c in batch.columns]).astype(np.int64)))
+            rows = rows[np.concatenate(([True], (rows[1:] != rows[:-1]).any(1)))]
             same = (rows[1:, :2] == rows[:-1, :2]).all(1)
             first = np.maximum.accumulate(np.where(np.concatenate(([True], ~same)), np.arange(len(rows)), 0))
             number, heads = np.arange(len(rows)) - first, rows[first, 2]
@@ -169,7 +220,11 @@ def repeated_paragraphs(
         for batch in text_slices(batches):
             for wanted, text in zip(batch.column("wanted").to_pylist(), utf8_texts(batch)):
                 wanted = {w["line"]: w["name"] for w in wanted}
-                found = [(wanted[n], np.unique(np.array(shingle_hashes(words, shingle_words), np.uint64)).view(np.int64)) for n, _, words in paragraphs_of(text, min_words) if n in wanted]
+                parts = [(wanted[n], words) for n, _, words in paragraphs_of(text, min_words) if n in wanted] if min(wanted) < PASSAGES else []
+                if max(wanted) >= PASSAGES:
+                    all_words = text.lower().split()
+                    parts += [(name, all_words[n - PASSAGES : n - PASSAGES + passage_words]) for n, name in wanted.items() if n >= PASSAGES]
+                found = [(name, np.unique(np.array(shingle_hashes(words, shingle_words), np.uint64)).view(np.int64)) for name, words in parts]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([n for n, _ in found], pa.int64()), pa.array([s for _, s in found], pa.list_(pa.int64()))], names=["name", "shingles"]
                 )
@@ -253,10 +308,10 @@ def repeated_paragraphs(
     signed = saved(docs.mapInArrow(sign, "id long, line int, until int, name long, bands array<long>"), "paragraph-bands")
     place = F.struct("id", "line")
     texts = saved(
-        signed.groupBy("name").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands")),
+        signed.groupBy("name").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("copies")),
         "paragraph-texts",
     )
-    by_band = texts.select(F.posexplode("bands").alias("band", "key"), "name").repartition("band", "key").sortWithinPartitions("band", "key")
+    by_band = signed.select(F.posexplode("bands").alias("band", "key"), "name").repartition("band", "key").sortWithinPartitions("band", "key", "name")
     candidates = saved(by_band.mapInArrow(meeting, "band long, key long, name long, block long"), "paragraph-candidates")
     block = ["band", "key", "block"]
     grouped = with_shingles(candidates.select(*block, "name")).repartition(*block).sortWithinPartitions(*block)
@@ -271,7 +326,8 @@ def repeated_paragraphs(
     )
     firsts = grouped_texts.groupBy("component").agg(F.min("place").alias("first"), F.sum("copies").alias("members")).where("members > 1")
     repeated = saved(grouped_texts.join(firsts, "component").select("name", "first"), "paragraph-groups")
-    members = signed.join(repeated, "name").select("id", "line", "until", "first")
+    found_members = signed.join(repeated, "name").select("id", "line", "until", "first")
+    members = found_members.where(F.col("line") < PASSAGES)
     # The component's paragraphs in one text, by line: those that overlap begin where the first of them does.
     earlier = Window.partitionBy("first", "id").orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
     upto = Window.partitionBy("first", "id").orderBy("line")
@@ -279,4 +335,13 @@ def repeated_paragraphs(
     begins = F.max(F.when(F.col("apart"), F.col("line"))).over(upto)
     others = members.withColumn("apart", apart).withColumn("begins", begins).where(F.struct("id", F.col("begins").alias("line")) != F.col("first"))
     lines = others.select("id", F.explode(F.sequence("line", F.col("until") - 1)).alias("line"), "first").groupBy("id", "line").agg(F.min("first").alias("first"))
-    return lines.select(F.col("id").alias(id_column), "line", F.col("first.id").alias("first_id"), F.col("first.line").alias("first_line"))
+    lines = lines.select(F.col("id").alias(id_column), "line", F.col("first.id").alias("first_id"), F.col("first.line").alias("first_line"))
+    if not passage_words:
+        return lines
+    apart_from_first = (F.col("id") != F.col("first.id")) | (F.col("line") >= F.col("first.line") + passage_words)
+    passage = F.struct(
+        (F.col("line") - PASSAGES).alias("start"), (F.col("until") - PASSAGES).alias("until"),
+        F.col("first.id").alias("first_id"), (F.col("first.line") - PASSAGES).alias("first_start"),
+    )
+    passages = found_members.where((F.col("line") >= PASSAGES) & apart_from_first).groupBy(F.col("id").alias(id_column)).agg(F.sort_array(F.collect_set(passage)).alias("passages"))
+    return lines.unionByName(passages, allowMissingColumns=True)

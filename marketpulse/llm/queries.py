@@ -125,8 +125,8 @@ def passages_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_long_paragraphs(spark: SparkSession, root: str) -> DataFrame:
-    """Lines of paragraphs of 15 words or more that nearly repeat an earlier paragraph of the corpus."""
-    return repeated_paragraphs(texts(spark, root))
+    """Lines of paragraphs of 15 words or more that nearly repeat an earlier paragraph of the corpus, and repeated passages within lines."""
+    return repeated_paragraphs(texts(spark, root), passage_words=20)
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:

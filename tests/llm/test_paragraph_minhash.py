@@ -95,6 +95,25 @@ def test_short_lines_take_part_with_the_next(spark):
     assert {line for doc_id, line in found if doc_id == 2} >= {0, 1, 2, 3, 4, 5, 6, 7} and (4, 0) in found and (5, 0) not in found
 
 
+def test_copies_within_long_lines_are_found(spark):
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(20000)]
+    copied = rng.sample(words, 90)
+    rows, places = [], {}
+    for i in range(40):  # made-up texts of one line; every other one holds the same passage somewhere
+        before, after = rng.choices(words, k=rng.randint(60, 200)), rng.choices(words, k=150)
+        places[i] = len(before)
+        rows.append((i, " ".join([*before, *(copied if i % 2 else []), *after])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert repeated_paragraphs(docs).count() == 0
+    found = {r.doc_id: r.passages for r in repeated_paragraphs(docs, passage_words=20).collect()}
+    assert found.keys() == set(range(3, 40, 2))
+    for doc_id, passages in found.items():
+        for p in passages:
+            assert p.first_id in range(1, doc_id, 2) and p.until == p.start + 20
+            assert p.start - places[doc_id] == p.first_start - places[p.first_id]
+
+
 def test_bands_reach_the_recall():
     bands = bands_for(0.8, 0.995, 5)
     assert 1 - (1 - 0.8**5) ** bands >= 0.995 > 1 - (1 - 0.8**5) ** (bands - 1)
