@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketpulse.llm.batches import partitions_for, text_slices
-from marketpulse.llm.tokens import text_encoder
+from marketpulse.llm.tokens import ENCODED_AT_ONCE, text_encoder
 
 
 class OpenSequences:
@@ -74,7 +74,7 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer)
-        for batch in text_slices(batches, text_column):
+        for batch in text_slices(batches, text_column, ENCODED_AT_ONCE):
             rows, numbers, starts, ids = [], [], [], []
             for row, packed in enumerate(encoder.encode([t or "" for t in batch.column(1).to_pylist()])):
                 packed += end

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketpulse.llm.batches import partitions_for, saved, text_slices
-from marketpulse.llm.tokens import text_encoder
+from marketpulse.llm.tokens import ENCODED_AT_ONCE, text_encoder
 
 SHARD_SCHEMA = (
     "part int, shard int, doc_ids array<long>, lengths array<long>, n_tokens long, ones array<long>, planes array<binary>"
@@ -144,7 +144,7 @@ def write_token_shards(
             }], schema=layout)
 
         size = 0
-        for batch in text_slices(batches, text_column):
+        for batch in text_slices(batches, text_column, ENCODED_AT_ONCE):
             texts = [t or "" for t in batch.column(1).to_pylist()]
             for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(texts)):
                 held.append((doc_id, ids + end))

@@ -38,6 +38,12 @@ def test_strings_of_added_tokens_get_their_ids(tokenizer):
     assert ids[2] == b""
 
 
+def test_words_are_learnt_without_the_signs_after_them(tokenizer):
+    encoder, texts = TextEncoder(tokenizer), ["one word, a wörd### word.", "word*** wörd&&& it's word5", ""]
+    assert [np.frombuffer(b, "<u4").tolist() for b in encoder.encode(texts)] == [plain_ids(tokenizer, t) for t in texts]
+    assert {chunk for chunk in encoder.known if "rd" in chunk} == {"word", " word", " wörd"}
+
+
 def test_other_tokenizers_read_whole_texts(tokenizer):
     words = tokenizer.replace("byte_bpe_50k", "word_bpe_49k")
     text = "Some Words, and  more\n words"
