@@ -10,17 +10,17 @@ but the first are marked for removal.
 
 A copy may also begin and end within lines, between words of its own text.
 Short passages that begin at words chosen by content find it: the same words are
-chosen wherever they stand.  A passage meets others by a single MinHash value
-and is then compared like a paragraph.
+chosen wherever they stand, and every copy of 50 words holds such a passage.
+A passage meets others by a single MinHash value and is then compared like a
+paragraph.
 """
 
 from __future__ import annotations
 
 import math
-from array import array
 from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate, chain, groupby
+from itertools import chain, combinations, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -34,8 +34,9 @@ from marketpulse.llm.components import connected_components, connecting_links
 
 # Places from here on are first words of passages, not lines.
 PASSAGES = 1 << 30
-# A passage begins at the shingle with the smallest hash of so many on either side.
-PASSAGE_REACH = 30
+# Copies of so many words share a passage, wherever they stand.
+COPIED_WORDS = 50
+_FACTOR, _MIX = 0xD6E8FEB86659FD93, np.uint64(0x9E3779B97F4A7C15)
 
 
 def bands_for(similarity: float, recall: float, rows: int) -> int:
@@ -43,20 +44,87 @@ def bands_for(similarity: float, recall: float, rows: int) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity**rows))
 
 
-def shingle_hashes(words: list[bytes], size: int) -> list[int]:
-    """Hashes of all runs of ``size`` words, in order; fewer words are one run."""
-    size = min(size, len(words))
-    joined, digest = b" ".join(words) + b" ", xxhash.xxh64_intdigest
-    ends = [*accumulate([len(w) + 1 for w in words])]
-    return [digest(joined[a:b]) for a, b in zip([0, *ends], ends[size - 1 :])]
+class HashedWords:
+    """Hashes of the lower-case words of some texts, and of runs of them."""
+
+    def __init__(self, texts: list[bytes], shingle_words: int):
+        data = np.frombuffer(b"\n".join([*texts, b""]).lower(), np.uint8)
+        blank = (data == 32) | (data - np.uint8(9) < 5)
+        begins = np.flatnonzero(~blank & np.concatenate(([True], blank[:-1])))
+        letters = data[~blank]
+        offsets = np.append(np.cumsum(~blank)[begins] - 1, len(letters)).astype(np.int64)
+        words = pa.Array.from_buffers(pa.large_binary(), len(begins), [None, pa.py_buffer(offsets), pa.py_buffer(letters)]).dictionary_encode()
+        known = np.fromiter(map(xxhash.xxh64_intdigest, words.dictionary.to_numpy(zero_copy_only=False)), np.uint64, len(words.dictionary))
+        hashes = known[words.indices.to_numpy()]
+        line_ends = np.flatnonzero(data == 10)
+        text_ends = np.cumsum([len(t) + 1 for t in texts]) - 1
+        self.line_ends = np.searchsorted(begins, line_ends)  # words up to the end of every line, and lines up to the end of every text
+        self.text_lines = np.concatenate(([0], np.searchsorted(line_ends, text_ends) + 1)).tolist()
+        self.text_words = np.concatenate(([0], np.searchsorted(begins, text_ends))).tolist()
+        self.size = shingle_words
+        powers = np.full((2, len(hashes) + 1), 1, np.uint64)
+        powers[0, 1:], powers[1, 1:] = _FACTOR, pow(_FACTOR, -1, 1 << 64)
+        powers, self._back = np.cumprod(powers, axis=1, dtype=np.uint64)
+        self._before = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * powers[:-1], dtype=np.uint64)))
+        at = np.arange(max(0, len(hashes) - shingle_words + 1))
+        self.shingles = self.runs(at, at + shingle_words)
+
+    def runs(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """One hash for each run of words."""
+        mixed = (self._before[end] - self._before[first]) * self._back[first] + (end - first).astype(np.uint64)
+        mixed ^= mixed >> np.uint64(32)
+        mixed *= _MIX
+        return mixed ^ mixed >> np.uint64(29)
+
+    def shingles_of(self, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The shingles of runs of words, one after the other, and where those of each run begin; a shorter run is one shingle."""
+        counts = np.maximum(end - first - self.size + 1, 1)
+        starts = np.concatenate(([0], np.cumsum(counts)))
+        short = end - first < self.size
+        at = np.repeat(np.where(short, 0, first) - starts[:-1], counts) + np.arange(starts[-1])
+        found = self.shingles[at] if len(self.shingles) else np.zeros(len(at), np.uint64)
+        found[starts[:-1][short]] = self.runs(first[short], end[short])
+        return found, starts
+
+    def paragraphs(self, text: int, min_words: int) -> Iterator[tuple[int, int, int, int]]:
+        """Paragraphs of a text, with places of words among those of all texts."""
+        before = self.text_words[text]
+        ends = (self.line_ends[self.text_lines[text] : self.text_lines[text + 1]] - before).tolist()
+        for number, until, first, end in paragraphs_of(ends, min_words):
+            yield number, until, before + first, before + end
+
+    def passages(self, text: int, size: int) -> np.ndarray:
+        """First words of the passages of ``size`` words that a text is found by.
+
+        They begin at the smallest shingle of every stretch of so many
+        places that a copy of ``COPIED_WORDS`` words has room for it, so
+        the words of the copy alone decide.
+        """
+        first, end = self.text_words[text], self.text_words[text + 1] - size + 1
+        if end <= first:
+            return np.zeros(0, np.int64)
+        hashes = self.shingles[first:end]
+        reach = min(max(COPIED_WORDS - size + 1, 1), len(hashes))
+        least = np.pad(_over_stretches(np.minimum, hashes, reach), reach - 1)
+        return first + np.flatnonzero(_over_stretches(np.maximum, least, reach) == hashes)
+
+
+def _over_stretches(choose: np.ufunc, values: np.ndarray, length: int) -> np.ndarray:
+    """The smallest or largest of every ``length`` neighbouring values."""
+    span = 1
+    while 2 * span <= length:
+        values, span = choose(values[:-span], values[span:]), 2 * span
+    rest = length - span
+    return choose(values[:-rest], values[rest:]) if rest else values
 
 
 def band_keys(shingles: np.ndarray, starts: np.ndarray, factors: np.ndarray, rows: int) -> np.ndarray:
     """One hash for each band of MinHash values, for paragraphs whose shingles begin at ``starts``."""
-    least = np.full((len(starts), len(factors)), 2**64 - 1, np.uint64)
+    shingles = (shingles >> np.uint64(32)).astype(np.uint32)
+    least = np.full((len(starts), len(factors)), 2**32 - 1, np.uint32)
     for i in range(0, len(shingles), 1024):
         mixed = shingles[i : i + 1024, None] * factors
-        mixed ^= mixed >> np.uint64(29)
+        mixed ^= mixed >> np.uint32(15)
         own = slice(np.searchsorted(starts, i, "right") - 1, np.searchsorted(starts, i + len(mixed)))
         least[own] = np.minimum(least[own], np.minimum.reduceat(mixed, np.maximum(starts[own] - i, 0)))
     keys = np.zeros((len(starts), len(factors) // rows), np.uint64)
@@ -66,50 +134,31 @@ def band_keys(shingles: np.ndarray, starts: np.ndarray, factors: np.ndarray, row
     return keys.view(np.int64)
 
 
-def paragraphs_of(text: bytes, min_words: int) -> Iterator[tuple[int, int, list[bytes]]]:
-    """First line, line after the last, and lower-case words of every paragraph.
+def paragraphs_of(ends: list[int], min_words: int) -> Iterator[tuple[int, int, int, int]]:
+    """First line, line after the last, first word and word after the last of every paragraph of a text.
 
-    Every line with a word begins one.  A line of ``min_words`` words stands
+    ``ends`` has the number of words up to the end of each line.  Every line
+    with a word begins a paragraph.  A line of ``min_words`` words stands
     alone.  A shorter one takes words after it until there are twice as many:
     then a common line with something else behind it is not half like all its
     other uses.  At the end of the text the words before the line make up for
     those that lack, and lines that would get the same words share a paragraph.
     Only whole lines count as covered.
     """
-    lines = [line.split() for line in text.lower().split(b"\n")]
-    words, ends = [*chain.from_iterable(lines)], [*accumulate(map(len, lines))]
     until, start, last = 0, 0, None
     for number, own_end in enumerate(ends):
         size = own_end - start if own_end - start >= min_words else 2 * min_words
-        first = max(0, min(start, len(words) - size))
-        end = min(first + size, len(words))
+        first = max(0, min(start, ends[-1] - size))
+        end = min(first + size, ends[-1])
         if own_end > start and (first, end) != last:
             until = number
             while ends[until] < end:
                 until += 1
-            yield number, until + (ends[until] == end), words[first:end]
+            yield number, until + (ends[until] == end), first, end
             last = first, end
         start = own_end
 
 
-def passages_of(text: bytes, size: int, shingle_words: int) -> Iterator[tuple[int, int, list[bytes]]]:
-    """First word, MinHash value and lower-case words of passages of ``size`` words that begin at marked shingles.
-
-    A mark has the smallest hash within its reach, so it depends on the words
-    around it alone.  Of equal ones within reach the first counts.
-    """
-    words = text.lower().split()
-    if len(words) < size:
-        return
-    hashes = np.array(shingle_hashes(words, shingle_words), np.uint64)
-    around = np.lib.stride_tricks.sliding_window_view(np.pad(hashes, PASSAGE_REACH, constant_values=2**64 - 1), 2 * PASSAGE_REACH + 1)
-    last = -PASSAGE_REACH - 1
-    for at in np.flatnonzero(hashes == around.min(1)).tolist():
-        if at - last > PASSAGE_REACH:
-            last, first = at, min(at, len(words) - size)
-            yield first, int(hashes[at]), words[first : first + size]
-
-
 class RarestFirst:
     """Finds sets of a group that may be alike: two such sets share one of the few that are rarest in the group."""
 
@@ -155,11 +204,11 @@ def repeated_paragraphs(
     """
     docs = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     bands = bands_for(similarity, recall, rows)
-    factors = np.random.default_rng(11).integers(0, 2**63, bands * rows, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    factors = np.random.default_rng(11).integers(0, 2**31, bands * rows, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
-    def signatures(ids: list, numbers: list, untils: list, names: list, keys: np.ndarray) -> pa.RecordBatch:
+    def signatures(ids: np.ndarray, numbers: np.ndarray, untils: np.ndarray, names: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
         """Paragraphs with their band keys; of equal ones only the first has any."""
-        names = np.array(names, np.uint64).view(np.int64)
+        names = names.view(np.int64)
         new = np.zeros(len(names), bool)
         new[np.unique(names, return_index=True)[1]] = True
         ends = np.concatenate(([0], np.cumsum(new * keys.shape[1]))).astype(np.int32)
@@ -170,26 +219,20 @@ def repeated_paragraphs(
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            ids, numbers, untils, names, starts, shingles = [], [], [], [], [], array("Q")
-            passages = []
-            for doc_id, text in zip(batch.column("id").to_pylist(), utf8_texts(batch)):
-                for number, until, words in paragraphs_of(text, min_words):
-                    ids.append(doc_id)
-                    numbers.append(number)
-                    untils.append(until)
-                    names.append(xxhash.xxh64_intdigest(b" ".join(words)))
-                    starts.append(len(shingles))
-                    shingles.extend(shingle_hashes(words, shingle_words))
-                if passage_words:
-                    passages += [
-                        (doc_id, PASSAGES + first, PASSAGES + first + passage_words, xxhash.xxh64_intdigest(b" ".join(words), 1), value)
-                        for first, value, words in passages_of(text, passage_words, shingle_words)
-                    ]
-            keys = band_keys(np.array(shingles, np.uint64), np.array(starts, np.int64), factors, rows)
-            yield signatures(ids, numbers, untils, names, keys)
-            if passages:
-                *columns, values = zip(*passages)
-                yield signatures(*columns, np.array(values, np.uint64).view(np.int64)[:, None])
+            ids, words = batch.column("id").to_numpy(), HashedWords(utf8_texts(batch), shingle_words)
+            found = np.array([(text, *p) for text in range(len(ids)) for p in words.paragraphs(text, min_words)], np.int64).reshape(-1, 5)
+            texts, numbers, untils, first, end = found.T
+            shingles, starts = words.shingles_of(first, end)
+            yield signatures(ids[texts], numbers, untils, words.runs(first, end), band_keys(shingles, starts[:-1], factors, rows))
+            if passage_words:
+                own = [words.passages(text, passage_words) for text in range(len(ids))]
+                texts, first = np.repeat(np.arange(len(ids)), [*map(len, own)]), np.concatenate(own)
+                names = words.runs(first, first + passage_words) ^ _MIX  # apart from paragraphs of the same words
+                # Of equal passages that overlap, as in a loop of words, the first stands for all.
+                new = np.concatenate(([True], (names[1:] != names[:-1]) | (np.diff(first) >= passage_words)))[: len(first)]
+                texts, first, names = texts[new], first[new], names[new]
+                places = PASSAGES + first - np.array(words.text_words)[texts]
+                yield signatures(ids[texts], places, places + passage_words, names, words.shingles[first].view(np.int64)[:, None])
 
     def meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows that share their band with another name, in blocks; batches are sorted by band and name.
@@ -218,16 +261,17 @@ def repeated_paragraphs(
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            for wanted, text in zip(batch.column("wanted").to_pylist(), utf8_texts(batch)):
+            words, found = HashedWords(utf8_texts(batch), shingle_words), []
+            for text, wanted in enumerate(batch.column("wanted").to_pylist()):
                 wanted = {w["line"]: w["name"] for w in wanted}
-                parts = [(wanted[n], words) for n, _, words in paragraphs_of(text, min_words) if n in wanted] if min(wanted) < PASSAGES else []
-                if max(wanted) >= PASSAGES:
-                    all_words = text.lower().split()
-                    parts += [(name, all_words[n - PASSAGES : n - PASSAGES + passage_words]) for n, name in wanted.items() if n >= PASSAGES]
-                found = [(name, np.unique(np.array(shingle_hashes(words, shingle_words), np.uint64)).view(np.int64)) for name, words in parts]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([n for n, _ in found], pa.int64()), pa.array([s for _, s in found], pa.list_(pa.int64()))], names=["name", "shingles"]
-                )
+                if min(wanted) < PASSAGES:
+                    found += [(wanted[n], first, end) for n, _, first, end in words.paragraphs(text, min_words) if n in wanted]
+                before = words.text_words[text] - PASSAGES
+                found += [(name, before + n, before + n + passage_words) for n, name in wanted.items() if n >= PASSAGES]
+            names, first, end = np.array(found, np.int64).reshape(-1, 3).T
+            shingles, starts = words.shingles_of(first, end)
+            lists = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(shingles.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(names)), lists], names=["name", "shingles"])
 
     def near(own: frozenset, other: frozenset) -> bool:
         if min(len(own), len(other)) < similarity * max(len(own), len(other)):
@@ -237,8 +281,15 @@ def repeated_paragraphs(
 
     def groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[list[tuple]]:
         """Rows with equal values in the first ``keys`` columns, from sorted batches; the last column as a set."""
-        rows = ((*row[:-1], frozenset(row[-1])) for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-        for _, group in groupby(rows, itemgetter(*range(keys))):
+
+        def rows() -> Iterator[tuple]:
+            for batch in batches:
+                *columns, lists = batch.columns
+                values, ends = lists.flatten().to_numpy().tolist(), np.cumsum(lists.value_lengths().to_numpy()).tolist()
+                sets = (frozenset(values[a:b]) for a, b in zip([0, *ends], ends))
+                yield from zip(*(c.to_pylist() for c in columns), sets)
+
+        for _, group in groupby(rows(), itemgetter(*range(keys))):
             yield list(group)
 
     def links(ends: list[tuple[int, int]]) -> pa.RecordBatch:
@@ -246,15 +297,23 @@ def repeated_paragraphs(
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Links that connect what is connected within a block."""
-        for group in groups(batches, 3):
-            names, sets = [r[3] for r in group], [r[4] for r in group]
-            index = RarestFirst(sets, similarity)
-
-            def linked(at: int, others: np.ndarray) -> np.ndarray:
-                return np.flatnonzero(np.isin(others, [o for o in index.near(at) if near(sets[at], sets[o])]))
-
-            found = connecting_links(len(group), linked)
-            yield links([(names[a], names[b]) for a, b in found])
+        found: list[tuple[int, int]] = []
+        for group in groups(batches, 1):
+            names, sets = [r[1] for r in group], [r[2] for r in group]
+            if len(group) <= 4:
+                found += [(names[a], names[b]) for a, b in combinations(range(len(group)), 2) if near(sets[a], sets[b])]
+            else:
+                index = RarestFirst(sets, similarity)
+
+                def linked(at: int, others: np.ndarray) -> np.ndarray:
+                    open_to = set(others.tolist())
+                    return np.flatnonzero(np.isin(others, [o for o in index.near(at) if o in open_to and near(sets[at], sets[o])]))
+
+                found += [(names[a], names[b]) for a, b in connecting_links(len(group), linked)]
+            if len(found) > 10_000:
+                yield links(found)
+                found = []
+        yield links(found)
 
     def link_across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Links between the components of a part of the rest and of a block."""
@@ -313,8 +372,11 @@ def repeated_paragraphs(
     )
     by_band = signed.select(F.posexplode("bands").alias("band", "key"), "name").repartition("band", "key").sortWithinPartitions("band", "key", "name")
     candidates = saved(by_band.mapInArrow(meeting, "band long, key long, name long, block long"), "paragraph-candidates")
-    block = ["band", "key", "block"]
-    grouped = with_shingles(candidates.select(*block, "name")).repartition(*block).sortWithinPartitions(*block)
+    # Near copies agree in several bands; the same names are compared once.
+    names = F.array_sort(F.collect_set("name")).alias("names")
+    blocks = candidates.groupBy("band", "key", "block").agg(names).where(F.size("names") > 1).select("names").distinct()
+    members = blocks.select(F.xxhash64("names").alias("block"), F.explode("names").alias("name"))
+    grouped = with_shingles(members).repartition("block").sortWithinPartitions("block")
     found = saved(grouped.mapInArrow(link, "a long, b long"), "paragraph-links")
     wide = candidates.where("block > 0").groupBy("band", "key").agg((F.max("block") + 1).alias("blocks"))
     if not wide.isEmpty():

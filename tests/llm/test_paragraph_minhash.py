@@ -114,6 +114,16 @@ def test_copies_within_long_lines_are_found(spark):
             assert p.start - places[doc_id] == p.first_start - places[p.first_id]
 
 
+def test_every_copy_of_fifty_words_is_found(spark):
+    rng = random.Random(12)
+    words, rows = [f"w{i}" for i in range(50000)], []
+    for i in range(40):  # made-up texts; each of these has 50 words in common with one other
+        copied = rng.sample(words, 50)
+        rows += [(at, " ".join([*rng.choices(words, k=rng.randint(60, 200)), *copied, *rng.choices(words, k=100)])) for at in (i, 100 + i)]
+    found = repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string").coalesce(2), passage_words=20).collect()
+    assert {r.doc_id: {p.first_id for p in r.passages} for r in found} == {100 + i: {i} for i in range(40)}
+
+
 def test_bands_reach_the_recall():
     bands = bands_for(0.8, 0.995, 5)
     assert 1 - (1 - 0.8**5) ** bands >= 0.995 > 1 - (1 - 0.8**5) ** (bands - 1)
