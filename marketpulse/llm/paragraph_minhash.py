@@ -127,7 +127,8 @@ def band_keys(shingles: np.ndarray, starts: np.ndarray, factors: np.ndarray, row
         mixed ^= mixed >> np.uint32(15)
         own = slice(np.searchsorted(starts, i, "right") - 1, np.searchsorted(starts, i + len(mixed)))
         least[own] = np.minimum(least[own], np.minimum.reduceat(mixed, np.maximum(starts[own] - i, 0)))
-    keys = np.zeros((len(starts), len(factors) // rows), np.uint64)
+    bands = np.arange(len(factors) // rows, dtype=np.uint64) << np.uint64(32)  # equal values of different bands do not meet
+    keys = np.tile(bands, (len(starts), 1))
     for row in range(rows):
         keys = (keys ^ least[:, row::rows]) * np.uint64(0x9E3779B97F4A7C15)
         keys ^= keys >> np.uint64(31)
@@ -235,19 +236,19 @@ def repeated_paragraphs(
                 yield signatures(ids[texts], places, places + passage_words, names, words.shingles[first].view(np.int64)[:, None])
 
     def meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows that share their band with another name, in blocks; batches are sorted by band and name.
+        """Rows that share their band with another name, in blocks; batches are sorted by key and name.
 
         The first row of a band is in every block of it, so that near copies of it are connected across blocks.
         """
-        held, before, head = np.zeros((0, 3), np.int64), 0, 0  # the last row, how many of its band came before it, and their first name
+        held, before, head = np.zeros((0, 2), np.int64), 0, 0  # the last row, how many of its band came before it, and their first name
         for batch in batches:
             if not batch.num_rows:
                 continue
             rows = np.concatenate((held, np.column_stack([c.to_numpy() for c in batch.columns]).astype(np.int64)))
             rows = rows[np.concatenate(([True], (rows[1:] != rows[:-1]).any(1)))]
-            same = (rows[1:, :2] == rows[:-1, :2]).all(1)
+            same = rows[1:, 0] == rows[:-1, 0]
             first = np.maximum.accumulate(np.where(np.concatenate(([True], ~same)), np.arange(len(rows)), 0))
-            number, heads = np.arange(len(rows)) - first, rows[first, 2]
+            number, heads = np.arange(len(rows)) - first, rows[first, 1]
             if before:
                 number[first == 0] += before
                 heads[first == 0] = head
@@ -255,8 +256,8 @@ def repeated_paragraphs(
             if len(held):
                 ready[0] &= not before  # sent with the batch before
             again = np.flatnonzero(ready & (number > 0) & (number % block_members == 0))
-            sent = np.concatenate((np.column_stack((rows, number // block_members))[ready], np.column_stack((rows[again, :2], heads[again], number[again] // block_members))))
-            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in sent.T], names=["band", "key", "name", "block"])
+            sent = np.concatenate((np.column_stack((rows, number // block_members))[ready], np.column_stack((rows[again, 0], heads[again], number[again] // block_members))))
+            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in sent.T], names=["key", "name", "block"])
             held, before, head = rows[-1:], int(number[-1]), int(heads[-1])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -317,9 +318,9 @@ def repeated_paragraphs(
 
     def link_across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Links between the components of a part of the rest and of a block."""
-        for group in groups(batches, 4):
+        for group in groups(batches, 3):
             found: dict[tuple[int, int], tuple[int, int]] = {}
-            in_rest, names, components, sets = zip(*(r[4:] for r in group))
+            in_rest, names, components, sets = zip(*(r[3:] for r in group))
             index = RarestFirst(sets, similarity)
             for at in np.flatnonzero(in_rest).tolist():
                 for other in index.near(at):
@@ -344,25 +345,24 @@ def repeated_paragraphs(
         now.  Only the rest can have links that are still missing, so parts of
         the rest meet every block.
         """
-        band = ["band", "key"]
         moved = connected_components(found)
         members = saved(
-            candidates.join(wide, band).join(moved, F.col("name") == moved.node, "left")
-            .select(*band, "block", "blocks", "name", F.coalesce("component", "name").alias("component")),
+            candidates.join(wide, "key").join(moved, F.col("name") == moved.node, "left")
+            .select("key", "block", "blocks", "name", F.coalesce("component", "name").alias("component")),
             "paragraph-blocks",
         )
-        sizes = members.groupBy(*band, "component").agg(F.count(F.lit(1)).alias("size"))
-        main = sizes.groupBy(*band).agg(
+        sizes = members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("size"))
+        main = sizes.groupBy("key").agg(
             F.max_by("component", F.struct("size", "component")).alias("main"),
             F.ceil((F.sum("size") - F.max("size")) / block_members).cast("int").alias("parts"),
         ).where("parts > 0")
-        members = members.join(main, band)
+        members = members.join(main, "key")
         part = F.pmod(F.xxhash64("name"), F.col("parts")).cast("int")
-        columns = [*band, "block", "part", "is_rest", "name", "component"]
+        columns = ["key", "block", "part", "is_rest", "name", "component"]
         rest = members.where("component != main").withColumns({"part": part, "is_rest": F.lit(True)}).withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)")))
         blocks = members.withColumns({"part": F.explode(F.expr("sequence(0, parts - 1)")), "is_rest": F.lit(False)})
         meeting_rows = with_shingles(blocks.select(columns).union(rest.select(columns).distinct()))
-        return meeting_rows.repartition(*columns[:4]).sortWithinPartitions(*columns[:4]).mapInArrow(link_across, "a long, b long")
+        return meeting_rows.repartition(*columns[:3]).sortWithinPartitions(*columns[:3]).mapInArrow(link_across, "a long, b long")
 
     signed = saved(docs.mapInArrow(sign, "id long, line int, until int, name long, bands array<long>"), "paragraph-bands")
     place = F.struct("id", "line")
@@ -370,23 +370,25 @@ def repeated_paragraphs(
         signed.groupBy("name").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("copies")),
         "paragraph-texts",
     )
-    by_band = signed.select(F.posexplode("bands").alias("band", "key"), "name").repartition("band", "key").sortWithinPartitions("band", "key", "name")
-    candidates = saved(by_band.mapInArrow(meeting, "band long, key long, name long, block long"), "paragraph-candidates")
+    by_band = signed.select(F.explode("bands").alias("key"), "name").repartition("key").sortWithinPartitions("key", "name")
+    candidates = saved(by_band.mapInArrow(meeting, "key long, name long, block long"), "paragraph-candidates")
     # Near copies agree in several bands; the same names are compared once.
     names = F.array_sort(F.collect_set("name")).alias("names")
-    blocks = candidates.groupBy("band", "key", "block").agg(names).where(F.size("names") > 1).select("names").distinct()
+    blocks = candidates.groupBy("key", "block").agg(names).where(F.size("names") > 1).select("names").distinct()
     members = blocks.select(F.xxhash64("names").alias("block"), F.explode("names").alias("name"))
     grouped = with_shingles(members).repartition("block").sortWithinPartitions("block")
     found = saved(grouped.mapInArrow(link, "a long, b long"), "paragraph-links")
-    wide = candidates.where("block > 0").groupBy("band", "key").agg((F.max("block") + 1).alias("blocks"))
+    wide = candidates.where("block > 0").groupBy("key").agg((F.max("block") + 1).alias("blocks"))
     if not wide.isEmpty():
         found = found.union(links_across_blocks(wide, found))
     moved = connected_components(found)
 
-    grouped_texts = texts.join(moved, texts.name == moved.node, "left").select(
-        "name", "place", "copies", "node", F.coalesce("component", "name").alias("component")
+    # Most texts stand once and are linked to none; only the others are grouped.
+    linked = moved.select(F.col("node").alias("name"), "component").union(moved.select("component", "component").distinct())
+    grouped_texts = texts.join(linked, "name", "left").where("copies > 1 OR component IS NOT NULL").select(
+        "name", "place", F.coalesce("component", "name").alias("component")
     )
-    firsts = grouped_texts.groupBy("component").agg(F.min("place").alias("first"), F.sum("copies").alias("members")).where("members > 1")
+    firsts = grouped_texts.groupBy("component").agg(F.min("place").alias("first"))
     repeated = saved(grouped_texts.join(firsts, "component").select("name", "first"), "paragraph-groups")
     found_members = signed.join(repeated, "name").select("id", "line", "until", "first")
     members = found_members.where(F.col("line") < PASSAGES)
